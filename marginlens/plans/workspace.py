@@ -40,3 +40,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def job_folder(spark: SparkSession, job: str, name: str) -> str:
     """A stable folder for a resumable job: reruns with the same name find its progress."""
     return f"{shared_root(spark)}/marginlens/{job}/{name}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has the shared folder to write to."""
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
