@@ -115,3 +115,17 @@ SELECT sector,
          - avg(median_margin) FILTER (WHERE fiscal_year BETWEEN 2019 AND 2021) AS change_post_minus_pre
 FROM sector_medians WHERE fiscal_year BETWEEN 2019 AND 2024 GROUP BY sector
 """
+
+EXPOSURE_BASKETS_SQL = f"""
+WITH {TYPED_HISTORY_CTE},
+pooled AS (
+  SELECT h.fiscal_year, b.basket, h.gross_profit_margin
+  FROM history h JOIN sector_baskets b ON b.sector = h.sector
+  WHERE h.gross_profit_margin IS NOT NULL AND h.fiscal_year BETWEEN {FIRST} AND {LAST})
+SELECT fiscal_year,
+       median(gross_profit_margin) FILTER (WHERE basket = 'High energy exposure') AS "High energy exposure",
+       median(gross_profit_margin) FILTER (WHERE basket = 'Lower energy exposure') AS "Lower energy exposure",
+       median(gross_profit_margin) FILTER (WHERE basket = 'Lower energy exposure')
+         - median(gross_profit_margin) FILTER (WHERE basket = 'High energy exposure') AS gap_low_minus_high
+FROM pooled GROUP BY fiscal_year
+"""

@@ -20,6 +20,7 @@ from marginlens.operators import panel as pn
 from marginlens.operators import prices as pr
 from marginlens.operators import sensitivity as sn
 from marginlens.plans import refresh as rf
+from marginlens.plans import reports as rp
 from marginlens.plans.workspace import run_folder
 from marginlens.schemas import HISTORY_SCHEMA
 from marginlens.sources import html_tables
@@ -380,3 +381,29 @@ def procedure_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     cases = read_table(spark, base_dir, "insolvency_cases")
     crosswalk = read_table(spark, base_dir, "label_crosswalk")
     return pn.procedure_mix(pn.mapped_notices(cases, crosswalk))
+
+
+# -- publishing jobs -----------------------------------------------------------------------------
+
+
+def energy_sensitivity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish every margin-versus-energy table; returns the manifest of written tables."""
+    return rp.energy_sensitivity_report(
+        spark,
+        _history(spark, base_dir),
+        _panel(spark, base_dir),
+        read_table(spark, base_dir, "sector_baskets"),
+        run_folder(spark, "energy_sensitivity_report"),
+    )
+
+
+def insolvency_panel_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Save the panel, its coverage and the fixed-effects coefficients; return the coefficients."""
+    cases, energy, output, crosswalk = _panel_sources(spark, base_dir)
+    return rp.insolvency_panel_study(
+        spark, cases, energy, output, crosswalk, _panel(spark, base_dir), run_folder(spark, "insolvency_panel")
+    )
+
+
+def exposure_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mk.exposure_baskets(_history(spark, base_dir), read_table(spark, base_dir, "sector_baskets"))
