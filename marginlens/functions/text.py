@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import html
+import html.entities
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Unicode White_Space at either end of a string.
 _EDGE_SPACE = r"^(?U)\s+|(?U)\s+$"
@@ -19,12 +18,6 @@ _INTEGER = r"^[+-]?[0-9]+$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-@F.pandas_udf(T.StringType())
-def _unescape_entities(values: pd.Series) -> pd.Series:
-    """Decode HTML character references (named, decimal and hex) in a batch of strings."""
-    return values.map(lambda v: html.unescape(v) if isinstance(v, str) and "&" in v else v)
-
-
 def unicode_trim(col: Column) -> Column:
     """Remove Unicode white space at both ends; inner white space is kept."""
     return F.regexp_replace(col, _EDGE_SPACE, "")
@@ -34,11 +27,63 @@ def strip_markup(col: Column) -> Column:
     return F.regexp_replace(col, _MARKUP, "")
 
 
+def _named_references() -> dict[str, str]:
+    """HTML5 named character references (``amp`` -> ``&``), from the standard library's table."""
+    return {name[:-1]: text for name, text in html.entities.html5.items() if name.endswith(";")}
+
+
+_REFERENCE = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});"
+_NAMED = None
+
+
+def _named_map() -> Column:
+    global _NAMED
+    if _NAMED is None:
+        _NAMED = _named_references()
+    return F.create_map(*[F.lit(x) for pair in sorted(_NAMED.items()) for x in pair])
+
+
+def _code_point(cp: Column) -> Column:
+    """The character of a Unicode code point; U+FFFD for NUL, surrogates and out of range."""
+    valid = cp.between(1, 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
+    char = F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
+    return F.when(valid, char).otherwise(F.lit("\ufffd"))
+
+
+def _decode_reference(ref: Column, named: Column) -> Column:
+    body = ref.substr(F.lit(2), F.length(ref) - 2)
+    is_hex = body.startswith("#x") | body.startswith("#X")
+    hex_cp = F.conv(body.substr(F.lit(3), F.length(body) - 2), 16, 10).cast("int")
+    dec_cp = body.substr(F.lit(2), F.length(body) - 1).cast("int")
+    return (
+        F.when(is_hex, _code_point(hex_cp))
+        .when(body.startswith("#"), _code_point(dec_cp))
+        .otherwise(F.coalesce(F.element_at(named, body), ref))
+    )
+
+
+def decode_entities(col: Column) -> Column:
+    """Decode HTML character references (``&amp;``, ``&#233;``, ``&#x2014;``) in the JVM.
+
+    References must end with ``;``; unknown names stay as written.
+    """
+    named = _named_map()
+    refs = F.regexp_extract_all(col, F.lit(_REFERENCE), 0)
+    pieces = F.split(col, _REFERENCE)
+    decoded = F.transform(refs, lambda r: _decode_reference(r, named))
+    tail = F.zip_with(decoded, F.slice(pieces, 2, F.size(pieces)), lambda a, b: F.concat(a, b))
+    joined = F.concat(F.element_at(pieces, 1), F.array_join(tail, ""))
+    return F.when(col.contains("&"), joined).otherwise(col)
+
+
 def cell_text(col: Column) -> Column:
-    """Visible text of an HTML fragment: markup removed, entities decoded, ends trimmed."""
-    stripped = strip_markup(col)
-    decoded = F.when(stripped.contains("&"), _unescape_entities(stripped)).otherwise(stripped)
-    return unicode_trim(decoded)
+    """Visible text of an HTML fragment: markup removed, references decoded, ends trimmed."""
+    return unicode_trim(decode_entities(strip_markup(col)))
+
+
+def cell_texts(col: Column) -> Column:
+    """``cell_text`` applied to every element of an array of HTML fragments."""
+    return F.transform(col, cell_text)
 
 
 def pad_cik(col: Column) -> Column:
@@ -73,23 +118,3 @@ def parse_number(col: Column) -> Column:
 def parse_iso_date(col: Column) -> Column:
     """Date of ``YYYY-MM-DD`` text that names a real day, else NULL."""
     return F.when(col.rlike(_ISO_DATE), col.try_cast("date"))
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _unescape_entities_array(values: pd.Series) -> pd.Series:
-    """Decode HTML character references in every element of a batch of string arrays."""
-
-    def decode(items):
-        if items is None:
-            return None
-        return [html.unescape(v) if isinstance(v, str) and "&" in v else v for v in items]
-
-    return values.map(decode)
-
-
-def cell_texts(col: Column) -> Column:
-    """``cell_text`` applied to every element of an array of HTML fragments."""
-    stripped = F.transform(col, strip_markup)
-    needs_decoding = F.exists(stripped, lambda v: v.contains("&"))
-    decoded = F.when(needs_decoding, _unescape_entities_array(stripped)).otherwise(stripped)
-    return F.transform(decoded, unicode_trim)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.constants import CONSTITUENT_HEADERS, REQUIRED_HEADERS
-from marginlens.functions.text import cell_text, cell_texts, cik_from_text, normalize_ticker
+from marginlens.functions.text import cik_from_text, normalize_ticker
 from marginlens.sources.html_tables import first_table
 
 
@@ -25,7 +25,7 @@ class ConstituentPageError(ValueError):
 
 def _validated(pages: DataFrame) -> DataFrame:
     tables = first_table(pages.filter(F.col("http_status") == 200))
-    headers = cell_texts(F.col("header_cells"))
+    headers = F.col("header_cells")
     missing = F.when(
         F.col("has_table"), F.array_sort(F.array_except(_required(), F.col("headers")))
     ).otherwise(_required())
@@ -80,7 +80,7 @@ def _page_rows(validated: DataFrame) -> DataFrame:
         "url",
         "fetched_at",
         *[
-            cell_text(F.try_element_at("cells", F.col(f"_{column}_pos").cast("int"))).alias(column)
+            F.try_element_at("cells", F.col(f"_{column}_pos").cast("int")).alias(column)
             for column in positions
         ],
     )

@@ -7,7 +7,7 @@ map-side partial aggregation shrinks competing facts before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.constants import (
@@ -102,10 +102,14 @@ def companies_with_bad_facts(parsed: DataFrame) -> DataFrame:
 def usable_annual_facts(annual: DataFrame) -> DataFrame:
     """Parsed annual facts of companies whose annual facts all parse.
 
-    One bad fact excludes the whole company, as a failed load would.
+    One bad fact excludes the whole company, as a failed load would.  The test
+    is a window over the company's facts rather than a self-join, so the facts
+    are produced (parsed from JSON) once; the window's partitioning by cik also
+    serves the per-company aggregations that follow, without another shuffle.
     """
     parsed = parsed_annual_facts(annual)
-    return parsed.join(companies_with_bad_facts(parsed), "cik", "left_anti")
+    company_ok = F.bool_and("parse_ok").over(Window.partitionBy("cik"))
+    return parsed.withColumn("_company_ok", company_ok).filter("_company_ok").drop("_company_ok")
 
 
 def choose_best(parsed: DataFrame, keys=("cik", "metric", "fiscal_year")) -> DataFrame:

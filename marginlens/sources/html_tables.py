@@ -21,15 +21,20 @@ _CELL = r"(?is)<t[hd]\b[^>]*>(.*?)(?=<t[hd]\b|</tr\s*>|$)"
 
 
 def first_table(pages: DataFrame) -> DataFrame:
-    """Adds ``has_table``, ``header_cells`` (raw) and ``data_rows`` (raw cells per row).
+    """Adds ``has_table``, ``header_cells`` and ``data_rows`` (cell texts per row).
 
-    Pages without a table get ``has_table`` false, no header cells and no rows.
+    Cell text has markup removed, character references decoded and Unicode
+    white space trimmed at both ends.  The cleaning is one array expression
+    over all cells of a page, so the plan holds it once however many columns
+    are used later.  Pages without a table get ``has_table`` false, no header
+    cells and no rows.
     """
     html = F.col("html")
     has_table = F.coalesce(html.rlike(_HAS_TABLE), F.lit(False))
     table = F.when(has_table, F.regexp_extract(html, _FIRST_TABLE, 1))
     rows = F.regexp_extract_all(table, F.lit(_ROW), 1)
-    cells = F.transform(rows, lambda r: F.regexp_extract_all(r, F.lit(_CELL), 1))
+    raw = F.transform(rows, lambda r: F.regexp_extract_all(r, F.lit(_CELL), 1))
+    cells = F.transform(raw, lambda row: F.transform(row, cell_text))
     empty = F.array().cast("array<string>")
     return (
         pages.withColumn("has_table", has_table)
@@ -63,6 +68,6 @@ def html_table_scan(pages: DataFrame) -> DataFrame:
         "page_id",
         "row_pos",
         F.col("col_pos").cast("int").alias("col_pos"),
-        cell_text(F.try_element_at("header_cells", F.col("col_pos") + 1)).alias("header"),
-        cell_text(F.col("raw")).alias("value"),
+        F.try_element_at("header_cells", F.col("col_pos") + 1).alias("header"),
+        F.col("raw").alias("value"),
     )
