@@ -79,8 +79,7 @@ def history_from_facts(constituents: DataFrame, facts: DataFrame) -> DataFrame:
     """History rows of the constituents from a long fact table (see ``flatten_facts``)."""
     annual = annual_fact_filter(facts)
     aligned = align_metrics(best_annual_fact(annual))
-    current = aligned.join(constituents.select("cik"), "cik", "left_semi")
-    return attach_company(margins_from_aligned(current), constituents)
+    return attach_company(margins_from_aligned(aligned), constituents)
 
 
 def constituent_fact_lists(constituents: DataFrame, docs: DataFrame) -> DataFrame:

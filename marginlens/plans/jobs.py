@@ -21,7 +21,7 @@ from marginlens.operators import prices as pr
 from marginlens.operators import sensitivity as sn
 from marginlens.plans import refresh as rf
 from marginlens.plans import reports as rp
-from marginlens.plans.workspace import run_folder
+from marginlens.plans.workspace import ensure_checkpoint_dir, run_folder
 from marginlens.schemas import HISTORY_SCHEMA
 from marginlens.sources import html_tables
 from marginlens.sources.csv_tables import read_csv, write_csv
@@ -87,7 +87,11 @@ def share_class_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current_constituents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the constituent table and return it."""
+    """Write the constituent table and return it, read back.
+
+    Jobs that need the constituents several times use this small written
+    table instead of re-parsing the pages in every branch of their plan.
+    """
     path = f"{run_folder(spark, 'constituents')}/constituents"
     rf.write_constituents(_pages(spark, base_dir), path)
     return spark.read.parquet(path)
@@ -144,13 +148,15 @@ def restatement_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_margin_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    pages = _pages(spark, base_dir)
-    return mg.build_margin_history(cons.current_constituents(pages), _docs(spark, base_dir))
+    return mg.build_margin_history(current_constituents(spark, base_dir), _docs(spark, base_dir))
 
 
 def company_load_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    constituents = cons.current_constituents(_pages(spark, base_dir))
-    lists = mg.constituent_fact_lists(constituents, _docs(spark, base_dir))
+    constituents = current_constituents(spark, base_dir)
+    # The fact lists feed the status, the facts and the rebuilt rows; they
+    # are checkpointed so the documents are parsed once.
+    ensure_checkpoint_dir(spark)
+    lists = mg.constituent_fact_lists(constituents, _docs(spark, base_dir)).checkpoint(eager=True)
     facts = explode_facts(lists)
     current = mg.history_from_facts(constituents, facts)
     return mg.company_load_status(constituents, lists, facts, current)
@@ -177,7 +183,7 @@ def history_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def departed_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    constituents = cons.current_constituents(_pages(spark, base_dir))
+    constituents = current_constituents(spark, base_dir)
     return hist.departed_history(_history(spark, base_dir), constituents)
 
 
