@@ -3,7 +3,7 @@
 ``exact_median`` finds the middle value(s) of every group without gathering a
 group in one task: a mergeable quantile sketch brackets the median in a narrow
 value range, exact counts locate the median's rank inside that bracket, and
-only the few values inside the bracket are sorted.  The bracket holds about
+only the distinct values inside the bracket are ranked.  The bracket holds about
 ``6 / accuracy`` of a group's values, so even a group with a third of all rows
 sorts a small slice.
 
@@ -45,16 +45,26 @@ def exact_median(
     below = tagged.groupBy(*keys).agg(
         F.count(F.when(F.col(value) < F.col("_lo"), 1)).alias("_below")
     )
-    inside = tagged.filter(F.col(value).between(F.col("_lo"), F.col("_hi")))
+    # Values inside the bracket, counted per distinct value: ties collapse
+    # map-side, so even a group whose values are mostly equal ranks only a few
+    # distinct values.
+    inside = (
+        tagged.filter(F.col(value).between(F.col("_lo"), F.col("_hi")))
+        .groupBy(*keys, value)
+        .agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
+    )
+    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = inside.join(F.broadcast(below), keys).withColumn(
-        "_rank",
-        F.row_number().over(Window.partitionBy(*keys).orderBy(value)) + F.col("_below"),
+        "_cum", F.sum("_c").over(running) + F.col("_below")
     )
     # 1-based ranks of the middle values: equal for odd counts.
     lo_rank = F.floor((F.col("_n") + 1) / 2)
     hi_rank = F.floor(F.col("_n") / 2) + 1
-    middle = ranked.filter((F.col("_rank") == lo_rank) | (F.col("_rank") == hi_rank))
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+    middle = ranked.groupBy(*keys).agg(
+        F.min(F.when(F.col("_cum") >= lo_rank, F.col(value))).alias("_lo_value"),
+        F.min(F.when(F.col("_cum") >= hi_rank, F.col(value))).alias("_hi_value"),
+    )
+    return middle.select(*keys, ((F.col("_lo_value") + F.col("_hi_value")) / 2).alias("median"))
 
 
 def consecutive_difference_stddev(

@@ -23,8 +23,10 @@ def _crosswalk(crosswalk: DataFrame) -> DataFrame:
 
 
 def insolvency_notices(cases: DataFrame) -> DataFrame:
-    """One row per case_id with the year of its notice date."""
-    return cases.dropDuplicates(["case_id"]).select(
+    """One row per case_id with the year of its notice date (copies share a case_id)."""
+    return cases.select(
+        "case_id", "company_number", "industry_label", "procedure", "notice_date"
+    ).distinct().select(
         F.lit(INSOLVENCY_SOURCE).alias("source"),
         F.col("industry_label").alias("source_label"),
         F.year("notice_date").cast("int").alias("year"),

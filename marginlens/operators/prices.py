@@ -1,8 +1,8 @@
 """Energy prices: raw quotes to annual statistics, and the wide annual panel.
 
 Quotes are delivered more than once, so every quote statistic starts from one
-row per ``obs_id`` (``dropDuplicates`` aggregates map-side first, so a quote
-repeated many times collapses before the shuffle).  Annual statistics never
+row per ``obs_id`` (a hash ``distinct`` that combines copies map-side, so a
+quote repeated many times collapses before the shuffle).  Annual statistics never
 gather a fuel-year in one task: see ``marginlens.functions.stats``.
 """
 
@@ -20,17 +20,23 @@ _MICROS_PER_DAY = 86_400_000_000
 
 
 def unique_quotes(quotes: DataFrame) -> DataFrame:
-    """One row per obs_id (rows sharing an obs_id are copies)."""
-    return quotes.dropDuplicates(["obs_id"])
+    """One row per obs_id.
+
+    Rows sharing an obs_id are copies, so distinct rows are distinct quotes.
+    ``distinct`` is a hash aggregation that combines copies map-side, and
+    every consumer of the same columns shares one identical subtree, which
+    lets Spark reuse its exchange across the branches of a plan.
+    """
+    return quotes.distinct()
 
 
 def priced_quotes(quotes: DataFrame) -> DataFrame:
     """Unique quotes with a price, with the calendar year of observation."""
-    return (
-        unique_quotes(quotes.select("obs_id", "fuel", "observed_at", "price"))
-        .filter(F.col("price").isNotNull())
-        .withColumn("year", F.year("observed_at"))
-    )
+    # Copies of a quote are identical, so the price filter can run before the
+    # deduplication, where it reaches the Parquet scan.
+    return unique_quotes(
+        quotes.select("obs_id", "fuel", "observed_at", "price").filter(F.col("price").isNotNull())
+    ).withColumn("year", F.year("observed_at"))
 
 
 def fuel_quote_ingest(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
