@@ -110,7 +110,7 @@ class RestartableRefresh:
     which is replaced atomically after the snapshot it names is complete.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 8):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.n_buckets = n_buckets

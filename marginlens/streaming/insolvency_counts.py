@@ -52,7 +52,9 @@ def stream_insolvency_counts(
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Process all notice files in ``source_dir`` (oldest first) and return current counts."""
-    log = KeyedRecomputeLog(spark, state_dir, "case_id", ["sector", "year"], sector_year_counts)
+    log = KeyedRecomputeLog(
+        spark, state_dir, "case_id", ["sector", "year"], sector_year_counts, partition_by=["year"]
+    )
     stream = (
         spark.readStream.schema(CASE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)

@@ -1,7 +1,7 @@
 """A deduplicated row store with per-key results recomputed as rows arrive.
 
 Rows are stored once per id (rows sharing an id are copies) under
-``<folder>/rows/batch=<id>/<key>=<value>/...``.  After a batch is stored, the
+``<folder>/rows/batch=<id>/<partition column>=<value>/...``.  After a batch is stored, the
 result of every key it touched is recomputed from all stored rows of that
 key and written to ``<folder>/results/batch=<id>``; the current result of a
 key is the one from its latest batch.  Late rows therefore update old keys,
@@ -31,12 +31,16 @@ class KeyedRecomputeLog:
         id_column: str,
         keys: list[str],
         recompute: Callable[[DataFrame], DataFrame],
+        partition_by: list[str] | None = None,
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.id_column = id_column
         self.keys = list(keys)
         self.recompute = recompute
+        # Folders per key value would multiply with the batches; a coarse key
+        # (for example the year) keeps the listing small and still prunes.
+        self.partition_by = list(partition_by or keys)
 
     @property
     def rows_path(self) -> str:
@@ -74,7 +78,7 @@ class KeyedRecomputeLog:
             incoming = incoming.join(seen, self.id_column, "left_anti")
         (
             incoming.write.mode("overwrite")
-            .partitionBy(*self.keys)
+            .partitionBy(*self.partition_by)
             .parquet(f"{self.rows_path}/batch={batch_id}")
         )
         stored = self._stored(schema, upto_batch=batch_id)

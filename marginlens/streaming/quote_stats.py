@@ -42,7 +42,9 @@ STATS_SCHEMA = T.StructType(
 
 
 def quote_stats_log(spark: SparkSession, state_dir: str) -> KeyedRecomputeLog:
-    return KeyedRecomputeLog(spark, state_dir, "obs_id", ["fuel", "year"], annual_stats_from_priced)
+    return KeyedRecomputeLog(
+        spark, state_dir, "obs_id", ["fuel", "year"], annual_stats_from_priced, partition_by=["year"]
+    )
 
 
 def priced_delivery(batch: DataFrame) -> DataFrame:
