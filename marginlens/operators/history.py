@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginlens.constants import DERIVED_GROSS_PROFIT
 from marginlens.functions.text import pad_cik
 from marginlens.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
 from marginlens.sources.tables import path_exists
@@ -134,3 +135,23 @@ def long_history(history: DataFrame, min_years: int = 15) -> DataFrame:
         .filter(F.col("n") >= min_years)
     )
     return history.join(counts, "cik", "left_semi").select(*HISTORY_COLUMNS)
+
+
+def history_quality_report(history: DataFrame) -> DataFrame:
+    """Per company: how much of its history is reported, derived, missing or degenerate.
+
+    Counts the company-years, those with a margin, those whose gross profit
+    was derived as revenue minus cost, those with a NULL margin and those with
+    zero revenue, plus the year range; the ticker is the latest year's.
+    """
+    derived = F.col("gross_profit_source") == F.lit(DERIVED_GROSS_PROFIT)
+    return history.groupBy("cik").agg(
+        F.max_by("ticker", "fiscal_year").alias("ticker"),
+        F.min("fiscal_year").cast("int").alias("first_year"),
+        F.max("fiscal_year").cast("int").alias("last_year"),
+        F.count(F.lit(1)).alias("n_years"),
+        F.count("gross_profit_margin").alias("n_with_margin"),
+        F.count(F.when(derived, 1)).alias("n_derived_gross_profit"),
+        F.count(F.when(F.col("gross_profit_margin").isNull(), 1)).alias("n_null_margin"),
+        F.count(F.when(F.col("revenue") == 0, 1)).alias("n_zero_revenue"),
+    )

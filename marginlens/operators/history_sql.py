@@ -129,3 +129,26 @@ SELECT fiscal_year,
          - median(gross_profit_margin) FILTER (WHERE basket = 'High energy exposure') AS gap_low_minus_high
 FROM pooled GROUP BY fiscal_year
 """
+
+HISTORY_QUALITY_REPORT_SQL = f"""
+WITH {TYPED_HISTORY_CTE}
+SELECT cik, arg_max(ticker, fiscal_year) AS ticker, min(fiscal_year) AS first_year,
+       max(fiscal_year) AS last_year, count(*) AS n_years, count(gross_profit_margin) AS n_with_margin,
+       count(*) FILTER (WHERE gross_profit_source = 'derived:revenue_minus_cost') AS n_derived_gross_profit,
+       count(*) FILTER (WHERE gross_profit_margin IS NULL) AS n_null_margin,
+       count(*) FILTER (WHERE revenue = 0) AS n_zero_revenue
+FROM history GROUP BY cik
+"""
+
+SECTOR_MARGIN_DISPERSION_SQL = f"""
+WITH {TYPED_HISTORY_CTE}
+SELECT sector, fiscal_year,
+       quantile_cont(gross_profit_margin, 0.25) AS p25_margin,
+       quantile_cont(gross_profit_margin, 0.5) AS median_margin,
+       quantile_cont(gross_profit_margin, 0.75) AS p75_margin,
+       quantile_cont(gross_profit_margin, 0.75) - quantile_cont(gross_profit_margin, 0.25) AS iqr_margin,
+       count(*) AS n_companies
+FROM history
+WHERE gross_profit_margin IS NOT NULL AND sector IS NOT NULL AND fiscal_year BETWEEN {FIRST} AND {LAST}
+GROUP BY sector, fiscal_year
+"""

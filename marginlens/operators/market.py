@@ -206,3 +206,32 @@ def exposure_baskets(
         F.col(f"`{lower}`").alias(lower),
         (F.col(f"`{lower}`") - F.col(f"`{high}`")).alias("gap_low_minus_high"),
     )
+
+
+def sector_margin_dispersion(
+    history: DataFrame,
+    first_year: int = ANALYSIS_FIRST_YEAR,
+    last_year: int = ANALYSIS_LAST_YEAR,
+) -> DataFrame:
+    """Exact quartiles of company margins per sector and year, and their spread.
+
+    Shows how representative a sector median is: a wide interquartile range
+    means the median hides very different companies.  Quartiles interpolate
+    between neighbouring values, like the median.
+    """
+    q = F.percentile("gross_profit_margin", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return (
+        _reported(history, first_year, last_year)
+        .filter(F.col("sector").isNotNull())
+        .groupBy("sector", "fiscal_year")
+        .agg(q.alias("q"), F.count(F.lit(1)).alias("n_companies"))
+        .select(
+            "sector",
+            F.col("fiscal_year").cast("int"),
+            F.col("q")[0].alias("p25_margin"),
+            F.col("q")[1].alias("median_margin"),
+            F.col("q")[2].alias("p75_margin"),
+            (F.col("q")[2] - F.col("q")[0]).alias("iqr_margin"),
+            "n_companies",
+        )
+    )

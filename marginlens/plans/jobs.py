@@ -413,3 +413,11 @@ def insolvency_panel_study(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def exposure_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
     return mk.exposure_baskets(_history(spark, base_dir), read_table(spark, base_dir, "sector_baskets"))
+
+
+def history_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hist.history_quality_report(_history(spark, base_dir))
+
+
+def sector_margin_dispersion(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mk.sector_margin_dispersion(_history(spark, base_dir))

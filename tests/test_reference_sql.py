@@ -24,6 +24,8 @@ CASES = {
     "indexed_series": H.INDEXED_SERIES_SQL,
     "pre_post_shock": H.PRE_POST_SHOCK_SQL,
     "exposure_baskets": H.EXPOSURE_BASKETS_SQL,
+    "history_quality_report": H.HISTORY_QUALITY_REPORT_SQL,
+    "sector_margin_dispersion": H.SECTOR_MARGIN_DISPERSION_SQL,
     "annual_price_stats": R.ANNUAL_PRICE_STATS_SQL,
     "fuel_quote_ingest": R.FUEL_QUOTE_INGEST_SQL,
     "prices_wide": R.PRICES_WIDE_SQL,
