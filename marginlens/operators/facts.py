@@ -99,44 +99,58 @@ def companies_with_bad_facts(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("parse_ok")).select("cik").distinct()
 
 
-def usable_annual_facts(annual: DataFrame) -> DataFrame:
-    """Parsed annual facts of companies whose annual facts all parse.
+def _only_clean_companies(grouped: DataFrame) -> DataFrame:
+    """Keep aggregated rows of companies all of whose groups parse (``_ok``).
 
-    One bad fact excludes the whole company, as a failed load would.  The test
-    is a window over the company's facts rather than a self-join, so the facts
-    are produced (parsed from JSON) once; the window's partitioning by cik also
-    serves the per-company aggregations that follow, without another shuffle.
+    The window runs over one company's aggregated rows (metrics times years,
+    or tags times periods), never over its raw facts, so its size does not
+    grow with the number of competing facts.
     """
-    parsed = parsed_annual_facts(annual)
-    company_ok = F.bool_and("parse_ok").over(Window.partitionBy("cik"))
-    return parsed.withColumn("_company_ok", company_ok).filter("_company_ok").drop("_company_ok")
+    company_ok = F.bool_and("_ok").over(Window.partitionBy("cik"))
+    return grouped.withColumn("_company_ok", company_ok).filter("_company_ok").drop("_ok", "_company_ok")
 
 
-def choose_best(parsed: DataFrame, keys=("cik", "metric", "fiscal_year")) -> DataFrame:
-    """One fact per key: lowest tag_rank, then latest filed, then latest end, then first position."""
-    order = F.struct(
+def _fact_order():
+    """Best first: lowest tag_rank, latest filed, latest end, smallest fact_pos."""
+    return F.struct(
         F.col("tag_rank"),
         F.negative(F.unix_date("filed_date")),
         F.negative(F.coalesce(F.unix_date("end_date"), F.lit(-(2**31)))),
         F.col("fact_pos"),
     )
-    payload = F.struct(
+
+
+def _fact_payload():
+    return F.struct(
         F.col("value"),
         F.col("tag"),
         F.col("form"),
         F.col("filed_date").alias("filed"),
         F.col("end_date").alias("end"),
     )
+
+
+def choose_best(parsed: DataFrame, keys=("cik", "metric", "fiscal_year")) -> DataFrame:
+    """One fact per key of clean companies, and the keys' parse flag.
+
+    Returns keys, value, tag, form, filed, end and ``_ok`` (all facts of the
+    key parse).  The choice is one aggregation that combines map-side.
+    """
     return (
         parsed.groupBy(*keys)
-        .agg(F.min_by(payload, order).alias("best"))
-        .select(*keys, "best.value", "best.tag", "best.form", "best.filed", "best.end")
+        .agg(F.min_by(_fact_payload(), _fact_order()).alias("best"), F.bool_and("parse_ok").alias("_ok"))
+        .select(*keys, "best.value", "best.tag", "best.form", "best.filed", "best.end", "_ok")
     )
 
 
 def best_annual_fact(annual: DataFrame) -> DataFrame:
-    """Chosen value per company, metric and fiscal year: tag priority beats recency."""
-    return choose_best(usable_annual_facts(annual)).select(
+    """Chosen value per company, metric and fiscal year: tag priority beats recency.
+
+    A company with any annual fact whose fy, val or filed does not parse is
+    left out entirely.
+    """
+    best = _only_clean_companies(choose_best(parsed_annual_facts(annual)))
+    return best.filter(F.col("fiscal_year").isNotNull()).select(
         "cik",
         "metric",
         F.col("fiscal_year").cast("int").alias("fiscal_year"),
@@ -194,40 +208,46 @@ def tag_usage_profile(annual: DataFrame, best: DataFrame) -> DataFrame:
 def amendment_audit(annual: DataFrame) -> DataFrame:
     """Company-years whose chosen value comes from an amendment, with the original value.
 
-    The original is what the same choice gives once amended filings are removed.
+    The original is what the same choice gives once amended filings are
+    removed.  Both choices are aggregations over the same parsed facts; the
+    company test uses all of them.
     """
-    usable = usable_annual_facts(annual)
-    chosen = choose_best(usable).filter(F.col("form").endswith("/A"))
-    originals = choose_best(usable.filter(~F.col("form").endswith("/A"))).select(
-        "cik", "metric", "fiscal_year", F.col("value").alias("original_value")
+    parsed = parsed_annual_facts(annual)
+    amended_form = F.coalesce(F.col("form").endswith("/A"), F.lit(False))
+    keys = ["cik", "metric", "fiscal_year"]
+    grouped = parsed.groupBy(*keys).agg(
+        F.min_by(_fact_payload(), _fact_order()).alias("best"),
+        F.min_by(F.col("value"), F.when(~amended_form, _fact_order())).alias("original_value"),
+        F.bool_and("parse_ok").alias("_ok"),
+    )
+    clean = _only_clean_companies(grouped).filter(
+        F.col("fiscal_year").isNotNull() & F.col("best.form").endswith("/A")
     )
-    return chosen.join(originals, ["cik", "metric", "fiscal_year"], "left").select(
+    return clean.select(
         "cik",
         "metric",
         F.col("fiscal_year").cast("int").alias("fiscal_year"),
         "original_value",
-        F.col("value").alias("amended_value"),
-        (F.col("value") - F.col("original_value")).alias("change"),
-        F.col("filed").alias("amended_filed"),
+        F.col("best.value").alias("amended_value"),
+        (F.col("best.value") - F.col("original_value")).alias("change"),
+        F.col("best.filed").alias("amended_filed"),
     )
 
 
 def restatement_audit(annual: DataFrame) -> DataFrame:
     """Periods a company reported with different values in different annual facts."""
-    usable = usable_annual_facts(annual)
+    parsed = parsed_annual_facts(annual)
     order = F.struct(F.col("filed_date"), F.col("fact_pos"))
-    return (
-        usable.groupBy(
-            "cik", "tag", F.col("start_date").alias("period_start"), F.col("end_date").alias("period_end")
-        )
-        .agg(
-            F.count(F.lit(1)).alias("n_reports"),
-            F.count_distinct("value").alias("n_values"),
-            F.min_by("value", order).alias("first_value"),
-            F.max_by("value", order).alias("last_value"),
-        )
-        .filter(F.col("n_values") >= 2)
+    grouped = parsed.groupBy(
+        "cik", "tag", F.col("start_date").alias("period_start"), F.col("end_date").alias("period_end")
+    ).agg(
+        F.count(F.lit(1)).alias("n_reports"),
+        F.count_distinct("value").alias("n_values"),
+        F.min_by("value", order).alias("first_value"),
+        F.max_by("value", order).alias("last_value"),
+        F.bool_and("parse_ok").alias("_ok"),
     )
+    return _only_clean_companies(grouped).filter(F.col("n_values") >= 2)
 
 
 def metric_of_tag() -> dict[str, str]:
