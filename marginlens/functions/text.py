@@ -36,11 +36,21 @@ _REFERENCE = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});"
 _NAMED = None
 
 
+_PAIR_SEP = "\u0002"
+_KEY_SEP = "\u0001"
+
+
 def _named_map() -> Column:
+    """The named references as one map constant.
+
+    The table is passed as a single string literal split by ``str_to_map``
+    (control characters separate the pairs), so the plan holds one constant
+    instead of thousands of literal nodes.
+    """
     global _NAMED
     if _NAMED is None:
-        _NAMED = _named_references()
-    return F.create_map(*[F.lit(x) for pair in sorted(_NAMED.items()) for x in pair])
+        _NAMED = _PAIR_SEP.join(f"{k}{_KEY_SEP}{v}" for k, v in sorted(_named_references().items()))
+    return F.str_to_map(F.lit(_NAMED), F.lit(_PAIR_SEP), F.lit(_KEY_SEP))
 
 
 def _code_point(cp: Column) -> Column:
