@@ -155,3 +155,12 @@ def history_quality_report(history: DataFrame) -> DataFrame:
         F.count(F.when(F.col("gross_profit_margin").isNull(), 1)).alias("n_null_margin"),
         F.count(F.when(F.col("revenue") == 0, 1)).alias("n_zero_revenue"),
     )
+
+
+def latest_per_company_year(batches: DataFrame, order_column: str) -> DataFrame:
+    """Stacked history batches reduced to one row per (cik, fiscal_year): the last by ``order_column``."""
+    return (
+        batches.groupBy("cik", "fiscal_year")
+        .agg(F.max_by(F.struct(*HISTORY_COLUMNS), F.col(order_column)).alias("row"))
+        .select(*[F.col(f"row.{c}").alias(c) for c in HISTORY_COLUMNS])
+    )

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from marginlens.operators import history as hist
 from marginlens.plans import jobs
 from marginlens.plans.refresh import RestartableRefresh, refresh_margin_history
@@ -144,3 +146,13 @@ def test_restart_after_stop_publishes_the_uninterrupted_history(spark, sf001, sc
     assert uninterrupted.exceptAll(published).count() == 0
     again = RestartableRefresh(spark, f"{scratch}/resumable", n_buckets=4).run(pages, docs, prior)
     assert again.count() == published.count()
+
+
+def test_latest_row_per_company_year_wins(spark):
+    first = frame(spark, [row("A", 2020, 0.1), row("A", 2021, 0.2)]).withColumn("batch", F.lit(1))
+    second = frame(spark, [row("A", 2020, 0.3)]).withColumn("batch", F.lit(2))
+    got = sorted(
+        (r.fiscal_year, r.gross_profit_margin)
+        for r in hist.latest_per_company_year(first.unionByName(second), "batch").collect()
+    )
+    assert got == [(2020, 0.3), (2021, 0.2)]
