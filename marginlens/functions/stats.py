@@ -19,28 +19,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def median_bracket(value: str, accuracy: int = 10000) -> list:
+    """Aggregates ``_n`` and ``_b`` (bracket around the median) for ``exact_median_within``.
+
+    They can be computed in the same ``groupBy`` as other statistics of the groups.
+    """
+    margin = 3.0 / accuracy
+    return [
+        F.count(F.col(value)).alias("_n"),
+        F.percentile_approx(value, F.array(F.lit(0.5 - margin), F.lit(0.5 + margin)), accuracy).alias("_b"),
+    ]
+
+
 def exact_median(
     df: DataFrame, keys: list[str], value: str, accuracy: int = 10000
 ) -> DataFrame:
     """Exact median of ``value`` per ``keys`` (mean of the two middle values when even).
 
-    Rows with a NULL value are ignored.  The per-group bracket table has one
-    row per group and is broadcast; callers use it for groups whose number is
-    bounded by the key domain (for example fuel and year).
+    Rows with a NULL value are ignored.
     """
     values = df.select(*keys, value).filter(F.col(value).isNotNull())
-    margin = 3.0 / accuracy
-    lo_q = F.lit(0.5 - margin)
-    hi_q = F.lit(0.5 + margin)
-    brackets = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, F.array(lo_q, hi_q), accuracy).alias("_b"),
-    ).select(
-        *keys,
-        "_n",
-        F.col("_b")[0].alias("_lo"),
-        F.col("_b")[1].alias("_hi"),
-    )
+    brackets = values.groupBy(*keys).agg(*median_bracket(value, accuracy))
+    return exact_median_within(values, brackets, keys, value)
+
+
+def exact_median_within(values: DataFrame, brackets: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Exact medians from the group brackets of ``median_bracket`` (keys, ``_n``, ``_b``).
+
+    The bracket table has one row per group and is broadcast; callers use it
+    for groups whose number is bounded by the key domain (for example fuel
+    and year).
+    """
+    values = values.select(*keys, value).filter(F.col(value).isNotNull())
+    brackets = brackets.select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
     tagged = values.join(F.broadcast(brackets), keys)
     below = tagged.groupBy(*keys).agg(
         F.count(F.when(F.col(value) < F.col("_lo"), 1)).alias("_below")

@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.constants import PANEL_FUELS, PRICE_STATISTICS
-from marginlens.functions.stats import consecutive_difference_stddev, exact_median
+from marginlens.functions.stats import (
+    consecutive_difference_stddev,
+    exact_median_within,
+    median_bracket,
+)
 from marginlens.operators.market import year_on_year
 
 QUOTE_COLUMNS = ("obs_id", "fuel", "observed_at", "price", "unit", "source", "loaded_at")
@@ -50,12 +54,14 @@ def fuel_quote_ingest(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def annual_stats_from_priced(priced: DataFrame) -> DataFrame:
     """Annual statistics per fuel and year from unique priced quotes."""
     keys = ["fuel", "year"]
+    # One aggregation gives the simple statistics and the median's bracket.
     basic = priced.groupBy(*keys).agg(
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.avg("price").alias("mean_price"),
+        *median_bracket("price"),
     )
-    median = exact_median(priced, keys, "price").withColumnRenamed("median", "median_price")
+    median = exact_median_within(priced, basic, keys, "price").withColumnRenamed("median", "median_price")
     volatility = consecutive_difference_stddev(
         priced,
         keys,

@@ -188,7 +188,14 @@ def departed_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_diff(spark: SparkSession, base_dir: str) -> DataFrame:
-    new = refresh_margin_history(spark, base_dir)
+    """Stored history against the refreshed one (the rows a refresh would publish)."""
+    new = rf.rebuilt_history(
+        spark,
+        _pages(spark, base_dir),
+        _docs(spark, base_dir),
+        table_path(base_dir, "margin_history"),
+        run_folder(spark, "history_diff"),
+    )
     return hist.history_diff(_history(spark, base_dir), new)
 
 

@@ -74,6 +74,23 @@ def write_constituents(pages: DataFrame, path: str) -> None:
     current_constituents(pages).write.mode("overwrite").parquet(path)
 
 
+def rebuilt_history(
+    spark: SparkSession, pages: DataFrame, docs: DataFrame, prior_path: str, out_dir: str
+) -> DataFrame:
+    """The refreshed history (rebuilt constituents merged with the prior), without publishing it.
+
+    Writes the constituent table and the fact lists under ``out_dir`` (both are
+    read several times) and returns the merged rows as a lazy plan.
+    """
+    out = refresh_outputs(out_dir)
+    write_constituents(pages, out.constituents)
+    constituents = spark.read.parquet(out.constituents)
+    constituent_fact_lists(constituents, docs).write.mode("overwrite").parquet(out.fact_lists)
+    facts = explode_facts(spark.read.parquet(out.fact_lists)).select(*FACT_COLUMNS)
+    current = history_from_facts(constituents, facts)
+    return merge_history(current, history_scan(spark, prior_path), constituents)
+
+
 def refresh_margin_history(
     spark: SparkSession, pages: DataFrame, docs: DataFrame, prior_path: str, out_dir: str
 ) -> DataFrame:
