@@ -25,7 +25,7 @@ FACT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in FACT
 
 
 def _outline_schema() -> T.StructType:
-    skipped = T.StructType([T.StructField("\u0000", T.StringType())])
+    skipped = T.StructType([])
     return T.StructType(
         [
             T.StructField("entityName", T.StringType()),
