@@ -162,6 +162,11 @@ def best_annual_fact(annual: DataFrame) -> DataFrame:
     )
 
 
+def year_spine(best: DataFrame) -> DataFrame:
+    """Company-years in which any metric has a chosen fact; gaps are not filled."""
+    return best.select("cik", "fiscal_year").distinct()
+
+
 def align_metrics(best: DataFrame) -> DataFrame:
     """Revenue, gross profit and cost of each company-year side by side.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marginlens.constants import DERIVED_GROSS_PROFIT
 from marginlens.functions.text import pad_cik
 from marginlens.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
+from marginlens.sources.csv_tables import read_csv
 from marginlens.sources.tables import path_exists
 
 
@@ -164,3 +165,10 @@ def latest_per_company_year(batches: DataFrame, order_column: str) -> DataFrame:
         .agg(F.max_by(F.struct(*HISTORY_COLUMNS), F.col(order_column)).alias("row"))
         .select(*[F.col(f"row.{c}").alias(c) for c in HISTORY_COLUMNS])
     )
+
+
+def history_csv_scan(spark: SparkSession, path: str) -> DataFrame:
+    """A history stored as header CSV, typed and with padded CIKs; a missing file gives zero rows."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return typed_history(read_csv(spark, path, HISTORY_SCHEMA))

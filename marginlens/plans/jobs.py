@@ -24,7 +24,8 @@ from marginlens.plans import reports as rp
 from marginlens.plans.workspace import ensure_checkpoint_dir, run_folder
 from marginlens.schemas import HISTORY_SCHEMA
 from marginlens.sources import html_tables
-from marginlens.sources.csv_tables import read_csv, write_csv
+from marginlens.constants import PANEL_FUELS, PRICE_STATISTICS
+from marginlens.sources.csv_tables import read_csv, read_price_panel, write_csv
 from marginlens.sources.facts_json import explode_facts
 from marginlens.sources.facts_json import facts_json_scan as scan_documents
 from marginlens.sources.tables import read_table, table_path
@@ -275,7 +276,7 @@ def prices_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     wide = pr.prices_wide(pr.annual_price_stats(_quotes(spark, base_dir)))
     path = f"{run_folder(spark, 'price_panel')}/price_panel"
     write_csv(wide.orderBy("year"), path)
-    return read_csv(spark, path, wide.schema)
+    return read_price_panel(spark, path, PANEL_FUELS, PRICE_STATISTICS)
 
 
 def prices_long(spark: SparkSession, base_dir: str) -> DataFrame:

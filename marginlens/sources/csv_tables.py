@@ -48,3 +48,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a header CSV folder written by ``write_csv`` with declared types."""
     return spark.read.schema(schema).options(**_READ).csv(path)
+
+
+def price_panel_schema(fuels, statistics) -> T.StructType:
+    """``year`` and one DOUBLE column per fuel and statistic, ``<Fuel>_<statistic>``."""
+    return T.StructType(
+        [T.StructField("year", T.IntegerType())]
+        + [T.StructField(f"{f}_{s}", T.DoubleType()) for f in fuels for s in statistics]
+    )
+
+
+def read_price_panel(spark: SparkSession, path: str, fuels, statistics) -> DataFrame:
+    """Read a wide annual price panel written as header CSV, with declared types."""
+    return read_csv(spark, path, price_panel_schema(fuels, statistics))

@@ -156,3 +156,10 @@ def test_latest_row_per_company_year_wins(spark):
         for r in hist.latest_per_company_year(first.unionByName(second), "batch").collect()
     )
     assert got == [(2020, 0.3), (2021, 0.2)]
+
+
+def test_history_csv_scan_pads_ids_and_tolerates_a_missing_file(spark, scratch):
+    write_csv(frame(spark, [row("42", 2020)]), f"{scratch}/prior")
+    got = hist.history_csv_scan(spark, f"{scratch}/prior").collect()
+    assert [(r.cik, r.fiscal_year, r.filed) for r in got] == [("0000000042", 2020, dt.date(2021, 3, 1))]
+    assert hist.history_csv_scan(spark, f"{scratch}/absent").count() == 0

@@ -12,8 +12,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from marginlens.constants import PANEL_FUELS, PRICE_STATISTICS
 from marginlens.functions.stats import exact_median
 from marginlens.operators import prices as pr
+from marginlens.sources.csv_tables import read_price_panel, write_csv
 from marginlens.sources.tables import read_table
 
 QUOTE_SCHEMA = "obs_id bigint, fuel string, observed_at timestamp_ntz, price double, unit string, source string, loaded_at timestamp_ntz"
@@ -119,3 +121,10 @@ def test_late_and_duplicate_reports(spark):
     clean, quarantine = pr.fuel_quote_ingest(quotes)
     assert sorted(r.obs_id for r in clean.collect()) == [1, 3]
     assert [(r.obs_id, r.reason) for r in quarantine.collect()] == [(2, "null_price")]
+
+
+def test_price_panel_csv_round_trip(spark, odd, scratch):
+    panel = read_table(spark, odd, "price_panel")
+    write_csv(panel, f"{scratch}/panel")
+    back = read_price_panel(spark, f"{scratch}/panel", PANEL_FUELS, PRICE_STATISTICS)
+    assert back.exceptAll(panel).count() == 0 and panel.exceptAll(back).count() == 0
