@@ -9,7 +9,6 @@ what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marginlens.operators import constituents as cons
 from marginlens.operators import facts as fx

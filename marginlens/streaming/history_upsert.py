@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marginlens.operators.facts import annual_fact_filter, companies_with_bad_facts, parsed_annual_facts
+from marginlens.operators.facts import annual_fact_filter, parsed_annual_facts
 from marginlens.operators.margins import history_from_facts
 from marginlens.schemas import FACT_COLUMNS, HISTORY_COLUMNS, HISTORY_SCHEMA
 from marginlens.sources.facts_json import explode_facts, wanted_fact_lists
