@@ -107,7 +107,7 @@ def facts_json_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 def flatten_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the long fact table for reuse and return it."""
     path = f"{run_folder(spark, 'facts')}/facts"
-    fx.flatten_facts(_docs(spark, base_dir)).write.mode("overwrite").parquet(path)
+    fx.flatten_facts(_docs(spark, base_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -261,8 +261,8 @@ def fuel_quote_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write clean quotes and the quarantine of unpriced quotes; return the clean ones."""
     folder = run_folder(spark, "quotes")
     clean, quarantine = pr.fuel_quote_ingest(_quotes(spark, base_dir))
-    clean.write.mode("overwrite").parquet(f"{folder}/clean")
-    quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    clean.write.parquet(f"{folder}/clean")
+    quarantine.write.parquet(f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/clean")
 
 
@@ -362,7 +362,7 @@ def source_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the source coverage table and return it."""
     coverage = pn.source_coverage(pn.sector_crosswalk(*_panel_sources(spark, base_dir)))
     path = f"{run_folder(spark, 'source_coverage')}/source_coverage"
-    coverage.write.mode("overwrite").parquet(path)
+    coverage.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -373,7 +373,7 @@ def _sector_year_panel(spark, base_dir):
 def sector_year_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the sector-year panel as Parquet and return it."""
     path = f"{run_folder(spark, 'sector_year_panel')}/panel"
-    _sector_year_panel(spark, base_dir).write.mode("overwrite").parquet(path)
+    _sector_year_panel(spark, base_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -386,7 +386,7 @@ def two_way_fixed_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     exposure = pn.lagged_exposure(_sector_year_panel(spark, base_dir), keep=["sector_insolvencies"])
     coefficients = pn.two_way_fixed_effects(spark, exposure)
     path = f"{run_folder(spark, 'fixed_effects')}/coefficients"
-    coefficients.write.mode("overwrite").parquet(path)
+    coefficients.write.parquet(path)
     return spark.read.parquet(path)
 
 

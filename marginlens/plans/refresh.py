@@ -12,13 +12,13 @@ writing a table that the next one reads (which also cuts the lineage):
 ``RestartableRefresh`` does the same work in committed steps inside a stable
 folder.  Company rebuilds are split into hash buckets of the CIK; each bucket
 commits on its own, so a stopped run resumes with the buckets still missing,
-and the history is published by atomically replacing a small pointer file
-only after the complete snapshot is written.
+and the history is published through a small pointer file, created by
+atomic rename only after the complete snapshot is written.  Nothing written
+earlier is deleted or rewritten.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +34,7 @@ from marginlens.operators.margins import (
 from marginlens.schemas import FACT_COLUMNS
 from marginlens.sources.csv_tables import write_csv
 from marginlens.sources.facts_json import explode_facts
-from marginlens.sources.tables import path_exists
+from marginlens.plans.commits import new_attempt, publish_marker, read_marker
 
 
 @dataclass
@@ -70,8 +70,12 @@ def write_ordered_history(history: DataFrame, path: str) -> None:
 
 
 def write_constituents(pages: DataFrame, path: str) -> None:
-    """Write the constituent table, replacing the previous one at ``path``."""
-    current_constituents(pages).write.mode("overwrite").parquet(path)
+    """Write the constituent table into the new folder ``path``.
+
+    Every refresh writes a new table; the newest run's table supersedes the
+    previous one without deleting it.
+    """
+    current_constituents(pages).write.parquet(path)
 
 
 def rebuilt_history(
@@ -85,7 +89,7 @@ def rebuilt_history(
     out = refresh_outputs(out_dir)
     write_constituents(pages, out.constituents)
     constituents = spark.read.parquet(out.constituents)
-    constituent_fact_lists(constituents, docs).write.mode("overwrite").parquet(out.fact_lists)
+    constituent_fact_lists(constituents, docs).write.parquet(out.fact_lists)
     facts = explode_facts(spark.read.parquet(out.fact_lists)).select(*FACT_COLUMNS)
     current = history_from_facts(constituents, facts)
     return merge_history(current, history_scan(spark, prior_path), constituents)
@@ -96,15 +100,15 @@ def refresh_margin_history(
 ) -> DataFrame:
     """Refresh constituents, rebuild current companies, merge with the prior history, publish.
 
-    Returns the new history, read back from the snapshot written under
-    ``out_dir``.  The prior history is never overwritten.
+    Returns the new history, read back from the snapshot written under the
+    new folder ``out_dir``.  The prior history is never overwritten.
     """
     out = refresh_outputs(out_dir)
     if _same_path(out.history, prior_path):
         raise ValueError("the new history snapshot must not overwrite the history being read")
     write_constituents(pages, out.constituents)
     constituents = spark.read.parquet(out.constituents)
-    constituent_fact_lists(constituents, docs).write.mode("overwrite").parquet(out.fact_lists)
+    constituent_fact_lists(constituents, docs).write.parquet(out.fact_lists)
     fact_lists = spark.read.parquet(out.fact_lists)
     facts = explode_facts(fact_lists).select(*FACT_COLUMNS)
     current = history_from_facts(constituents, facts)
@@ -112,19 +116,19 @@ def refresh_margin_history(
     write_ordered_history(merged, out.history)
     history = spark.read.parquet(out.history)
     write_csv(coverage_summary(history), out.coverage)
-    company_load_status(constituents, fact_lists, facts, current).write.mode("overwrite").parquet(
-        out.load_status
-    )
+    company_load_status(constituents, fact_lists, facts, current).write.parquet(out.load_status)
     return history
 
 
 class RestartableRefresh:
     """A refresh that records its progress in ``folder`` and resumes after a stop.
 
-    Every step writes a folder and is done once that folder holds Spark's
-    ``_SUCCESS`` commit marker; partial folders of a stopped step are simply
-    rewritten.  The published history is named by the ``CURRENT`` pointer,
-    which is replaced atomically after the snapshot it names is complete.
+    Each step writes a fresh attempt folder and is done once its commit
+    marker names that attempt (see ``marginlens.plans.commits``); a stopped
+    attempt is ignored and the step starts a new one.  Company rebuilds are
+    committed per CIK hash bucket, so a resumed run only rebuilds the buckets
+    still missing.  The published history is named by the ``CURRENT`` marker,
+    created once after the snapshot it names is complete.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 8):
@@ -132,40 +136,24 @@ class RestartableRefresh:
         self.folder = folder.rstrip("/")
         self.n_buckets = n_buckets
 
-    # -- file system helpers -------------------------------------------------
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def _done(self, path: str) -> bool:
-        return path_exists(self.spark, f"{path}/_SUCCESS")
-
-    def _read_text(self, path: str) -> str | None:
-        if not path_exists(self.spark, path):
-            return None
-        return "".join(r.value for r in self.spark.read.text(path, wholetext=True).collect())
-
-    def _write_atomically(self, path: str, text: str) -> None:
-        fs, target = self._fs_path(path)
-        jvm = self.spark.sparkContext._jvm
-        staging = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-        stream = fs.create(staging, True)
-        stream.write(bytearray(text.encode("utf-8")))
-        stream.close()
-        if fs.exists(target):
-            fs.delete(target, False)
-        if not fs.rename(staging, target):
-            raise OSError(f"could not publish {path}")
-
-    # -- steps -----------------------------------------------------------------
     @property
     def pointer(self) -> str:
         return f"{self.folder}/CURRENT"
 
     def published_path(self) -> str | None:
-        text = self._read_text(self.pointer)
-        return text.strip() if text else None
+        return read_marker(self.spark, self.pointer)
+
+    def _marker(self, step: str) -> str:
+        return f"{self.folder}/commits/{step}"
+
+    def _step(self, step: str, produce) -> str:
+        """Run ``produce(attempt_folder)`` unless ``step`` is committed; return the committed folder."""
+        done = read_marker(self.spark, self._marker(step))
+        if done:
+            return done
+        attempt = new_attempt(f"{self.folder}/{step}")
+        produce(attempt)
+        return publish_marker(self.spark, self._marker(step), attempt)
 
     def _bucket(self, cik):
         return F.pmod(F.xxhash64(cik), F.lit(self.n_buckets)).cast("int")
@@ -179,39 +167,40 @@ class RestartableRefresh:
         long refresh can also be run in slices.
         """
         spark = self.spark
-        constituents_path = f"{self.folder}/constituents"
-        lists_path = f"{self.folder}/fact_lists"
-        if not self._done(constituents_path):
-            write_constituents(pages, constituents_path)
+        published = self.published_path()
+        if published:
+            return spark.read.parquet(published)
+        constituents_path = self._step("constituents", lambda out: write_constituents(pages, out))
         constituents = spark.read.parquet(constituents_path)
-        if not self._done(lists_path):
-            (
-                constituent_fact_lists(constituents, docs)
-                .withColumn("bucket", self._bucket(F.col("cik")))
-                .write.mode("overwrite")
-                .partitionBy("bucket")
-                .parquet(lists_path)
-            )
+        lists_path = self._step(
+            "fact_lists",
+            lambda out: constituent_fact_lists(constituents, docs)
+            .withColumn("bucket", self._bucket(F.col("cik")))
+            .write.partitionBy("bucket")
+            .parquet(out),
+        )
         lists = spark.read.parquet(lists_path)
-        built = 0
+        parts, built = [], 0
         for b in range(self.n_buckets):
-            part = f"{self.folder}/current/bucket={b}"
-            if self._done(part):
-                continue
-            if max_buckets is not None and built >= max_buckets:
-                return None
-            bucket_lists = lists.filter(F.col("bucket") == b).drop("bucket")
-            facts = explode_facts(bucket_lists).select(*FACT_COLUMNS)
-            bucket_constituents = constituents.filter(self._bucket(F.col("cik")) == b)
-            history_from_facts(bucket_constituents, facts).write.mode("overwrite").parquet(part)
-            built += 1
-        if self.published_path() is None:
-            current = spark.read.parquet(f"{self.folder}/current")
-            current = current.drop("bucket") if "bucket" in current.columns else current
-            merged = merge_history(current, history_scan(spark, prior_path), constituents)
-            snapshot = f"{self.folder}/snapshots/{uuid.uuid4().hex}"
-            if _same_path(snapshot, prior_path):
+            step = f"bucket-{b:05d}"
+            if read_marker(spark, self._marker(step)) is None:
+                if max_buckets is not None and built >= max_buckets:
+                    return None
+                built += 1
+
+            def rebuild(out, b=b):
+                facts = explode_facts(lists.filter(F.col("bucket") == b).drop("bucket")).select(*FACT_COLUMNS)
+                members = constituents.filter(self._bucket(F.col("cik")) == b)
+                history_from_facts(members, facts).write.parquet(out)
+
+            parts.append(self._step(step, rebuild))
+        current = spark.read.parquet(*parts)
+        merged = merge_history(current, history_scan(spark, prior_path), constituents)
+
+        def snapshot(out):
+            if _same_path(out, prior_path):
                 raise ValueError("the new snapshot must not overwrite the history being read")
-            write_ordered_history(merged, snapshot)
-            self._write_atomically(self.pointer, snapshot)
-        return spark.read.parquet(self.published_path())
+            write_ordered_history(merged, out)
+
+        published = publish_marker(spark, self.pointer, self._step("snapshot", snapshot))
+        return spark.read.parquet(published)

@@ -83,10 +83,10 @@ def insolvency_panel_study(
     returned.
     """
     crosswalked = pn.sector_crosswalk(cases, energy, output, crosswalk)
-    crosswalked.write.mode("overwrite").parquet(f"{out_dir}/crosswalked")
+    crosswalked.write.parquet(f"{out_dir}/crosswalked")
     crosswalked = spark.read.parquet(f"{out_dir}/crosswalked")
     coverage = pn.source_coverage(crosswalked)
-    coverage.write.mode("overwrite").parquet(f"{out_dir}/source_coverage")
+    coverage.write.parquet(f"{out_dir}/source_coverage")
     present = {
         r.source
         for r in spark.read.parquet(f"{out_dir}/source_coverage").select("source").collect()
@@ -104,13 +104,13 @@ def insolvency_panel_study(
         note = spark.createDataFrame(
             [(f"required source without mapped rows: {s}",) for s in missing], "note string"
         )
-        note.coalesce(1).write.mode("overwrite").text(f"{out_dir}/BLOCKER")
+        note.coalesce(1).write.text(f"{out_dir}/BLOCKER")
         return spark.createDataFrame([], schema)
     panel = pn.sector_year_panel(crosswalked, price_panel)
-    panel.write.mode("overwrite").parquet(f"{out_dir}/sector_year_panel")
+    panel.write.parquet(f"{out_dir}/sector_year_panel")
     panel = spark.read.parquet(f"{out_dir}/sector_year_panel")
     exposure = pn.lagged_exposure(panel, keep=["sector_insolvencies"])
     coefficients = pn.two_way_fixed_effects(spark, exposure)
-    coefficients.write.mode("overwrite").parquet(f"{out_dir}/coefficients")
+    coefficients.write.parquet(f"{out_dir}/coefficients")
     return spark.read.parquet(f"{out_dir}/coefficients").select("term", "coefficient", "n_obs")
 

@@ -40,8 +40,8 @@ _READ = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a folder of header CSV part files."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as a folder of header CSV part files (by default only into a new folder)."""
     df.write.mode(mode).options(**_WRITE).csv(path)
 
 

@@ -1,11 +1,11 @@
 """Apply newly fetched company-facts documents to the stored history as they arrive.
 
 The history is kept as a base (the stored history, CIKs padded) plus two
-logs written per micro-batch:
+logs written per micro-batch into a committed attempt folder:
 
-* ``versions/batch=<id>``: the documents applied, one per company and batch
+* ``versions``: the documents applied, one per company and batch
   (cik, fetched_at, doc_id);
-* ``rows/batch=<id>``: the company-year rows rebuilt from each applied document.
+* ``rows``: the company-year rows rebuilt from each applied document.
 
 A document is applied when it is valid (it loads and all its annual facts
 parse), its company is a current constituent, and it is newer (fetched_at,
@@ -13,8 +13,8 @@ then doc_id) than the document already applied for that company.  The
 current history takes, per company, the rows of its newest applied document
 (possibly none), and the base rows of every other company, flagged as
 departed when the company is no longer a constituent.  Re-delivered or older
-documents therefore change nothing, and a replayed batch rewrites its own
-folders.
+documents therefore change nothing, and a replayed batch either finds its
+commit marker or writes a new attempt.
 """
 
 from __future__ import annotations
@@ -27,7 +27,13 @@ from marginlens.operators.facts import annual_fact_filter, parsed_annual_facts
 from marginlens.operators.margins import history_from_facts
 from marginlens.schemas import FACT_COLUMNS, HISTORY_COLUMNS, HISTORY_SCHEMA
 from marginlens.sources.facts_json import explode_facts, wanted_fact_lists
-from marginlens.sources.tables import path_exists
+from marginlens.plans.commits import (
+    batch_folder,
+    list_markers,
+    new_attempt_id,
+    publish_marker,
+    read_committed,
+)
 from marginlens.streaming.keyed_log import run_to_end
 
 DOC_SCHEMA = T.StructType(
@@ -44,11 +50,13 @@ VERSION_SCHEMA = T.StructType(
         T.StructField("cik", T.StringType()),
         T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("doc_id", T.LongType()),
-        T.StructField("batch", T.IntegerType()),
     ]
 )
 
 
+ROWS_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, T.StructField("doc_id", T.LongType())])
+
+
 class HistoryUpsert:
     def __init__(self, spark: SparkSession, folder: str, base: DataFrame, constituents: DataFrame):
         self.spark = spark
@@ -57,24 +65,11 @@ class HistoryUpsert:
         self.constituents = constituents
 
     @property
-    def versions_path(self) -> str:
-        return f"{self.folder}/versions"
+    def commits_path(self) -> str:
+        return f"{self.folder}/commits"
 
-    @property
-    def rows_path(self) -> str:
-        return f"{self.folder}/rows"
-
-    def _versions(self, before_batch: int | None = None) -> DataFrame:
-        if not path_exists(self.spark, self.versions_path):
-            return self.spark.createDataFrame([], VERSION_SCHEMA)
-        versions = (
-            self.spark.read.schema(VERSION_SCHEMA)
-            .option("basePath", self.versions_path)
-            .parquet(self.versions_path)
-        )
-        if before_batch is not None:
-            versions = versions.filter(F.col("batch") < before_batch)
-        return versions
+    def _committed(self) -> dict[int, str]:
+        return {int(name): attempt for name, attempt in list_markers(self.spark, self.commits_path).items()}
 
     @staticmethod
     def _newest(versions: DataFrame) -> DataFrame:
@@ -84,6 +79,10 @@ class HistoryUpsert:
 
     def add_batch(self, docs: DataFrame, batch_id: int) -> None:
         """Apply the newest valid document per current constituent in this batch."""
+        committed = self._committed()
+        if batch_id in committed:
+            return
+        versions_root, rows_root = f"{self.folder}/versions", f"{self.folder}/rows"
         lists = wanted_fact_lists(docs).join(self.constituents.select("cik"), "cik", "left_semi")
         valid = lists.filter("is_valid")
         facts = explode_facts(valid).select(*FACT_COLUMNS)
@@ -95,7 +94,8 @@ class HistoryUpsert:
         )
         usable = valid.join(bad_docs, "doc_id", "left_anti")
         newest_here = self._newest(usable.select("cik", "fetched_at", "doc_id"))
-        applied = self._newest(self._versions(before_batch=batch_id)).select(
+        earlier = {b: a for b, a in committed.items() if b < batch_id}
+        applied = self._newest(read_committed(self.spark, versions_root, VERSION_SCHEMA, earlier)).select(
             "cik", F.struct("fetched_at", "doc_id").alias("applied")
         )
         chosen = (
@@ -103,30 +103,21 @@ class HistoryUpsert:
             .filter(F.col("applied").isNull() | (F.struct("fetched_at", "doc_id") > F.col("applied")))
             .drop("applied")
         )
-        chosen.write.mode("overwrite").parquet(f"{self.versions_path}/batch={batch_id}")
-        chosen = self.spark.read.parquet(f"{self.versions_path}/batch={batch_id}")
+        attempt = new_attempt_id()
+        chosen.write.parquet(batch_folder(versions_root, batch_id, attempt))
+        chosen = read_committed(self.spark, versions_root, VERSION_SCHEMA, {batch_id: attempt})
         chosen_lists = usable.join(chosen.select("doc_id"), "doc_id", "left_semi")
         chosen_facts = explode_facts(chosen_lists).select(*FACT_COLUMNS)
-        rows = history_from_facts(self.constituents, chosen_facts).join(
-            chosen.select("cik", "doc_id"), "cik"
-        )
-        rows.write.mode("overwrite").parquet(f"{self.rows_path}/batch={batch_id}")
+        rows = history_from_facts(self.constituents, chosen_facts).join(chosen.select("cik", "doc_id"), "cik")
+        rows.write.parquet(batch_folder(rows_root, batch_id, attempt))
+        publish_marker(self.spark, f"{self.commits_path}/{batch_id:012d}", attempt)
 
     def current(self) -> DataFrame:
-        """The history after every applied document."""
-        newest = self._newest(self._versions())
-        if path_exists(self.spark, self.rows_path):
-            rows_schema = T.StructType(
-                [*HISTORY_SCHEMA.fields, T.StructField("doc_id", T.LongType()), T.StructField("batch", T.IntegerType())]
-            )
-            logged = (
-                self.spark.read.schema(rows_schema)
-                .option("basePath", self.rows_path)
-                .parquet(self.rows_path)
-            )
-            refreshed = logged.join(newest.select("cik", "doc_id"), ["cik", "doc_id"], "left_semi")
-        else:
-            refreshed = self.spark.createDataFrame([], HISTORY_SCHEMA)
+        """The history after every committed batch."""
+        committed = self._committed()
+        newest = self._newest(read_committed(self.spark, f"{self.folder}/versions", VERSION_SCHEMA, committed))
+        logged = read_committed(self.spark, f"{self.folder}/rows", ROWS_SCHEMA, committed)
+        refreshed = logged.join(newest.select("cik", "doc_id"), ["cik", "doc_id"], "left_semi")
         current_ciks = self.constituents.select(F.col("cik"), F.lit(True).alias("_listed"))
         kept = (
             self.base.join(newest.select("cik"), "cik", "left_anti")

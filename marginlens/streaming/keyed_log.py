@@ -1,15 +1,16 @@
 """A deduplicated row store with per-key results recomputed as rows arrive.
 
-Rows are stored once per id (rows sharing an id are copies) under
-``<folder>/rows/batch=<id>/<partition column>=<value>/...``.  After a batch is stored, the
-result of every key it touched is recomputed from all stored rows of that
-key and written to ``<folder>/results/batch=<id>``; the current result of a
-key is the one from its latest batch.  Late rows therefore update old keys,
-repeated rows count once, and replaying a batch id rewrites the same folders.
+Each micro-batch writes a fresh attempt folder holding the rows it adds
+(once per id; rows sharing an id are copies) and the recomputed result of
+every key those rows touch, then publishes a commit marker naming that
+attempt (see ``marginlens.plans.commits``).  Readers only use committed
+attempts, so a batch replayed after a failure either finds its marker and
+does nothing, or writes a new attempt; nothing is rewritten or deleted.
 
-Copies of a row share its key, so duplicates are only looked for among the
-stored rows of the keys a batch touches (partition folders), never in the
-whole store.
+The current result of a key is the one from its latest committed batch:
+late rows update old keys and repeated rows count once.  Copies of a row
+share its key, so duplicates are only looked for among the stored rows of
+the keys a batch touches.
 """
 
 from __future__ import annotations
@@ -20,7 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marginlens.sources.tables import path_exists
+from marginlens.plans.commits import (
+    batch_folder,
+    list_markers,
+    new_attempt_id,
+    publish_marker,
+    read_committed,
+)
 
 
 class KeyedRecomputeLog:
@@ -38,63 +45,43 @@ class KeyedRecomputeLog:
         self.id_column = id_column
         self.keys = list(keys)
         self.recompute = recompute
-        # Folders per key value would multiply with the batches; a coarse key
-        # (for example the year) keeps the listing small and still prunes.
+        # A coarse partition column (for example the year) keeps the number of
+        # folders small and still prunes the rows a batch has to look at.
         self.partition_by = list(partition_by or keys)
 
     @property
-    def rows_path(self) -> str:
-        return f"{self.folder}/rows"
+    def commits_path(self) -> str:
+        return f"{self.folder}/commits"
 
-    @property
-    def results_path(self) -> str:
-        return f"{self.folder}/results"
-
-    def _stored(
-        self, schema: T.StructType, before_batch: int | None = None, upto_batch: int | None = None
-    ) -> DataFrame | None:
-        if not path_exists(self.spark, self.rows_path):
-            return None
-        stored_schema = T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])
-        rows = (
-            self.spark.read.schema(stored_schema)
-            .option("basePath", self.rows_path)
-            .parquet(self.rows_path)
-        )
-        if before_batch is not None:
-            rows = rows.filter(F.col("batch") < before_batch)
-        if upto_batch is not None:
-            rows = rows.filter(F.col("batch") <= upto_batch)
-        return rows
+    def _committed(self) -> dict[int, str]:
+        return {int(name): attempt for name, attempt in list_markers(self.spark, self.commits_path).items()}
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's new rows and recompute the results of the keys they touch."""
+        committed = self._committed()
+        if batch_id in committed:
+            return
         incoming = batch.dropDuplicates([self.id_column])
+        rows_root, results_root = f"{self.folder}/rows", f"{self.folder}/results"
+        earlier = {b: a for b, a in committed.items() if b < batch_id}
+        prior = read_committed(self.spark, rows_root, incoming.schema, earlier)
         touched = incoming.select(*self.keys).distinct()
-        schema = incoming.schema
-        prior = self._stored(schema, before_batch=batch_id)
-        if prior is not None:
-            seen = prior.join(F.broadcast(touched), self.keys, "left_semi").select(self.id_column)
-            incoming = incoming.join(seen, self.id_column, "left_anti")
-        (
-            incoming.write.mode("overwrite")
-            .partitionBy(*self.partition_by)
-            .parquet(f"{self.rows_path}/batch={batch_id}")
-        )
-        stored = self._stored(schema, upto_batch=batch_id)
+        seen = prior.join(F.broadcast(touched), self.keys, "left_semi").select(self.id_column)
+        new_rows = incoming.join(seen, self.id_column, "left_anti")
+        attempt = new_attempt_id()
+        new_rows.write.partitionBy(*self.partition_by).parquet(batch_folder(rows_root, batch_id, attempt))
+        stored = read_committed(self.spark, rows_root, incoming.schema, {**earlier, batch_id: attempt})
         new_keys = stored.filter(F.col("batch") == batch_id).select(*self.keys).distinct()
         affected = stored.join(F.broadcast(new_keys), self.keys, "left_semi").drop("batch")
-        self.recompute(affected).write.mode("overwrite").parquet(f"{self.results_path}/batch={batch_id}")
+        result = self.recompute(affected)
+        result.write.parquet(batch_folder(results_root, batch_id, attempt))
+        publish_marker(self.spark, f"{self.commits_path}/{batch_id:012d}", attempt)
 
-    def current(self, schema) -> DataFrame:
-        """Latest result per key."""
-        if not path_exists(self.spark, self.results_path):
-            return self.spark.createDataFrame([], schema)
-        results = self.spark.read.option("basePath", self.results_path).parquet(self.results_path)
-        columns = [c for c in results.columns if c != "batch"]
-        latest = results.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*columns), F.col("batch")).alias("r")
-        )
+    def current(self, schema: T.StructType) -> DataFrame:
+        """Latest committed result per key."""
+        results = read_committed(self.spark, f"{self.folder}/results", schema, self._committed())
+        columns = schema.fieldNames()
+        latest = results.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), F.col("batch")).alias("r"))
         return latest.select(*[F.col(f"r.{c}").alias(c) for c in columns])
 
 

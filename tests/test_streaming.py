@@ -9,6 +9,7 @@ from marginlens.operators import facts as fx
 from marginlens.operators import history as hist
 from marginlens.operators import margins as mg
 from marginlens.operators import panel_sql, prices_sql
+from marginlens.plans.commits import batch_folder, new_attempt_id
 from marginlens.streaming.history_upsert import stream_history_upsert
 from marginlens.streaming.insolvency_counts import stream_insolvency_counts
 from marginlens.streaming.quote_stats import (
@@ -92,3 +93,14 @@ def test_history_upsert_equals_rebuild_from_valid_documents(spark, odd, scratch)
     ).drop("_listed")
     expected = rebuilt.unionByName(kept.select(*rebuilt.columns))
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
+
+
+def test_stopped_attempt_is_ignored(spark, smoke, scratch):
+    parts = deliveries(read_table(spark, smoke, "fuel_quotes"), "loaded_at", 2)
+    log = quote_stats_log(spark, f"{scratch}/state")
+    # A made-up half-written attempt of batch 0: stored rows without a commit marker.
+    stray = priced_delivery(parts[0]).withColumn("price", F.lit(-1.0e9))
+    stray.write.partitionBy("year").parquet(batch_folder(f"{scratch}/state/rows", 0, new_attempt_id()))
+    log.add_batch(priced_delivery(parts[0]), 0)
+    log.add_batch(priced_delivery(parts[1]), 1)
+    assert_same_rows(log.current(STATS_SCHEMA), duckdb_result(smoke, prices_sql.ANNUAL_PRICE_STATS_SQL))
