@@ -145,3 +145,26 @@ def sensitivity_matrix(sensitivity: DataFrame, value: str = EFFECT, fuels=PANEL_
     """Sector by fuel matrix of one sensitivity column, fuels in panel order."""
     wide = sensitivity.groupBy("sector").pivot("fuel", list(fuels)).agg(F.first(value))
     return wide.select("sector", *[F.col(f).cast("double").alias(f) for f in fuels])
+
+
+def sensitivity_by_period(
+    panel: DataFrame,
+    periods=(("pre", 2010, 2021), ("post", 2022, 2025)),
+    shock: float = DEFAULT_SHOCK,
+) -> DataFrame:
+    """Correlation and shock effect per sector and fuel, fitted separately in each period.
+
+    Shows whether the margin response to prices changed after the shock.  A
+    period is (name, first year, last year) of the change years; each row is
+    tagged with the periods containing its year by a narrow expression, so no
+    join is needed (periods may overlap).
+    """
+    names = F.array(
+        *[F.when(F.col("year").between(first, last), F.lit(name)) for name, first, last in periods]
+    )
+    tagged = panel.withColumn("period", F.explode(F.filter(names, lambda n: n.isNotNull())))
+    return tagged.groupBy("period", "sector", "fuel").agg(
+        F.count(F.lit(1)).alias("n_years"),
+        pearson("d_margin", "d_price").alias(CORR),
+        (ols_slope("d_margin", "pct_price") * F.lit(shock)).alias(EFFECT),
+    )

@@ -87,3 +87,13 @@ SELECT sector,
   {_MATRIX_COLUMNS}
 FROM multi GROUP BY sector
 """
+
+SENSITIVITY_BY_PERIOD_SQL = f"""
+WITH {SECTOR_FUEL_PANEL_CTE},
+periods(period, first_year, last_year) AS (VALUES ('pre', 2010, 2021), ('post', 2022, 2025))
+SELECT p.period, s.sector, s.fuel, count(*) AS n_years,
+       {_CORR} AS corr_margin_change_vs_price_change,
+       0.1 * {_PCT_SLOPE} AS estimated_margin_change_for_plus10pct_price
+FROM sector_fuel s JOIN periods p ON s.year BETWEEN p.first_year AND p.last_year
+GROUP BY p.period, s.sector, s.fuel
+"""

@@ -428,3 +428,7 @@ def history_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sector_margin_dispersion(spark: SparkSession, base_dir: str) -> DataFrame:
     return mk.sector_margin_dispersion(_history(spark, base_dir))
+
+
+def sector_fuel_sensitivity_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sn.sensitivity_by_period(_sensitivity_panel(spark, base_dir))

@@ -43,6 +43,7 @@ CASES = {
     "fuel_impact_summary": S.FUEL_IMPACT_SUMMARY_SQL,
     "sector_fuel_rank": S.SECTOR_FUEL_RANK_SQL,
     "sensitivity_matrix": S.SENSITIVITY_MATRIX_SQL,
+    "sector_fuel_sensitivity_by_period": S.SENSITIVITY_BY_PERIOD_SQL,
     "label_mapping_report": P.LABEL_MAPPING_REPORT_SQL,
     "sector_crosswalk": P.SECTOR_CROSSWALK_SQL,
     "source_coverage": P.SOURCE_COVERAGE_SQL,
