@@ -63,26 +63,32 @@ def _panel_sources(spark, base_dir):
 
 
 def html_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cells of every page's first table, keyed by page, row, column and header text."""
     return html_tables.html_table_scan(_pages(spark, base_dir))
 
 
 def page_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per page fetched with status 200: whether its first table carries the constituent headers."""
     return cons.page_validation(_pages(spark, base_dir))
 
 
 def fetch_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed page fetches per index universe and status, with first and last time."""
     return cons.fetch_failures(_pages(spark, base_dir))
 
 
 def constituent_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Companies that joined or left each index universe between consecutive valid snapshots."""
     return cons.constituent_changes(_pages(spark, base_dir))
 
 
 def membership_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each company's continuous runs of index membership across valid snapshots."""
     return cons.membership_spells(_pages(spark, base_dir))
 
 
 def share_class_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Companies listed under several share-class tickers, and the ticker kept for them."""
     return cons.share_class_report(_pages(spark, base_dir))
 
 
@@ -101,6 +107,7 @@ def current_constituents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def facts_json_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per facts document: its company, whether it parses, the entity name and taxonomy count."""
     return scan_documents(_docs(spark, base_dir))
 
 
@@ -116,31 +123,38 @@ def _annual(spark, base_dir):
 
 
 def annual_fact_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wanted-tag facts of annual forms with an annual period and the fields a figure needs."""
     return _annual(spark, base_dir)
 
 
 def annual_fact_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts the annual filter drops, counted per metric and first failing reason."""
     return fx.annual_fact_rejects(fx.flatten_facts(_docs(spark, base_dir)))
 
 
 def best_annual_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chosen value per company, metric and fiscal year (tag priority, then recency)."""
     return fx.best_annual_fact(_annual(spark, base_dir))
 
 
 def align_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chosen revenue, gross profit and cost of each company-year side by side."""
     return fx.align_metrics(fx.best_annual_fact(_annual(spark, base_dir)))
 
 
 def tag_usage_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which tags companies use per fiscal year, and how often each tag is chosen."""
     annual = _annual(spark, base_dir)
     return fx.tag_usage_profile(annual, fx.best_annual_fact(annual))
 
 
 def amendment_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Company-years whose chosen value comes from an amended filing, with the original value."""
     return fx.amendment_audit(_annual(spark, base_dir))
 
 
 def restatement_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Annual periods a company reported with different values in later reports."""
     return fx.restatement_audit(_annual(spark, base_dir))
 
 
@@ -148,10 +162,12 @@ def restatement_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_margin_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Company-year gross-margin history of the current constituents, rebuilt from their documents."""
     return mg.build_margin_history(current_constituents(spark, base_dir), _docs(spark, base_dir))
 
 
 def company_load_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per current constituent: whether its document loaded and how many rows it produced."""
     constituents = current_constituents(spark, base_dir)
     # The fact lists feed the status, the facts and the rebuilt rows; they
     # are checkpointed so the documents are parsed once.
@@ -163,6 +179,7 @@ def company_load_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refresh_margin_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh constituents, rebuild them, merge with the stored history and publish the result."""
     return rf.refresh_margin_history(
         spark,
         _pages(spark, base_dir),
@@ -179,10 +196,12 @@ def history_restart_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored history with declared types and ten-digit company ids."""
     return _history(spark, base_dir)
 
 
 def departed_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored history of companies no longer listed, flagged as departed."""
     constituents = current_constituents(spark, base_dir)
     return hist.departed_history(_history(spark, base_dir), constituents)
 
@@ -216,10 +235,12 @@ def coverage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def margin_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each company's first and last reported margin and the change between them."""
     return hist.margin_change_summary(_history(spark, base_dir))
 
 
 def long_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History of companies with at least fifteen reported margins."""
     return hist.long_history(_history(spark, base_dir))
 
 
@@ -227,30 +248,37 @@ def long_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def market_median_margin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median margin across all companies per fiscal year."""
     return mk.market_median_margin(_history(spark, base_dir))
 
 
 def sector_median_margin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median company margin per sector and fiscal year: the base of the sector analysis."""
     return mk.sector_median_margin(_history(spark, base_dir))
 
 
 def approx_sector_median_margin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sector-year medians from a bounded-memory quantile sketch, for very large histories."""
     return mk.approx_sector_median_margin(_history(spark, base_dir))
 
 
 def margin_yoy_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year-on-year change of each sector's median margin."""
     return mk.margin_yoy_change(mk.sector_median_margin(_history(spark, base_dir)))
 
 
 def margin_vs_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Market median margin beside the annual mean crude oil and natural gas prices."""
     return mk.margin_vs_prices(mk.market_median_margin(_history(spark, base_dir)), _panel(spark, base_dir))
 
 
 def indexed_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Market margin and two fuel prices rebased to 100 at their first shared year, for charts."""
     return mk.indexed_series(margin_vs_prices(spark, base_dir))
 
 
 def pre_post_shock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sector's mean median margin before and after the energy price shock, and the change."""
     return mk.pre_post_shock(mk.sector_median_margin(_history(spark, base_dir)))
 
 
@@ -267,6 +295,7 @@ def fuel_quote_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def annual_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly min, max, mean, median and consecutive-change volatility per fuel from raw quotes."""
     return pr.annual_price_stats(_quotes(spark, base_dir))
 
 
@@ -279,30 +308,37 @@ def prices_wide(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def prices_long(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The wide annual price panel as one row per fuel and year."""
     return pr.prices_long(_panel(spark, base_dir))
 
 
 def price_yoy_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Absolute and fractional year-on-year change of each panel fuel's annual mean price."""
     return pr.price_yoy_change(pr.prices_long(_panel(spark, base_dir)))
 
 
 def daily_fuel_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily quote count, range, mean and closing price per fuel."""
     return pr.daily_fuel_price(_quotes(spark, base_dir))
 
 
 def late_quote_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late quotes arrive, per fuel and observation year."""
     return pr.late_quote_report(_quotes(spark, base_dir))
 
 
 def duplicate_quote_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated deliveries of the same quote, per source."""
     return pr.duplicate_quote_report(_quotes(spark, base_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-based 10th, 50th and 90th percentile prices per fuel and year."""
     return pr.approx_price_quantiles(_quotes(spark, base_dir))
 
 
 def panel_quote_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published panel means against means computed from raw quotes."""
     return pr.panel_quote_gap(pr.prices_long(_panel(spark, base_dir)), _quotes(spark, base_dir))
 
 
@@ -316,34 +352,42 @@ def _sensitivity_panel(spark, base_dir):
 
 
 def sector_fuel_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sector's yearly margin change paired with each fuel's yearly price change."""
     return _sensitivity_panel(spark, base_dir)
 
 
 def sector_fuel_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of sector margin changes with absolute fuel price changes."""
     return sn.sector_fuel_correlation(_sensitivity_panel(spark, base_dir))
 
 
 def level_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Margin change per unit of crude oil, natural gas and electricity price change."""
     return sn.level_sensitivity(_sensitivity_panel(spark, base_dir))
 
 
 def price_shock_scenario(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sector's estimated margin change for a ten percent natural gas price rise."""
     return sn.price_shock_scenario(_sensitivity_panel(spark, base_dir))
 
 
 def multi_fuel_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation and ten-percent effect for every sector and fuel."""
     return sn.multi_fuel_sensitivity(_sensitivity_panel(spark, base_dir))
 
 
 def fuel_impact_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean sector correlation and ten-percent effect per fuel."""
     return sn.fuel_impact_summary(multi_fuel_sensitivity(spark, base_dir))
 
 
 def sector_fuel_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sectors ranked by how much a ten percent price rise hurts them, averaged over fuels."""
     return sn.sector_fuel_rank(multi_fuel_sensitivity(spark, base_dir))
 
 
 def sensitivity_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten-percent effects as a sector by fuel matrix, for heatmaps."""
     return sn.sensitivity_matrix(multi_fuel_sensitivity(spark, base_dir))
 
 
@@ -351,10 +395,12 @@ def sensitivity_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def label_mapping_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source labels that do not map cleanly to a coarse sector, with their row counts."""
     return pn.label_mapping_report(*_panel_sources(spark, base_dir))
 
 
 def sector_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each source's measures summed onto the coarse sectors per year."""
     return pn.sector_crosswalk(*_panel_sources(spark, base_dir))
 
 
@@ -378,6 +424,7 @@ def sector_year_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lagged_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lagged energy intensity of each sector-year and its interaction with the price shock."""
     return pn.lagged_exposure(_sector_year_panel(spark, base_dir))
 
 
@@ -391,6 +438,7 @@ def two_way_fixed_effects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def procedure_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each insolvency procedure within each sector and year."""
     cases = read_table(spark, base_dir, "insolvency_cases")
     crosswalk = read_table(spark, base_dir, "label_crosswalk")
     return pn.procedure_mix(pn.mapped_notices(cases, crosswalk))
@@ -419,16 +467,20 @@ def insolvency_panel_study(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def exposure_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly median margin of the high and lower energy-exposure baskets, and their gap."""
     return mk.exposure_baskets(_history(spark, base_dir), read_table(spark, base_dir, "sector_baskets"))
 
 
 def history_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per company: years with margins, derived gross profit, missing margins and zero revenue."""
     return hist.history_quality_report(_history(spark, base_dir))
 
 
 def sector_margin_dispersion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact quartiles of company margins per sector and year, and their spread."""
     return mk.sector_margin_dispersion(_history(spark, base_dir))
 
 
 def sector_fuel_sensitivity_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sector-fuel correlation and ten-percent effect fitted before and after the shock."""
     return sn.sensitivity_by_period(_sensitivity_panel(spark, base_dir))
