@@ -255,3 +255,61 @@ def test_energy_report_publishes_every_table(spark, sf001):
     direct = jobs.sector_fuel_rank(spark, sf001).toPandas()
     assert list(published.sector) == list(direct.sector)
     assert np.allclose(published.avg_rank, direct.avg_rank)
+
+
+def brute_snapshots(pages):
+    """Valid snapshots per url in fetch order, with their companies (cik -> ticker)."""
+    by_url = {}
+    for p in sorted(pages, key=lambda p: (p["url"], p["fetched_at"], p["page_id"])):
+        if p["http_status"] != 200:
+            continue
+        companies = page_companies(p["html"])
+        if companies is None or "<table" not in p["html"].lower():
+            continue
+        by_url.setdefault(p["url"], []).append((p["fetched_at"], {c: r[0] for c, r in companies.items()}))
+    return by_url
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_changes_spells_and_share_classes_match_brute_force(spark, folder):
+    pages = read_table(spark, os.path.join(data_root(), folder), "index_pages")
+    rows = [r.asDict() for r in pages.collect()]
+    snaps = brute_snapshots(rows)
+
+    changes = set()
+    spells = set()
+    for url, seq in snaps.items():
+        for (_, before), (at, after) in zip(seq, seq[1:]):
+            changes |= {(url, at, c, after[c], "joined") for c in after.keys() - before.keys()}
+            changes |= {(url, at, c, before[c], "left") for c in before.keys() - after.keys()}
+        for cik in {c for _, comp in seq for c in comp}:
+            run = []
+            for i, (at, comp) in enumerate(seq + [(None, {})]):
+                if cik in comp:
+                    run.append(i)
+                elif run:
+                    spells.add((url, cik, seq[run[0]][0], seq[run[-1]][0], len(run), run[-1] == len(seq) - 1))
+                    run = []
+    got_changes = {tuple(r) for r in cons.constituent_changes(pages).collect()}
+    assert got_changes == changes
+    got_spells = {tuple(r) for r in cons.membership_spells(pages).collect()}
+    assert got_spells == spells
+
+    tickers = {}
+    for seq in snaps.values():
+        latest_html = None
+        at = seq[-1][0]
+        for p in rows:
+            if p["fetched_at"] == at and p["http_status"] == 200 and page_companies(p["html"]) is not None:
+                latest_html = p["html"]
+        _, table = parse_first_table(latest_html)
+        headers = table[0]
+        for row in table[1:]:
+            cik_cell = row[headers.index("CIK")] if headers.index("CIK") < len(row) else ""
+            digits = re.search(r"[0-9]+", cik_cell or "")
+            symbol = row[headers.index("Symbol")] if headers.index("Symbol") < len(row) else None
+            if digits and symbol is not None:
+                tickers.setdefault(digits.group(0).rjust(10, "0"), set()).add(symbol.replace(".", "-"))
+    expected = {c: (sorted(t), min(t)) for c, t in tickers.items() if len(t) >= 2}
+    got = {r.cik: (list(r.tickers), r.kept_ticker) for r in cons.share_class_report(pages).collect()}
+    assert got == expected
