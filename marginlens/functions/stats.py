@@ -46,13 +46,14 @@ def exact_median(
 def exact_median_within(values: DataFrame, brackets: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Exact medians from the group brackets of ``median_bracket`` (keys, ``_n``, ``_b``).
 
-    The bracket table has one row per group and is broadcast; callers use it
-    for groups whose number is bounded by the key domain (for example fuel
-    and year).
+    The bracket table has one row per group.  Its joins carry no broadcast
+    hint: adaptive execution broadcasts it once its measured size is under the
+    threshold (a few fuels and years) and shuffles on the keys otherwise (many
+    groups).
     """
     values = values.select(*keys, value).filter(F.col(value).isNotNull())
     brackets = brackets.select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    tagged = values.join(F.broadcast(brackets), keys)
+    tagged = values.join(brackets, keys)
     below = tagged.groupBy(*keys).agg(
         F.count(F.when(F.col(value) < F.col("_lo"), 1)).alias("_below")
     )
@@ -65,7 +66,7 @@ def exact_median_within(values: DataFrame, brackets: DataFrame, keys: list[str],
         .agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
     )
     running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = inside.join(F.broadcast(below), keys).withColumn(
+    ranked = inside.join(below, keys).withColumn(
         "_cum", F.sum("_c").over(running) + F.col("_below")
     )
     # 1-based ranks of the middle values: equal for odd counts.

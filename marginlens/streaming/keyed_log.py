@@ -65,14 +65,17 @@ class KeyedRecomputeLog:
         rows_root, results_root = f"{self.folder}/rows", f"{self.folder}/results"
         earlier = {b: a for b, a in committed.items() if b < batch_id}
         prior = read_committed(self.spark, rows_root, incoming.schema, earlier)
+        # The touched keys grow with the batch, so the semi joins carry no
+        # broadcast hint: adaptive execution broadcasts them once their
+        # measured size is under the threshold and shuffles them otherwise.
         touched = incoming.select(*self.keys).distinct()
-        seen = prior.join(F.broadcast(touched), self.keys, "left_semi").select(self.id_column)
+        seen = prior.join(touched, self.keys, "left_semi").select(self.id_column)
         new_rows = incoming.join(seen, self.id_column, "left_anti")
         attempt = new_attempt_id()
         new_rows.write.partitionBy(*self.partition_by).parquet(batch_folder(rows_root, batch_id, attempt))
         stored = read_committed(self.spark, rows_root, incoming.schema, {**earlier, batch_id: attempt})
         new_keys = stored.filter(F.col("batch") == batch_id).select(*self.keys).distinct()
-        affected = stored.join(F.broadcast(new_keys), self.keys, "left_semi").drop("batch")
+        affected = stored.join(new_keys, self.keys, "left_semi").drop("batch")
         result = self.recompute(affected)
         result.write.parquet(batch_folder(results_root, batch_id, attempt))
         publish_marker(self.spark, f"{self.commits_path}/{batch_id:012d}", attempt)
