@@ -17,9 +17,10 @@ from marginlens.operators.prices import price_yoy_change, prices_long
 
 
 def _crosswalk(crosswalk: DataFrame) -> DataFrame:
-    return F.broadcast(
-        crosswalk.select("source", "source_label", "sector").dropDuplicates(["source", "source_label"])
-    )
+    # No broadcast hint: the crosswalk grows with the labels of every source,
+    # so adaptive execution broadcasts it only once its measured size is under
+    # the threshold and shuffles on (source, source_label) otherwise.
+    return crosswalk.select("source", "source_label", "sector").dropDuplicates(["source", "source_label"])
 
 
 def insolvency_notices(cases: DataFrame) -> DataFrame:
