@@ -2,8 +2,9 @@
 
 Three sources label sectors differently.  A fixed crosswalk maps each
 (source, label) to a coarse sector; labels that are NULL, absent from the
-crosswalk or mapped to a NULL sector are reported and left out.  The
-crosswalk is a fixed dimension table, so joins against it are broadcast.
+crosswalk or mapped to a NULL sector are reported and left out.  Joins
+against the crosswalk carry no broadcast hint; adaptive execution broadcasts
+it once its measured size is under the threshold.
 """
 
 from __future__ import annotations
