@@ -172,17 +172,19 @@ def sector_year_panel(crosswalked: DataFrame, price_panel: DataFrame, fuel: str
         .pivot("measure", measures)
         .agg(F.first("value"))
     )
-    intensity = wide.select(
-        "sector",
-        (F.col("year") + 1).alias("year"),
-        _ratio(F.col("energy_use"), F.col("output")).alias("lagged_energy_intensity"),
+    # The previous calendar year's intensity comes from a one-year range frame
+    # over the aggregated sector-year rows (bounded by sectors times years), so
+    # the source aggregation runs once instead of once per side of a self-join.
+    previous_year = Window.partitionBy("sector").orderBy("year").rangeBetween(-1, -1)
+    with_lag = wide.withColumn(
+        "lagged_energy_intensity",
+        F.max(_ratio(F.col("energy_use"), F.col("output"))).over(previous_year),
     )
     shock = F.broadcast(energy_price_shock(price_panel, fuel))
     rows = (
-        wide.filter(F.col("insolvencies").isNotNull() & F.col("energy_use").isNotNull())
+        with_lag.filter(F.col("insolvencies").isNotNull() & F.col("energy_use").isNotNull())
         .join(shock, "year")
         .filter(F.col("energy_price_shock").isNotNull())
-        .join(intensity, ["sector", "year"], "left")
     )
     return rows.select(
         "sector",

@@ -149,3 +149,41 @@ def test_label_mapping_reasons(spark):
         ("output", "active_firms", "Mining", 2020, 3.0),
         ("output", "output", "Mining", 2020, None),
     ]
+
+
+def test_lagged_intensity_is_previous_calendar_year(spark):
+    # Made-up sector-year measures: Mining has a year without insolvencies
+    # (2019, still a lag source) and a gap (2021); Retail has zero output.
+    rows = [
+        ("energy", "energy_use", "Mining", 2019, 10.0),
+        ("output", "output", "Mining", 2019, 5.0),
+        ("insolvency", "insolvencies", "Mining", 2020, 3.0),
+        ("energy", "energy_use", "Mining", 2020, 12.0),
+        ("output", "output", "Mining", 2020, 4.0),
+        ("output", "active_firms", "Mining", 2020, 10.0),
+        ("insolvency", "insolvencies", "Mining", 2022, 1.0),
+        ("energy", "energy_use", "Mining", 2022, 8.0),
+        ("output", "output", "Mining", 2022, 2.0),
+        ("insolvency", "insolvencies", "Retail", 2020, 2.0),
+        ("energy", "energy_use", "Retail", 2020, 6.0),
+        ("output", "output", "Retail", 2020, 0.0),
+        ("insolvency", "insolvencies", "Retail", 2021, 4.0),
+        ("energy", "energy_use", "Retail", 2021, 5.0),
+        ("output", "output", "Retail", 2021, 5.0),
+    ]
+    crosswalked = spark.createDataFrame(rows, "source string, measure string, sector string, year int, value double")
+    prices = spark.createDataFrame(
+        [(y, m, m, m, m, 0.0) for y, m in [(2019, 1.0), (2020, 2.0), (2021, 3.0), (2022, 6.0)]],
+        "year int, NaturalGas_min_price double, NaturalGas_max_price double, NaturalGas_mean_price double, "
+        "NaturalGas_median_price double, NaturalGas_std_price_change double",
+    )
+    got = {
+        (r.sector, r.year): (r.energy_price_shock, r.lagged_energy_intensity)
+        for r in pn.sector_year_panel(crosswalked, prices).collect()
+    }
+    assert got == {
+        ("Mining", 2020): (1.0, 2.0),
+        ("Mining", 2022): (1.0, None),
+        ("Retail", 2020): (1.0, None),
+        ("Retail", 2021): (0.5, None),
+    }
