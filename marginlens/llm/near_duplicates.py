@@ -24,12 +24,12 @@ from marginlens.llm.components import connected_components
 from marginlens.llm.shingles import batches_of_texts, mix, shingle_sets
 from marginlens.llm.stored import documents, small_side, stored
 
-#: Shingles listed as frequent: their threshold grows with the corpus so that the list never exceeds this.
+#: Longest list of frequent shingles; their least frequency is doubled until the list is no longer than this.
 FREQUENT_MAX = 2_000_000
 #: Shingles counted together in a task.
 COUNTED = 4_000_000
 #: Longest list of documents of one shingle that is turned into pairs; longer lists make stars.
-PAIRED = 64
+PAIRED = 256
 #: Documents of a family that are compared at once.
 BLOCK = 512
 
@@ -50,12 +50,14 @@ def shingle_joined(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         sets.filter("n > 0 and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")),
         "shingle-classes",
     )
-    total = sets.agg(F.sum("n")).first()[0] or 0
-    frequent = (
-        seen.filter("common is not null").groupBy("common").agg(F.sum("hits").alias("hits"))
-        .filter(F.col("hits") >= max(8, total // FREQUENT_MAX + 1)).toPandas().sort_values("common")
-    )
-    table = docs.sparkSession.sparkContext.broadcast((frequent["common"].to_numpy("i8").view("u8"), frequent["hits"].to_numpy("i8")))
+    counted = stored(seen.filter("common is not null").groupBy("common").agg(F.sum("hits").alias("hits")), "repeated-shingles")
+    least = 8
+    while counted.filter(F.col("hits") >= least).count() > FREQUENT_MAX:
+        least *= 2
+    frequent = counted.filter(F.col("hits") >= least).toPandas()
+    common, hits = frequent["common"].to_numpy("i8").view("u8"), frequent["hits"].to_numpy("i8")
+    order = np.argsort(common)
+    table = docs.sparkSession.sparkContext.broadcast((common[order], hits[order]))
     posted = stored(
         docs.filter("doc_id is not null").mapInArrow(lambda b: _prefixes(b, words, percent, table), "shingle long, key long, n int, p int, frequent boolean"),
         "prefixes",
