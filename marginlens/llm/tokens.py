@@ -10,7 +10,7 @@ import numpy as np
 #: Token ids are handed on as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 #: Words whose ids a task remembers at once.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
