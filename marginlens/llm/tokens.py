@@ -31,13 +31,15 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, processors
 
-        self._plain, self._marking = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self._plain = Tokenizer.from_file(path)
         self._plain.encode_special_tokens = True
         self._spans = spans
         if spans:
-            self._plain.post_processor = self._marking.post_processor = processors.ByteLevel(trim_offsets=False)
-        #: A special token that marks the end of a word while many words are encoded as one text.
-        self._mark, self._mark_id = next((x.content, i) for i, x in self._marking.get_added_tokens_decoder().items() if x.special)
+            self._plain.post_processor = processors.ByteLevel(trim_offsets=False)
+        #: A character with one id of its own; it ends each word while many words are encoded as one text.
+        #: Words that hold it are encoded alone, and all of them are if there is no such character.
+        alone = {x: self._plain.encode(f" {x}", add_special_tokens=False).ids for x in "|~^#"}
+        self._mark, self._mark_id = next(((x, ids[0]) for x, ids in alone.items() if len(ids) == 1), ("", -1))
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -50,19 +52,18 @@ class Encoder:
         if len(self._known) + len(fresh) > REMEMBERED:
             self._known.clear()
             fresh = words
-        odd = [x for x in fresh if "<" in x]
+        odd = [x for x in fresh if self._mark in x]
         self._known.update(zip(odd, self._encode([" " + x for x in odd]), strict=True))
         rest = list(fresh.difference(odd))
         for start in range(0, len(rest), 1000):
             part = rest[start : start + 1000]
-            text = " " + f"{self._mark} ".join(part) + self._mark
+            text = "".join([f" {x} {self._mark}" for x in part])
             if self._spans:
-                found = self._marking.encode(text, add_special_tokens=False)
-                values = np.array(found.offsets, ID)
+                found = self._plain.encode(text, add_special_tokens=False)
+                values, ids = np.array(found.offsets, ID), np.array(found.ids)
             else:
-                found = self._marking.encode_batch_fast([text], add_special_tokens=False)[0]
-                values = np.array(found.ids, ID)
-            ends = np.flatnonzero(np.array(found.ids) == self._mark_id)
+                values = ids = np.array(self._plain.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID)
+            ends = np.flatnonzero(ids == self._mark_id)
             begins = np.append(0, ends[:-1] + 1)
             if self._spans:
                 values = values - np.repeat(np.append(0, values[ends[:-1], 1]), np.diff(np.append(begins, len(values)))).astype(ID)[:, None]
