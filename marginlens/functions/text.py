@@ -28,11 +28,15 @@ def strip_markup(col: Column) -> Column:
 
 
 def _named_references() -> dict[str, str]:
-    """HTML5 named character references (``amp`` -> ``&``), from the standard library's table."""
-    return {name[:-1]: text for name, text in html.entities.html5.items() if name.endswith(";")}
+    """HTML5 named character references (``amp;`` -> ``&``), from the standard library's table."""
+    return dict(html.entities.html5)
 
 
-_REFERENCE = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});"
+_REFERENCE = r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;?)"
+# Names that are also valid without a semicolon; the longest one at the start of a word counts.
+_OPEN_NAMES = "|".join(sorted((x for x in html.entities.html5 if not x.endswith(";")), key=lambda x: (-len(x), x)))
+# Numbers 128 to 159 mean the characters that Windows-1252 has there.
+_WINDOWS = {chr(k): bytes([k]).decode("cp1252", "ignore") or chr(k) for k in range(0x80, 0xA0)}
 _NAMED = None
 
 
@@ -53,29 +57,37 @@ def _named_map() -> Column:
     return F.str_to_map(F.lit(_NAMED), F.lit(_PAIR_SEP), F.lit(_KEY_SEP))
 
 
-def _code_point(cp: Column) -> Column:
-    """The character of a Unicode code point; U+FFFD for NUL, surrogates and out of range."""
+def _code_point(digits: Column, base: int) -> Column:
+    """The character of a number in a reference; U+FFFD for NUL, surrogates and out of range."""
+    short = F.regexp_replace(digits, "^0+(?=.)", "")
+    cp = F.when(F.length(short) <= 7, F.conv(short, base, 10).cast("int")).otherwise(F.lit(0))
     valid = cp.between(1, 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
-    char = F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
-    return F.when(valid, char).otherwise(F.lit("\ufffd"))
+    # Control characters and non-characters stand for nothing.
+    void = (
+        cp.between(1, 8) | (cp == 11) | cp.between(14, 31) | (cp == 127)
+        | cp.between(0xFDD0, 0xFDEF) | (cp.bitwiseAND(0xFFFE) == 0xFFFE)
+    )
+    char = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, cp).otherwise(0xFFFD)), 8, "0")), "UTF-32")
+    return F.when(valid & void, F.lit("")).otherwise(F.translate(char, "".join(_WINDOWS), "".join(_WINDOWS.values())))
 
 
 def _decode_reference(ref: Column, named: Column) -> Column:
-    body = ref.substr(F.lit(2), F.length(ref) - 2)
-    is_hex = body.startswith("#x") | body.startswith("#X")
-    hex_cp = F.conv(body.substr(F.lit(3), F.length(body) - 2), 16, 10).cast("int")
-    dec_cp = body.substr(F.lit(2), F.length(body) - 1).cast("int")
+    digits = F.regexp_extract(ref, "([0-9a-fA-F]+);?$", 1)
+    name = ref.substr(F.lit(2), F.length(ref) - 1)
+    opening = F.regexp_extract(name, f"^(?:{_OPEN_NAMES})", 0)
+    rest = name.substr(F.length(opening) + 1, F.length(name))
     return (
-        F.when(is_hex, _code_point(hex_cp))
-        .when(body.startswith("#"), _code_point(dec_cp))
-        .otherwise(F.coalesce(F.element_at(named, body), ref))
+        F.when(ref.rlike("^&#[xX]"), _code_point(digits, 16))
+        .when(ref.startswith("&#"), _code_point(digits, 10))
+        .otherwise(F.coalesce(F.element_at(named, name), F.concat(F.element_at(named, opening), rest), ref))
     )
 
 
 def decode_entities(col: Column) -> Column:
     """Decode HTML character references (``&amp;``, ``&#233;``, ``&#x2014;``) in the JVM.
 
-    References must end with ``;``; unknown names stay as written.
+    As in browsers, numbers may have any length, the semicolon may be missing behind a number or one
+    of the older names, and unknown names stay as written.
     """
     named = _named_map()
     refs = F.regexp_extract_all(col, F.lit(_REFERENCE), 0)
@@ -91,11 +103,6 @@ def cell_text(col: Column) -> Column:
     return unicode_trim(decode_entities(strip_markup(col)))
 
 
-def cell_texts(col: Column) -> Column:
-    """``cell_text`` applied to every element of an array of HTML fragments."""
-    return F.transform(col, cell_text)
-
-
 def pad_cik(col: Column) -> Column:
     """Left-pad a company id with zeros to ten characters; longer ids stay as they are."""
     return F.when(F.length(col) < 10, F.lpad(col, 10, "0")).otherwise(col)

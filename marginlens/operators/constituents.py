@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marginlens.constants import CONSTITUENT_HEADERS, REQUIRED_HEADERS
 from marginlens.functions.text import cik_from_text, normalize_ticker
+from marginlens.plans.workspace import ensure_checkpoint_dir
 from marginlens.sources.html_tables import first_table
 
 
@@ -112,9 +113,16 @@ def _smallest_ticker(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def snapshots(pages: DataFrame) -> DataFrame:
+def _valid_tables(pages: DataFrame) -> DataFrame:
+    """Tables of valid pages, parsed once and kept in the shared folder, as several steps read them."""
+    ensure_checkpoint_dir(pages.sparkSession)
+    tables = _validated(pages).filter("is_valid")
+    return tables.select("page_id", "url", "fetched_at", "headers", "data_rows").checkpoint()
+
+
+def snapshots(tables: DataFrame) -> DataFrame:
     """Valid pages numbered per url in fetch order: url, page_id, fetched_at, snap_idx, is_last."""
-    valid = page_validation(pages).filter("is_valid").select("url", "page_id", "fetched_at")
+    valid = tables.select("url", "page_id", "fetched_at")
     order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
     latest = Window.partitionBy("url")
     return valid.withColumn("snap_idx", F.row_number().over(order)).withColumn(
@@ -122,11 +130,9 @@ def snapshots(pages: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_companies(pages: DataFrame) -> DataFrame:
+def snapshot_companies(tables: DataFrame) -> DataFrame:
     """Companies of every valid snapshot, one row per (page_id, cik)."""
-    validated = _validated(pages).filter("is_valid")
-    rows = _page_rows(validated)
-    return _smallest_ticker(rows, ["page_id", "url", "fetched_at", "cik"])
+    return _smallest_ticker(_page_rows(tables), ["page_id", "url", "fetched_at", "cik"])
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -141,19 +147,16 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 def check_constituent_pages(validated: DataFrame) -> None:
     """Raise when a page that must provide constituents has no table or lacks headers.
 
-    Only the failing pages reach the driver, at most twenty, to name them.
+    The message counts all such pages and names the first of them;
+    ``page_validation`` lists every one.
     """
-    bad = (
-        validated.filter(~F.col("is_valid"))
-        .select("url", "missing_headers")
-        .orderBy("url")
-        .take(20)
-    )
-    if bad:
-        detail = "; ".join(
-            f"{row.url}: missing {', '.join(row.missing_headers)}" for row in bad
-        )
-        raise ConstituentPageError(f"constituent page without the required table: {detail}")
+    bad = validated.filter(~F.col("is_valid")).select("url", "missing_headers")
+    count = bad.count()
+    if count:
+        named = bad.orderBy("url").limit(20).collect()
+        detail = "; ".join(f"{row.url}: missing {', '.join(row.missing_headers)}" for row in named)
+        more = f"; and {count - len(named)} more, see page_validation" if count > len(named) else ""
+        raise ConstituentPageError(f"{count} constituent pages without the required table: {detail}{more}")
 
 
 def current_constituents(pages: DataFrame, check: bool = True) -> DataFrame:
@@ -174,8 +177,9 @@ def current_constituents(pages: DataFrame, check: bool = True) -> DataFrame:
 
 def constituent_changes(pages: DataFrame) -> DataFrame:
     """Companies that joined or left each url between consecutive valid snapshots."""
-    snaps = snapshots(pages)
-    companies = snapshot_companies(pages).join(
+    tables = _valid_tables(pages)
+    snaps = snapshots(tables)
+    companies = snapshot_companies(tables).join(
         snaps.select("page_id", "snap_idx"), "page_id"
     )
     earlier = companies.select(
@@ -207,9 +211,9 @@ def constituent_changes(pages: DataFrame) -> DataFrame:
 
 def membership_spells(pages: DataFrame) -> DataFrame:
     """Maximal runs of consecutive valid snapshots of a url that all contain a company."""
-    snaps = snapshots(pages)
-    companies = snapshot_companies(pages).join(
-        snaps.select("page_id", "snap_idx", "is_last"), "page_id"
+    tables = _valid_tables(pages)
+    companies = snapshot_companies(tables).join(
+        snapshots(tables).select("page_id", "snap_idx", "is_last"), "page_id"
     )
     run = Window.partitionBy("url", "cik").orderBy("snap_idx")
     islands = companies.withColumn("spell", F.col("snap_idx") - F.row_number().over(run))
@@ -223,9 +227,10 @@ def membership_spells(pages: DataFrame) -> DataFrame:
 
 def share_class_report(pages: DataFrame) -> DataFrame:
     """Companies listed under two or more tickers on the latest valid page of each url."""
-    snaps = snapshots(pages).filter("is_last").select("page_id")
-    validated = _validated(pages.join(snaps, "page_id", "left_semi")).filter("is_valid")
-    rows = _page_rows(validated).select("cik", "ticker").filter(F.col("ticker").isNotNull())
+    tables = _valid_tables(pages)
+    latest = snapshots(tables).filter("is_last").select("page_id")
+    listed = _page_rows(tables.join(latest, "page_id", "left_semi"))
+    rows = listed.select("cik", "ticker").filter(F.col("ticker").isNotNull())
     distinct = rows.distinct()
     counted = distinct.groupBy("cik").agg(F.count(F.lit(1)).alias("n"))
     multi = distinct.join(counted.filter(F.col("n") >= 2), "cik", "left_semi")

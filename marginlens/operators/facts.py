@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from marginlens.constants import (
     ANNUAL_FORMS,
     MAX_ANNUAL_DAYS,
-    METRIC_TAGS,
     MIN_ANNUAL_DAYS,
     TAG_PRIORITY,
 )
-from marginlens.functions.text import parse_int, parse_iso_date, parse_number
+from marginlens.functions.text import cik_from_file_name, parse_int, parse_iso_date, parse_number
 from marginlens.schemas import FACT_COLUMNS
 from marginlens.sources.facts_json import explode_facts, latest_document_keys, wanted_fact_lists
 
@@ -26,8 +25,9 @@ HISTORY_METRICS = (("revenue", "revenue"), ("gross_profit", "gross_profit"), ("c
 
 
 def latest_fact_lists(docs: DataFrame, tags=TAG_PRIORITY) -> DataFrame:
-    """Wanted fact lists of each company's latest document only."""
-    return wanted_fact_lists(docs, tags).join(latest_document_keys(docs), ["cik", "doc_id"], "left_semi")
+    """Wanted fact lists of each company's latest document; superseded documents are never parsed."""
+    keyed = docs.withColumn("cik", cik_from_file_name(F.col("file_name")))
+    return wanted_fact_lists(keyed.join(latest_document_keys(docs), ["cik", "doc_id"], "left_semi"), tags)
 
 
 def flatten_facts(docs: DataFrame, tags=TAG_PRIORITY) -> DataFrame:
@@ -115,7 +115,7 @@ def _fact_order():
     return F.struct(
         F.col("tag_rank"),
         F.negative(F.unix_date("filed_date")),
-        F.negative(F.coalesce(F.unix_date("end_date"), F.lit(-(2**31)))),
+        F.negative(F.coalesce(F.unix_date("end_date"), F.lit(-(2**31) + 1))),
         F.col("fact_pos"),
     )
 
@@ -162,11 +162,6 @@ def best_annual_fact(annual: DataFrame) -> DataFrame:
     )
 
 
-def year_spine(best: DataFrame) -> DataFrame:
-    """Company-years in which any metric has a chosen fact; gaps are not filled."""
-    return best.select("cik", "fiscal_year").distinct()
-
-
 def align_metrics(best: DataFrame) -> DataFrame:
     """Revenue, gross profit and cost of each company-year side by side.
 
@@ -253,7 +248,3 @@ def restatement_audit(annual: DataFrame) -> DataFrame:
         F.bool_and("parse_ok").alias("_ok"),
     )
     return _only_clean_companies(grouped).filter(F.col("n_values") >= 2)
-
-
-def metric_of_tag() -> dict[str, str]:
-    return {tag: metric for metric, tags in METRIC_TAGS.items() for tag in tags}

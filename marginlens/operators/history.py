@@ -24,7 +24,12 @@ def typed_history(raw: DataFrame) -> DataFrame:
 
 
 def history_scan(spark: SparkSession, path: str) -> DataFrame:
-    """The stored history with declared types; a missing history gives zero rows."""
+    """The stored history with declared types; a missing history gives zero rows.
+
+    A name ending in ``.csv`` is read as header CSV, any other as Parquet.
+    """
+    if path.rstrip("/").endswith(".csv"):
+        return history_csv_scan(spark, path)
     if not path_exists(spark, path):
         return spark.createDataFrame([], HISTORY_SCHEMA)
     return typed_history(spark.read.parquet(path))

@@ -21,6 +21,7 @@ from marginlens.operators.facts import (
     latest_fact_lists,
     parsed_annual_facts,
 )
+from marginlens.functions.text import cik_from_file_name
 from marginlens.schemas import FACT_COLUMNS, HISTORY_COLUMNS
 from marginlens.sources.facts_json import explode_facts
 
@@ -83,8 +84,9 @@ def history_from_facts(constituents: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def constituent_fact_lists(constituents: DataFrame, docs: DataFrame) -> DataFrame:
-    """Latest-document fact lists of current constituents only."""
-    return latest_fact_lists(docs).join(constituents.select("cik"), "cik", "left_semi")
+    """Latest-document fact lists of current constituents; no other document is parsed."""
+    keyed = docs.withColumn("cik", cik_from_file_name(F.col("file_name")))
+    return latest_fact_lists(keyed.join(constituents.select("cik"), "cik", "left_semi"))
 
 
 def build_margin_history(constituents: DataFrame, docs: DataFrame) -> DataFrame:

@@ -272,6 +272,7 @@ def solve_fixed_effects(products: dict[tuple[str, str], float], terms, tolerance
     """Coefficients of ``terms`` from the cross-product sums, effects partialled out.
 
     With X the terms, D the sector and year indicators and y the outcome, the
+    terms are first scaled to unit length, so that their units do not matter.  The
     effects are removed by the Schur complement
     ``A = X'X - X'D (D'D)^+ D'X`` and ``b = X'y - X'D (D'D)^+ D'y`` (the
     pseudo-inverse handles the redundant indicator).  A term is not identified
@@ -292,18 +293,20 @@ def solve_fixed_effects(products: dict[tuple[str, str], float], terms, tolerance
     xy = block(xs, ["y"])[:, 0]
     dy = block(effects, ["y"])[:, 0]
     dd_inv = np.linalg.pinv(dd, rcond=1e-12, hermitian=True)
+    length = np.sqrt(np.maximum(np.diag(xx), np.finfo(float).tiny))
+    xx, xd, xy = xx / np.outer(length, length), xd / length[:, None], xy / length
     a = xx - xd @ dd_inv @ xd.T
     b = xy - xd @ dd_inv @ dy
-    scale = np.maximum(np.abs(np.diag(xx)), np.finfo(float).tiny)
-    identified = [a[i, i] > tolerance * scale[i] for i in range(len(terms))]
+    identified = [a[i, i] > tolerance for i in range(len(terms))]
     coefficients: dict[str, float | None] = {t: None for t in terms}
     used = [i for i, ok in enumerate(identified) if ok]
     if used:
-        sub = a[np.ix_(used, used)]
+        left = np.sqrt(np.diag(a)[used])
+        sub = a[np.ix_(used, used)] / np.outer(left, left)
         if np.linalg.cond(sub) < 1.0 / tolerance:
-            solution = np.linalg.solve(sub, b[used])
+            solution = np.linalg.solve(sub, b[used] / left) / left
             for i, value in zip(used, solution):
-                coefficients[terms[i]] = float(value)
+                coefficients[terms[i]] = float(value / length[i])
     return coefficients
 
 

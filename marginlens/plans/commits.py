@@ -74,6 +74,27 @@ def list_markers(spark: SparkSession, folder: str) -> dict[str, str]:
     return out
 
 
+def _published_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = _fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(name for name in names if name.isdigit())
+
+
+def read_newest(spark: SparkSession, folder: str) -> str | None:
+    """The text published last in ``folder``, or None."""
+    names = _published_names(spark, folder)
+    return read_marker(spark, f"{folder}/{names[-1]}") if names else None
+
+
+def publish_newest(spark: SparkSession, folder: str, text: str) -> str:
+    """Make ``text`` the newest published one of ``folder``; readers see the old or the new text, never a part."""
+    while True:
+        names = _published_names(spark, folder)
+        number = int(names[-1]) + 1 if names else 0
+        if publish_marker(spark, f"{folder}/{number:012d}", text) == text:
+            return text
+
+
 def new_attempt_id() -> str:
     return uuid.uuid4().hex
 

@@ -20,7 +20,7 @@ from marginlens.operators import prices as pr
 from marginlens.operators import sensitivity as sn
 from marginlens.plans import refresh as rf
 from marginlens.plans import reports as rp
-from marginlens.plans.workspace import ensure_checkpoint_dir, run_folder
+from marginlens.plans.workspace import ensure_checkpoint_dir, job_folder, run_folder
 from marginlens.schemas import HISTORY_SCHEMA
 from marginlens.sources import html_tables
 from marginlens.constants import PANEL_FUELS, PRICE_STATISTICS
@@ -28,6 +28,9 @@ from marginlens.sources.csv_tables import read_csv, read_price_panel, write_csv
 from marginlens.sources.facts_json import explode_facts
 from marginlens.sources.facts_json import facts_json_scan as scan_documents
 from marginlens.sources.tables import read_table, table_path
+from marginlens.streaming.history_upsert import stream_history_upsert
+from marginlens.streaming.insolvency_counts import stream_insolvency_counts
+from marginlens.streaming.quote_stats import stream_annual_price_stats
 
 
 def _pages(spark, base_dir):
@@ -190,9 +193,10 @@ def refresh_margin_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_restart_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run a restartable refresh to completion in a new job folder."""
-    job = rf.RestartableRefresh(spark, run_folder(spark, "restartable_refresh"))
-    return job.run(_pages(spark, base_dir), _docs(spark, base_dir), table_path(base_dir, "margin_history"))
+    """Run a restartable refresh to completion; called again after a stop, it resumes over the same inputs."""
+    inputs = [table_path(base_dir, name) for name in ("index_pages", "facts_docs", "margin_history")]
+    job = rf.RestartableRefresh(spark, job_folder(spark, "restartable_refresh", *inputs))
+    return job.run(_pages(spark, base_dir), _docs(spark, base_dir), inputs[-1])
 
 
 def history_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -444,6 +448,48 @@ def procedure_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return pn.procedure_mix(pn.mapped_notices(cases, crosswalk))
 
 
+# -- streams over stored tables -------------------------------------------------------------------
+#
+# Each job reads the files of its table as a stream and keeps its state and checkpoint in a folder
+# that belongs to the table, so a call after a stop goes on where the stopped one was.
+
+FILES_PER_BATCH = 100
+
+
+def _files(base_dir, name):
+    """A pattern for the stored table, which streams accept for a single file as well as for a folder."""
+    return table_path(base_dir, f"{{{name}}}")
+
+
+def quotes_stream_annual_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Annual price statistics from the quote files as they arrive."""
+    source = table_path(base_dir, "fuel_quotes")
+    folder = job_folder(spark, "quote_stream", source)
+    return stream_annual_price_stats(spark, _files(base_dir, "fuel_quotes"), f"{folder}/state", f"{folder}/checkpoint", FILES_PER_BATCH)
+
+
+def insolvency_stream_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Insolvency cases and companies per sector and year from the notice files as they arrive."""
+    source = table_path(base_dir, "insolvency_cases")
+    folder = job_folder(spark, "insolvency_stream", source, table_path(base_dir, "label_crosswalk"))
+    crosswalk = read_table(spark, base_dir, "label_crosswalk")
+    return stream_insolvency_counts(
+        spark, _files(base_dir, "insolvency_cases"), crosswalk, f"{folder}/state", f"{folder}/checkpoint", FILES_PER_BATCH
+    )
+
+
+def incremental_history_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored history, brought up to date with company-facts documents as they arrive."""
+    source = table_path(base_dir, "facts_docs")
+    others = [table_path(base_dir, name) for name in ("index_pages", "margin_history")]
+    folder = job_folder(spark, "history_upsert", source, *others)
+    constituents = current_constituents(spark, base_dir)
+    return stream_history_upsert(
+        spark, _files(base_dir, "facts_docs"), _history(spark, base_dir), constituents,
+        f"{folder}/state", f"{folder}/checkpoint", FILES_PER_BATCH,
+    )
+
+
 # -- publishing jobs -----------------------------------------------------------------------------
 
 

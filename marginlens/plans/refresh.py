@@ -9,6 +9,9 @@ writing a table that the next one reads (which also cuts the lineage):
    ticker and fiscal year as a new snapshot folder;
 4. coverage summary (header CSV) and per-company load status.
 
+``refresh_published`` chains such refreshes: it starts from the newest
+published history and publishes its own results under the same names.
+
 ``RestartableRefresh`` does the same work in committed steps inside a stable
 folder.  Company rebuilds are split into hash buckets of the CIK; each bucket
 commits on its own, so a stopped run resumes with the buckets still missing,
@@ -34,7 +37,7 @@ from marginlens.operators.margins import (
 from marginlens.schemas import FACT_COLUMNS
 from marginlens.sources.csv_tables import write_csv
 from marginlens.sources.facts_json import explode_facts
-from marginlens.plans.commits import new_attempt, publish_marker, read_marker
+from marginlens.plans.commits import new_attempt, publish_marker, publish_newest, read_marker, read_newest
 
 
 @dataclass
@@ -62,11 +65,14 @@ def _same_path(a: str, b: str) -> bool:
     return a.rstrip("/").removeprefix("file:") == b.rstrip("/").removeprefix("file:")
 
 
+def ordered_history(history: DataFrame) -> DataFrame:
+    """History rows by ticker, then fiscal year."""
+    return history.orderBy(F.col("ticker").asc_nulls_last(), F.col("fiscal_year").asc_nulls_last(), "cik")
+
+
 def write_ordered_history(history: DataFrame, path: str) -> None:
     """Write a history snapshot ordered by ticker, then fiscal year."""
-    history.orderBy(
-        F.col("ticker").asc_nulls_last(), F.col("fiscal_year").asc_nulls_last(), "cik"
-    ).write.mode("errorifexists").parquet(path)
+    ordered_history(history).write.mode("errorifexists").parquet(path)
 
 
 def write_constituents(pages: DataFrame, path: str) -> None:
@@ -100,8 +106,9 @@ def refresh_margin_history(
 ) -> DataFrame:
     """Refresh constituents, rebuild current companies, merge with the prior history, publish.
 
-    Returns the new history, read back from the snapshot written under the
-    new folder ``out_dir``.  The prior history is never overwritten.
+    Returns the new history in order, read back from the snapshot written under
+    the new folder ``out_dir``.  The prior history (Parquet, or header CSV when
+    its name ends in ``.csv``) is never overwritten.
     """
     out = refresh_outputs(out_dir)
     if _same_path(out.history, prior_path):
@@ -117,9 +124,32 @@ def refresh_margin_history(
     history = spark.read.parquet(out.history)
     write_csv(coverage_summary(history), out.coverage)
     company_load_status(constituents, fact_lists, facts, current).write.parquet(out.load_status)
+    return ordered_history(history)
+
+
+def refresh_published(
+    spark: SparkSession, pages: DataFrame, docs: DataFrame, folder: str, first_prior: str
+) -> DataFrame:
+    """Refresh the history published under ``folder`` and publish the result in its place.
+
+    The first run starts from ``first_prior``, every later one from the newest
+    published history.  ``published_table`` finds ``history``, ``constituents``
+    and ``coverage``; each is replaced at once, and only by a complete table.
+    """
+    folder = folder.rstrip("/")
+    out = new_attempt(f"{folder}/runs")
+    prior = published_table(spark, folder, "history") or first_prior
+    history = refresh_margin_history(spark, pages, docs, prior, out)
+    for name in ("constituents", "coverage", "history"):
+        publish_newest(spark, f"{folder}/published/{name}", getattr(refresh_outputs(out), name))
     return history
 
 
+def published_table(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Where the newest published table of this name lies, or None before the first refresh."""
+    return read_newest(spark, f"{folder.rstrip('/')}/published/{name}")
+
+
 class RestartableRefresh:
     """A refresh that records its progress in ``folder`` and resumes after a stop.
 
@@ -132,6 +162,7 @@ class RestartableRefresh:
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 8):
+        """``n_buckets`` holds for a new folder; a resumed refresh keeps the number it began with."""
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.n_buckets = n_buckets
@@ -158,18 +189,13 @@ class RestartableRefresh:
     def _bucket(self, cik):
         return F.pmod(F.xxhash64(cik), F.lit(self.n_buckets)).cast("int")
 
-    def run(
-        self, pages: DataFrame, docs: DataFrame, prior_path: str, max_buckets: int | None = None
-    ) -> DataFrame | None:
-        """Advance the refresh; returns the published history once complete, else None.
-
-        ``max_buckets`` bounds the company buckets rebuilt by this call, so a
-        long refresh can also be run in slices.
-        """
+    def run(self, pages: DataFrame, docs: DataFrame, prior_path: str) -> DataFrame:
+        """Do the steps that are still missing and return the published history, in order."""
         spark = self.spark
         published = self.published_path()
         if published:
-            return spark.read.parquet(published)
+            return ordered_history(spark.read.parquet(published))
+        self.n_buckets = int(publish_marker(spark, self._marker("bucket-count"), str(self.n_buckets)))
         constituents_path = self._step("constituents", lambda out: write_constituents(pages, out))
         constituents = spark.read.parquet(constituents_path)
         lists_path = self._step(
@@ -180,20 +206,14 @@ class RestartableRefresh:
             .parquet(out),
         )
         lists = spark.read.parquet(lists_path)
-        parts, built = [], 0
+        parts = []
         for b in range(self.n_buckets):
-            step = f"bucket-{b:05d}"
-            if read_marker(spark, self._marker(step)) is None:
-                if max_buckets is not None and built >= max_buckets:
-                    return None
-                built += 1
-
             def rebuild(out, b=b):
                 facts = explode_facts(lists.filter(F.col("bucket") == b).drop("bucket")).select(*FACT_COLUMNS)
                 members = constituents.filter(self._bucket(F.col("cik")) == b)
                 history_from_facts(members, facts).write.parquet(out)
 
-            parts.append(self._step(step, rebuild))
+            parts.append(self._step(f"bucket-{b:05d}", rebuild))
         current = spark.read.parquet(*parts)
         merged = merge_history(current, history_scan(spark, prior_path), constituents)
 
@@ -203,4 +223,4 @@ class RestartableRefresh:
             write_ordered_history(merged, out)
 
         published = publish_marker(spark, self.pointer, self._step("snapshot", snapshot))
-        return spark.read.parquet(published)
+        return ordered_history(spark.read.parquet(published))

@@ -8,6 +8,7 @@ without that setting falls back to a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -37,8 +38,22 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/marginlens/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def job_folder(spark: SparkSession, job: str, name: str) -> str:
-    """A stable folder for a resumable job: reruns with the same name find its progress."""
+def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A stable folder for a resumable job: runs over the same stored inputs find its progress.
+
+    Inputs count as the same while the names, sizes and modification times of
+    their files are.
+    """
+    files = []
+    for path in inputs:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.listFiles(p, True) if fs.exists(p) else None
+        files.append(path)
+        while found is not None and found.hasNext():
+            file = found.next()
+            files.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    name = hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/marginlens/{job}/{name}"
 
 

@@ -2,13 +2,15 @@
 
 Quotes are escaped by doubling (RFC 4180), leading and trailing spaces are
 kept and values may span lines.  A NULL is written as the conventional ``\\N``
-marker and an empty string as a quoted empty field, so the two stay distinct;
-a text value that is exactly ``\\N`` is therefore read back as NULL.
+marker and an empty string as a quoted empty field, so the two stay distinct.
+A text that begins with a backslash gets a second one in the file, so the text
+``\\N`` is not taken for NULL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARKER = "\\N"
@@ -40,14 +42,27 @@ _READ = {
 }
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to its text columns."""
+    return df.select([change(F.col(f"`{f.name}`")).alias(f.name) if f.dataType == T.StringType() else F.col(f"`{f.name}`") for f in df.schema.fields])
+
+
+def _escaped(text: Column) -> Column:
+    return F.when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.when(text.startswith("\\\\"), text.substr(F.lit(2), F.length(text))).otherwise(text)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as a folder of header CSV part files (by default only into a new folder)."""
-    df.write.mode(mode).options(**_WRITE).csv(path)
+    _texts(df, _escaped).write.mode(mode).options(**_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a header CSV folder written by ``write_csv`` with declared types."""
-    return spark.read.schema(schema).options(**_READ).csv(path)
+    return _texts(spark.read.schema(schema).options(**_READ).csv(path), _unescaped)
 
 
 def price_panel_schema(fuels, statistics) -> T.StructType:

@@ -1,11 +1,13 @@
 """Company-facts JSON documents, parsed inside the JVM with declared schemas.
 
-Two schemas are used.  The *outline* schema reads only the entity name and the
-taxonomy keys (children are skipped by the parser), which is enough to tell a
-valid document from a broken one.  The *facts* schema reads only the nine
-wanted tags of one taxonomy and one unit, with every leaf as text, so that a
-missing value can be told from a malformed one; all other tags are skipped at
-parse time instead of being materialized and filtered later.
+A document is valid when its body is exactly one JSON object.  The reader stops after the first
+complete value, so the body is read as the first element of an array whose second element is a
+marker: text behind the object, a second object or a missing end all move the marker.
+
+The wanted facts are read with a schema of the nine wanted tags of one taxonomy and one unit, every
+leaf as text, so that a missing value can be told from a malformed one; all other tags are skipped
+while parsing.  Parsed values leave each step through a generator (``inline_outer``), which keeps
+later filters from being pushed below it with copies of the parsing expression.
 """
 
 from __future__ import annotations
@@ -18,27 +20,15 @@ from marginlens.constants import TAG_PRIORITY, TAXONOMY, UNIT
 from marginlens.functions.text import cik_from_file_name, parse_iso_date
 from marginlens.schemas import FACT_FIELDS
 
-_CORRUPT = "_corrupt_record"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 FACT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in FACT_FIELDS])
 
-
-def _outline_schema() -> T.StructType:
-    skipped = T.StructType([])
-    return T.StructType(
-        [
-            T.StructField("entityName", T.StringType()),
-            T.StructField("facts", T.MapType(T.StringType(), skipped)),
-            T.StructField(_CORRUPT, T.StringType()),
-        ]
-    )
-
-
-def _name_only_schema() -> T.StructType:
-    return T.StructType(
-        [T.StructField("entityName", T.StringType()), T.StructField(_CORRUPT, T.StringType())]
-    )
+# A number as the value of a fact field; a quotation mark inside a text is escaped, so it never matches there.
+_FACT_NUMBER = (
+    r'"(' + "|".join(FACT_FIELDS) + r')"(\s*:\s*)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
+)
 
 
 def facts_schema(tags=TAG_PRIORITY, taxonomy: str = TAXONOMY, unit: str = UNIT) -> T.StructType:
@@ -49,67 +39,47 @@ def facts_schema(tags=TAG_PRIORITY, taxonomy: str = TAXONOMY, unit: str = UNIT)
     )
     tag_fields = [T.StructField(tag, tag_type) for _, tag, _ in tags]
     return T.StructType(
-        [
-            T.StructField(
-                "facts",
-                T.StructType([T.StructField(taxonomy, T.StructType(tag_fields))]),
-            ),
-            T.StructField(_CORRUPT, T.StringType()),
-        ]
+        [T.StructField("facts", T.StructType([T.StructField(taxonomy, T.StructType(tag_fields))]))]
     )
 
 
-def _looks_whole(body: Column) -> Column:
-    """A body that is one JSON object: starts with ``{`` and ends with ``}``.
+def _with_marker(body: Column, fields: list[str]) -> Column:
+    """The body and the marker as an array of structs with these top-level fields as text."""
+    schema = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in [*fields, "_end"]]))
+    return F.from_json(F.concat(F.lit("["), body, F.lit(',{"_end":"1"}]')), schema, _STRICT)
 
-    The JSON reader stops after the first complete value, so trailing text
-    must be rejected separately.
-    """
-    return F.coalesce(body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$"), F.lit(False))
-
-
-def document_outline(docs: DataFrame) -> DataFrame:
-    """Adds cik, is_valid, entity_name and n_taxonomies to every document row."""
-    outline = F.from_json(F.col("body"), _outline_schema(), _PARSE_OPTIONS)
-    fallback = F.from_json(F.col("body"), _name_only_schema(), _PARSE_OPTIONS)
-    parsed = docs.withColumn("_o", outline)
-    parsed_ok = F.col("_o").isNotNull() & F.col(f"_o.{_CORRUPT}").isNull()
-    # A valid document whose facts are not an object fails the outline schema
-    # but passes the name-only one.
-    valid = _looks_whole(F.col("body")) & (
-        parsed_ok
-        | F.coalesce(
-            F.col("_f").isNotNull() & F.col(f"_f.{_CORRUPT}").isNull(), F.lit(False)
-        )
-    )
-    return (
-        parsed.withColumn("_f", F.when(~parsed_ok, fallback))
-        .withColumn("cik", cik_from_file_name(F.col("file_name")))
-        .withColumn("is_valid", valid)
-        .withColumn(
-            "entity_name",
-            F.when(valid, F.coalesce(F.col("_o.entityName"), F.col("_f.entityName"))),
-        )
-        .withColumn(
-            "n_taxonomies", F.when(valid & parsed_ok, F.size("_o.facts")).cast("int")
-        )
-        .drop("_o", "_f")
-    )
+
+def _is_one_object(body: Column, items: Column) -> Column:
+    return F.coalesce(body.rlike(r"^\s*\{") & (F.get(items, F.lit(1))["_end"] == "1"), F.lit(False))
 
 
 def facts_json_scan(docs: DataFrame) -> DataFrame:
-    """Per document: its company, whether it parses, the entity name and taxonomy count."""
-    return document_outline(docs.select("doc_id", "file_name", "fetched_at", "body")).select(
-        "doc_id", "cik", "fetched_at", "is_valid", "entity_name", "n_taxonomies"
+    """Per document: its company, whether it parses, the entity name and taxonomy count.
+
+    The taxonomy count is NULL unless ``facts`` is an object; its values may have any type.
+    """
+    body = F.col("body")
+
+    def outline(items: Column) -> Column:
+        valid = _is_one_object(body, items)
+        first = F.when(valid, F.get(items, F.lit(0)))
+        return F.struct(
+            valid.alias("is_valid"),
+            first["entityName"].alias("entity_name"),
+            F.array_size(F.json_object_keys(first["facts"])).cast("int").alias("n_taxonomies"),
+        )
+
+    parsed = F.transform(F.array(_with_marker(body, ["entityName", "facts"])), outline)
+    return docs.select(
+        "doc_id", cik_from_file_name(F.col("file_name")).alias("cik"), "fetched_at", F.inline_outer(parsed)
     )
 
 
 def latest_document_keys(docs: DataFrame) -> DataFrame:
     """Per cik, the doc_id of its latest document (greatest fetched_at, then doc_id).
 
-    Reads only the narrow columns, so the document bodies are never shuffled;
-    the partial aggregation also collapses a company with very many fetches
-    before the exchange.
+    Reads only the narrow columns; the partial aggregation also collapses a
+    company with very many fetches before the exchange.
     """
     return (
         docs.select(cik_from_file_name(F.col("file_name")).alias("cik"), "doc_id", "fetched_at")
@@ -123,10 +93,15 @@ def wanted_fact_lists(docs: DataFrame, tags=TAG_PRIORITY) -> DataFrame:
     """Per document: cik, doc_id, fetched_at, is_valid and one entry per wanted tag.
 
     ``tag_facts`` is an array of (metric, tag, tag_rank, facts) where facts is
-    the tag's fact list for the unit, NULL when absent.
+    the tag's fact list for the unit, NULL when absent.  Numbers of facts are
+    quoted before parsing, so that they are kept as written.
     """
-    outlined = document_outline(docs.select("doc_id", "file_name", "fetched_at", "body"))
-    parsed = F.from_json(F.col("body"), facts_schema(tags), _PARSE_OPTIONS)
+    body = F.col("body")
+    facts = F.from_json(F.regexp_replace(body, _FACT_NUMBER, '"$1"$2"$3"'), facts_schema(tags), _STRICT)
+    parsed = F.transform(
+        F.array(_is_one_object(body, _with_marker(body, []))),
+        lambda valid: F.struct(valid.alias("is_valid"), F.when(valid, facts).alias("_p")),
+    )
     entries = [
         F.struct(
             F.lit(metric).alias("metric"),
@@ -136,10 +111,9 @@ def wanted_fact_lists(docs: DataFrame, tags=TAG_PRIORITY) -> DataFrame:
         )
         for metric, tag, rank in tags
     ]
-    return (
-        outlined.withColumn("_p", F.when(F.col("is_valid"), parsed))
-        .select("cik", "doc_id", "fetched_at", "is_valid", F.array(*entries).alias("tag_facts"))
-    )
+    return docs.select(
+        cik_from_file_name(F.col("file_name")).alias("cik"), "doc_id", "fetched_at", F.inline_outer(parsed)
+    ).select("cik", "doc_id", "fetched_at", "is_valid", F.array(*entries).alias("tag_facts"))
 
 
 def explode_facts(fact_lists: DataFrame) -> DataFrame:

@@ -58,6 +58,22 @@ def test_document_scan_validity_and_names(spark):
     assert got[4].is_valid and got[4].entity_name == "No facts" and got[4].n_taxonomies is None
 
 
+def test_only_one_strict_object_is_valid_and_taxonomies_may_have_any_type(spark):
+    good = '{"entityName": "A", "facts": {"dei": {}, "x": 5}}'
+    bodies = [good, good + good, good + "," + good, good.replace('"', "'"), "[" + good + "]", good + "]", "", None]
+    rows = facts_json_scan(docs_frame(spark, [doc(k, k, x) for k, x in enumerate(bodies)])).collect()
+    assert {r.doc_id: (r.is_valid, r.n_taxonomies) for r in rows} == {0: (True, 2)} | {k: (False, None) for k in range(1, 8)}
+
+
+def test_numbers_stay_as_written_and_documents_are_parsed_once(spark):
+    text = body({"Revenues": [fact("2020-01-01", "2020-12-31", k, 2020) for k in (111, 222, 333)]})
+    text = text.replace("111", "1.50").replace("222", "12345678901234567.89").replace("333", "1E+3")
+    flat = fx.flatten_facts(docs_frame(spark, [doc(1, 1, text)]))
+    assert [r.val for r in flat.orderBy("fact_pos").collect()] == ["1.50", "12345678901234567.89", "1E+3"]
+    plan = fx.best_annual_fact(fx.annual_fact_filter(flat))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") <= 2  # one for validity, one for the facts
+
+
 def test_flatten_keeps_wanted_usd_facts_of_the_latest_document(spark):
     old = body({"Revenues": [fact("2019-01-01", "2019-12-31", 1, 2019)]})
     new = body(

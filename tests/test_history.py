@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from marginlens.operators import history as hist
-from marginlens.plans import jobs
+from marginlens.plans import jobs, refresh
 from marginlens.plans.refresh import RestartableRefresh, refresh_margin_history
 from marginlens.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
 from marginlens.sources.csv_tables import read_csv, write_csv
@@ -101,6 +102,7 @@ def test_csv_round_trip_keeps_text_nulls_and_types(spark, scratch):
     rows = [
         row("0000000001", 2020, ticker="A,B", security=' "Quoted", Inc. '),
         row("0000000002", 2021, margin=None, ticker=None, security="Maérvex & Co.\nLtd", sector=""),
+        row("0000000003", 2021, ticker="\\N", security="\\\\N", sector="\\"),
     ]
     df = frame(spark, rows)
     write_csv(df, f"{scratch}/csv")
@@ -130,22 +132,57 @@ def test_refresh_is_stable_when_run_on_its_own_output(spark, sf001, scratch):
     assert coverage.columns == ["ticker", "security", "is_current_constituent", "first_year", "last_year", "n_years"]
 
 
-def test_restart_after_stop_publishes_the_uninterrupted_history(spark, sf001, scratch):
+def test_restart_after_stop_publishes_the_uninterrupted_history(spark, sf001, scratch, monkeypatch):
     pages = read_table(spark, sf001, "index_pages")
     docs = read_table(spark, sf001, "facts_docs")
     prior = table_path(sf001, "margin_history")
     uninterrupted = refresh_margin_history(spark, pages, docs, prior, f"{scratch}/plain")
+    rebuild, calls = refresh.history_from_facts, []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == 3:
+            raise KeyboardInterrupt
+        return rebuild(*args)
+
+    monkeypatch.setattr(refresh, "history_from_facts", stopping)
     job = RestartableRefresh(spark, f"{scratch}/resumable", n_buckets=4)
-    assert job.run(pages, docs, prior, max_buckets=1) is None
+    with pytest.raises(KeyboardInterrupt):
+        job.run(pages, docs, prior)
     assert job.published_path() is None
-    # A new job object on the same folder resumes from the recorded buckets.
-    resumed = RestartableRefresh(spark, f"{scratch}/resumable", n_buckets=4)
-    assert resumed.run(pages, docs, prior, max_buckets=2) is None
-    published = resumed.run(pages, docs, prior)
+    # A new job object, given another number of buckets, resumes with the buckets still missing.
+    published = RestartableRefresh(spark, f"{scratch}/resumable", n_buckets=7).run(pages, docs, prior)
+    assert len(calls) == 3 + 2
     assert published.exceptAll(uninterrupted).count() == 0
     assert uninterrupted.exceptAll(published).count() == 0
-    again = RestartableRefresh(spark, f"{scratch}/resumable", n_buckets=4).run(pages, docs, prior)
-    assert again.count() == published.count()
+
+
+def test_registered_restart_finds_the_progress_of_a_stopped_call(spark, smoke, monkeypatch):
+    rebuild, calls = refresh.history_from_facts, []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        return rebuild(*args)
+
+    monkeypatch.setattr(refresh, "history_from_facts", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.history_restart_after_stop(spark, smoke)
+    rows = jobs.history_restart_after_stop(spark, smoke)
+    assert len(calls) == 2 + 7
+    assert rows.exceptAll(jobs.refresh_margin_history(spark, smoke)).count() == 0
+
+
+def test_published_refreshes_start_from_the_one_before(spark, smoke, scratch):
+    pages, docs = read_table(spark, smoke, "index_pages"), read_table(spark, smoke, "facts_docs")
+    write_csv(frame(spark, [row("77", 2001, ticker="GONE")]), f"{scratch}/prior.csv")
+    first = refresh.refresh_published(spark, pages, docs, f"{scratch}/table", f"{scratch}/prior.csv")
+    assert [(r.cik, r.is_current_constituent) for r in first.filter("ticker = 'GONE'").collect()] == [("0000000077", False)]
+    again = refresh.refresh_published(spark, pages, docs, f"{scratch}/table", "no such history")
+    assert sorted(map(str, again.collect())) == sorted(map(str, first.collect()))
+    newest = refresh.published_table(spark, f"{scratch}/table", "history")
+    assert spark.read.parquet(newest).count() == again.count()
 
 
 def test_latest_row_per_company_year_wins(spark):

@@ -20,7 +20,7 @@ class _FirstTable(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.rows, self.row, self.cell = [], None, None
-        self.inside, self.done = False, False
+        self.depth, self.done = 0, False
 
     def _close_cell(self):
         if self.cell is not None and self.row is not None:
@@ -30,18 +30,21 @@ class _FirstTable(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if self.done:
             return
-        if tag == "table" and not self.inside:
-            self.inside = True
-        elif self.inside and tag == "tr":
+        if tag == "table":
+            self.depth += 1
+        elif self.depth == 1 and tag == "tr":
             self._close_cell()
             self.row = []
             self.rows.append(self.row)
-        elif self.inside and tag in ("td", "th"):
+        elif self.depth == 1 and tag in ("td", "th"):
             self._close_cell()
             self.cell = []
 
     def handle_endtag(self, tag):
-        if not self.inside or self.done:
+        if not self.depth or self.done:
+            return
+        if self.depth > 1:
+            self.depth -= tag == "table"
             return
         if tag in ("td", "th"):
             self._close_cell()
@@ -103,6 +106,21 @@ ODD_PAGES = [
 ]
 
 
+NESTED_PAGES = [
+    "<table><tr><th>A<th>B<tr><td>1 <table><tr><td>in</td></tr></table> 2</td><td>3</td></tr><tr><td>4</table><table><tr><td>5</table>",
+    "<!-- <table><tr><td>old</td></tr></table> --><table><tr><th>A</th></tr><tr><td>new<!-- </table> --></td></tr></table>",
+    "</table><table><tr><td>A<tr><td>1&#150;2 S&amp P &#00000233; &notit; &#99999999999;</table>",
+    "<table><tr><td>A<tr><td><table><tr><td><table><tr><td>x</table>y</table>z</td><td>end",
+]
+
+
+def test_nested_and_commented_tables(spark):
+    pages = spark.createDataFrame(list(enumerate(NESTED_PAGES)), "page_id bigint, html string")
+    got = [tuple(r) for r in html_table_scan(pages).collect()]
+    assert sorted(got, key=str) == sorted((x for k, page in enumerate(NESTED_PAGES) for x in brute_force_cells(k, page)), key=str)
+    assert {r[4] for r in got} >= {"1 in 2", "3", "4", "new", "1\u20132 S& P é ¬it; \ufffd"}
+
+
 def _odd_pages(spark):
     return spark.createDataFrame(
         ODD_PAGES, "page_id bigint, url string, fetched_at timestamp_ntz, http_status int, html string"
