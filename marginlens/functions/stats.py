@@ -1,9 +1,9 @@
 """Distributed statistics the built-in aggregates do not give at any group size.
 
-``exact_median`` finds the middle value(s) of every group without gathering a
-group in one task: a mergeable quantile sketch brackets the median in a narrow
-value range, exact counts locate the median's rank inside that bracket, and
-only the distinct values inside the bracket are ranked.  The bracket holds about
+``exact_percentiles`` finds percentiles of every group without gathering a large
+group in one task: a mergeable quantile sketch brackets each percentile in a
+narrow value range, exact counts locate its rank inside that bracket, and only
+the distinct values inside the bracket are ranked.  The bracket holds about
 ``6 / accuracy`` of a group's values, so even a group with a third of all rows
 sorts a small slice.
 
@@ -24,11 +24,19 @@ def median_bracket(value: str, accuracy: int = 10000) -> list:
 
     They can be computed in the same ``groupBy`` as other statistics of the groups.
     """
+    return _brackets(value, [0.5], accuracy)
+
+
+def _brackets(value: str, fractions: list[float], accuracy: int) -> list:
+    """Group size and a narrow value range around each percentile.
+
+    The range reaches two ranks further than the sketch can err.  Groups of up to
+    ``accuracy`` values get none (NULL): all of their values are ranked.
+    """
     margin = 3.0 / accuracy
-    return [
-        F.count(F.col(value)).alias("_n"),
-        F.percentile_approx(value, F.array(F.lit(0.5 - margin), F.lit(0.5 + margin)), accuracy).alias("_b"),
-    ]
+    bounds = F.array(*[F.lit(f + side) for f in fractions for side in (-margin, margin)])
+    n = F.count(F.col(value))
+    return [n.alias("_n"), F.when(n > accuracy, F.percentile_approx(value, bounds, accuracy)).alias("_b")]
 
 
 def exact_median(
@@ -38,45 +46,71 @@ def exact_median(
 
     Rows with a NULL value are ignored.
     """
+    return exact_percentiles(df, keys, value, {"median": 0.5}, accuracy).drop("n")
+
+
+def exact_percentiles(
+    df: DataFrame, keys: list[str], value: str, fractions: dict[str, float], accuracy: int = 10000
+) -> DataFrame:
+    """Exact percentiles of ``value`` per ``keys``, interpolated between neighbouring values.
+
+    ``fractions`` names the result columns and their fractions; ``n`` is the
+    number of values.  Rows with a NULL value are ignored.
+    """
     values = df.select(*keys, value).filter(F.col(value).isNotNull())
-    brackets = values.groupBy(*keys).agg(*median_bracket(value, accuracy))
-    return exact_median_within(values, brackets, keys, value)
+    brackets = values.groupBy(*keys).agg(*_brackets(value, list(fractions.values()), accuracy))
+    return _percentiles_within(values, brackets, keys, value, fractions)
 
 
 def exact_median_within(values: DataFrame, brackets: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Exact medians from the group brackets of ``median_bracket`` (keys, ``_n``, ``_b``).
+    """Exact medians from the group brackets of ``median_bracket`` (keys, ``_n``, ``_b``)."""
+    return _percentiles_within(values, brackets, keys, value, {"median": 0.5}).drop("n")
+
 
-    The bracket table has one row per group.  Its joins carry no broadcast
-    hint: adaptive execution broadcasts it once its measured size is under the
-    threshold (a few fuels and years) and shuffles on the keys otherwise (many
-    groups).
+def _percentiles_within(
+    values: DataFrame, brackets: DataFrame, keys: list[str], value: str, fractions: dict[str, float]
+) -> DataFrame:
+    """Percentiles from group brackets, in one aggregation of the values.
+
+    Values below a bracket are only counted and those above it are left out;
+    values inside are counted per distinct value.  Both collapse map-side, so
+    even a group with most of all rows ranks a small slice.  The bracket table
+    has one row per group; its join carries no broadcast hint, so adaptive
+    execution decides by its measured size.
     """
-    values = values.select(*keys, value).filter(F.col(value).isNotNull())
-    brackets = brackets.select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    tagged = values.join(brackets, keys)
-    below = tagged.groupBy(*keys).agg(
-        F.count(F.when(F.col(value) < F.col("_lo"), 1)).alias("_below")
+    tagged = (
+        values.select(*keys, value).filter(F.col(value).isNotNull())
+        .join(brackets.select(*keys, "_n", "_b"), keys)
     )
-    # Values inside the bracket, counted per distinct value: ties collapse
-    # map-side, so even a group whose values are mostly equal ranks only a few
-    # distinct values.
-    inside = (
-        tagged.filter(F.col(value).between(F.col("_lo"), F.col("_hi")))
-        .groupBy(*keys, value)
+    places = []
+    for k in range(len(fractions)):
+        low, high = F.col("_b")[2 * k], F.col("_b")[2 * k + 1]
+        point = F.when(low.isNull() | (F.col(value) >= low), F.col(value))
+        places.append(F.when(high.isNull() | (F.col(value) <= high), F.struct(F.lit(k).alias("k"), point.alias("v"))))
+    counted = (
+        tagged.select(*keys, "_n", F.explode(F.array_compact(F.array(*places))).alias("_p"))
+        .groupBy(*keys, F.col("_p.k").alias("_k"), F.col("_p.v").alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
     )
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = inside.join(below, keys).withColumn(
-        "_cum", F.sum("_c").over(running) + F.col("_below")
+    running = Window.partitionBy(*keys, "_k").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    position = F.array(*[F.lit(float(f)) for f in fractions.values()])[F.col("_k")] * (F.col("_n") - 1)
+    neighbours = (
+        counted.withColumns({"_cum": F.sum("_c").over(running), "_at": position})
+        .groupBy(*keys, "_k")
+        .agg(
+            F.min(F.when(F.col("_cum") > F.floor("_at"), F.col("_v"))).alias("_low"),
+            F.min(F.when(F.col("_cum") > F.ceil("_at"), F.col("_v"))).alias("_high"),
+            F.first(F.col("_at") - F.floor("_at")).alias("_part"),
+            F.first("_n").alias("_n"),
+        )
+    )
+    between = F.when(F.col("_low") == F.col("_high"), F.col("_low")).otherwise(
+        F.col("_low") * (1 - F.col("_part")) + F.col("_high") * F.col("_part")
     )
-    # 1-based ranks of the middle values: equal for odd counts.
-    lo_rank = F.floor((F.col("_n") + 1) / 2)
-    hi_rank = F.floor(F.col("_n") / 2) + 1
-    middle = ranked.groupBy(*keys).agg(
-        F.min(F.when(F.col("_cum") >= lo_rank, F.col(value))).alias("_lo_value"),
-        F.min(F.when(F.col("_cum") >= hi_rank, F.col(value))).alias("_hi_value"),
+    return neighbours.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_k") == k, between)).alias(name) for k, name in enumerate(fractions)],
+        F.first("_n").alias("n"),
     )
-    return middle.select(*keys, ((F.col("_lo_value") + F.col("_hi_value")) / 2).alias("median"))
 
 
 def consecutive_difference_stddev(

@@ -152,3 +152,22 @@ FROM history
 WHERE gross_profit_margin IS NOT NULL AND sector IS NOT NULL AND fiscal_year BETWEEN {FIRST} AND {LAST}
 GROUP BY sector, fiscal_year
 """
+
+COMPOSITION_EFFECT_SQL = f"""
+WITH {TYPED_HISTORY_CTE}, {SECTOR_MEDIAN_CTE}, {MARGIN_CHANGE_CTE},
+reported AS (
+  SELECT cik, sector, fiscal_year, gross_profit_margin AS margin FROM history
+  WHERE gross_profit_margin IS NOT NULL AND sector IS NOT NULL AND fiscal_year BETWEEN {FIRST} AND {LAST}),
+later AS (
+  SELECT sector, fiscal_year, median(margin) AS margin, count(DISTINCT cik) AS n_matched FROM reported r
+  WHERE EXISTS (FROM reported p WHERE p.sector = r.sector AND p.cik = r.cik AND p.fiscal_year = r.fiscal_year - 1)
+  GROUP BY sector, fiscal_year),
+earlier AS (
+  SELECT sector, fiscal_year + 1 AS fiscal_year, median(margin) AS margin FROM reported r
+  WHERE EXISTS (FROM reported p WHERE p.sector = r.sector AND p.cik = r.cik AND p.fiscal_year = r.fiscal_year + 1)
+  GROUP BY sector, fiscal_year)
+SELECT c.sector, c.fiscal_year, c.d_margin, coalesce(l.n_matched, 0) AS n_matched,
+       l.margin - e.margin AS matched_change, c.d_margin - (l.margin - e.margin) AS composition_effect
+FROM margin_changes c LEFT JOIN later l USING (sector, fiscal_year) LEFT JOIN earlier e USING (sector, fiscal_year)
+WHERE c.d_margin IS NOT NULL
+"""

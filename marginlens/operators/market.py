@@ -1,9 +1,7 @@
 """Market and sector margin series built from the company-year history.
 
-Medians are exact (``median`` interpolates the two middle values).  Their
-groups are sector-years or years of index companies, so each group holds at
-most one value per listed company; ``approx_sector_median_margin`` is the
-bounded-memory variant for very large histories.
+Medians and quartiles are exact and split large groups over many tasks;
+``approx_sector_median_margin`` is the variant that reads the history once.
 """
 
 from __future__ import annotations
@@ -12,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.constants import ANALYSIS_FIRST_YEAR, ANALYSIS_LAST_YEAR
+from marginlens.functions.stats import exact_percentiles
 
 
 def _reported(history: DataFrame, first_year: int, last_year: int) -> DataFrame:
@@ -25,14 +24,9 @@ def market_median_margin(
     history: DataFrame, first_year: int = ANALYSIS_FIRST_YEAR, last_year: int = ANALYSIS_LAST_YEAR
 ) -> DataFrame:
     """Median margin over all companies per fiscal year."""
-    return (
-        _reported(history, first_year, last_year)
-        .groupBy("fiscal_year")
-        .agg(
-            F.median("gross_profit_margin").alias("median_gpm"),
-            F.count(F.lit(1)).alias("n_companies"),
-        )
-        .select(F.col("fiscal_year").cast("int"), "median_gpm", "n_companies")
+    reported = _reported(history, first_year, last_year)
+    return exact_percentiles(reported, ["fiscal_year"], "gross_profit_margin", {"median_gpm": 0.5}).select(
+        F.col("fiscal_year").cast("int"), "median_gpm", F.col("n").alias("n_companies")
     )
 
 
@@ -43,16 +37,11 @@ def sector_median_margin(
     min_companies: int = 1,
 ) -> DataFrame:
     """Median company margin per sector and fiscal year, with its company count."""
+    reported = _reported(history, first_year, last_year).filter(F.col("sector").isNotNull())
     return (
-        _reported(history, first_year, last_year)
-        .filter(F.col("sector").isNotNull())
-        .groupBy("sector", "fiscal_year")
-        .agg(
-            F.median("gross_profit_margin").alias("median_margin"),
-            F.count(F.lit(1)).alias("n_companies"),
-        )
-        .filter(F.col("n_companies") >= min_companies)
-        .select("sector", F.col("fiscal_year").cast("int"), "median_margin", "n_companies")
+        exact_percentiles(reported, ["sector", "fiscal_year"], "gross_profit_margin", {"median_margin": 0.5})
+        .filter(F.col("n") >= min_companies)
+        .select("sector", F.col("fiscal_year").cast("int"), "median_margin", F.col("n").alias("n_companies"))
     )
 
 
@@ -117,7 +106,7 @@ def margin_vs_prices(
     ).filter(F.col("year").between(first_year, last_year))
     return (
         market.select(F.col("fiscal_year").alias("year"), "median_gpm")
-        .join(F.broadcast(prices), "year")
+        .join(prices, "year")
         .select("year", "median_gpm", *[f"{fuel}_mean_price" for fuel in fuels])
     )
 
@@ -189,17 +178,11 @@ def exposure_baskets(
 ) -> DataFrame:
     """Median margin of the pooled companies of each exposure basket per year, and the gap.
 
-    The basket table is the analyst's (sector, basket) choice, one row per
-    sector, so broadcasting it is bounded by the number of sectors.
+    The basket table is the analyst's (sector, basket) choice, one row per sector.
     """
-    pooled = _reported(history, first_year, last_year).join(
-        F.broadcast(baskets.select("sector", "basket")), "sector"
-    )
-    wide = (
-        pooled.groupBy("fiscal_year")
-        .pivot("basket", [high, lower])
-        .agg(F.median("gross_profit_margin"))
-    )
+    pooled = _reported(history, first_year, last_year).join(baskets.select("sector", "basket"), "sector")
+    medians = exact_percentiles(pooled, ["fiscal_year", "basket"], "gross_profit_margin", {"median_margin": 0.5})
+    wide = medians.groupBy("fiscal_year").pivot("basket", [high, lower]).agg(F.first("median_margin"))
     return wide.select(
         F.col("fiscal_year").cast("int"),
         F.col(f"`{high}`").alias(high),
@@ -219,19 +202,54 @@ def sector_margin_dispersion(
     means the median hides very different companies.  Quartiles interpolate
     between neighbouring values, like the median.
     """
-    q = F.percentile("gross_profit_margin", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    reported = _reported(history, first_year, last_year).filter(F.col("sector").isNotNull())
+    quartiles = {"p25_margin": 0.25, "median_margin": 0.5, "p75_margin": 0.75}
+    return exact_percentiles(reported, ["sector", "fiscal_year"], "gross_profit_margin", quartiles).select(
+        "sector",
+        F.col("fiscal_year").cast("int"),
+        *quartiles,
+        (F.col("p75_margin") - F.col("p25_margin")).alias("iqr_margin"),
+        F.col("n").alias("n_companies"),
+    )
+
+
+def composition_effect(
+    history: DataFrame,
+    first_year: int = ANALYSIS_FIRST_YEAR,
+    last_year: int = ANALYSIS_LAST_YEAR,
+) -> DataFrame:
+    """Each sector's yearly margin change, split into change within the same companies and the rest.
+
+    ``matched_change`` compares the medians of the ``n_matched`` companies that
+    report in the sector in both years; ``composition_effect`` is what the change
+    of reporting companies adds.  Both are NULL when no company reports in both.
+    """
+    reported = _reported(history, first_year, last_year).filter(F.col("sector").isNotNull())
+    changes = margin_yoy_change(sector_median_margin(history, first_year, last_year)).filter(F.col("d_margin").isNotNull())
+    company = Window.partitionBy("sector", "cik").orderBy("fiscal_year")
+
+    def reports(offset: int):
+        return F.count(F.lit(1)).over(company.rangeBetween(offset, offset)) > 0
+
+    year = F.col("fiscal_year").cast("int")
+    sides = F.array_compact(F.array(
+        F.when(F.col("_before"), F.struct(year.alias("year"), F.lit("now").alias("side"))),
+        F.when(F.col("_after"), F.struct((year + 1).alias("year"), F.lit("before").alias("side"))),
+    ))
+    matched = (
+        reported.withColumns({"_before": reports(-1), "_after": reports(1)})
+        .select("sector", "cik", "gross_profit_margin", F.explode(sides).alias("_s"))
+        .select("sector", "cik", "gross_profit_margin", F.col("_s.year").alias("fiscal_year"), F.col("_s.side").alias("side"))
+    )
+    medians = exact_percentiles(matched, ["sector", "fiscal_year", "side"], "gross_profit_margin", {"median_margin": 0.5})
+    wide = medians.groupBy("sector", "fiscal_year").pivot("side", ["now", "before"]).agg(F.first("median_margin"))
+    companies = matched.filter("side = 'now'").select("sector", "fiscal_year", "cik").distinct()
+    counted = companies.groupBy("sector", "fiscal_year").agg(F.count(F.lit(1)).alias("n_matched"))
     return (
-        _reported(history, first_year, last_year)
-        .filter(F.col("sector").isNotNull())
-        .groupBy("sector", "fiscal_year")
-        .agg(q.alias("q"), F.count(F.lit(1)).alias("n_companies"))
+        changes.join(wide, ["sector", "fiscal_year"], "left").join(counted, ["sector", "fiscal_year"], "left")
+        .withColumn("matched_change", F.col("now") - F.col("before"))
         .select(
-            "sector",
-            F.col("fiscal_year").cast("int"),
-            F.col("q")[0].alias("p25_margin"),
-            F.col("q")[1].alias("median_margin"),
-            F.col("q")[2].alias("p75_margin"),
-            (F.col("q")[2] - F.col("q")[0]).alias("iqr_margin"),
-            "n_companies",
+            "sector", "fiscal_year", "d_margin", F.coalesce("n_matched", F.lit(0)).alias("n_matched"), "matched_change",
+            (F.col("d_margin") - F.col("matched_change")).alias("composition_effect"),
         )
     )

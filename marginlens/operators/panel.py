@@ -180,7 +180,7 @@ def sector_year_panel(crosswalked: DataFrame, price_panel: DataFrame, fuel: str
         "lagged_energy_intensity",
         F.max(_ratio(F.col("energy_use"), F.col("output"))).over(previous_year),
     )
-    shock = F.broadcast(energy_price_shock(price_panel, fuel))
+    shock = energy_price_shock(price_panel, fuel)
     rows = (
         with_lag.filter(F.col("insolvencies").isNotNull() & F.col("energy_use").isNotNull())
         .join(shock, "year")

@@ -16,7 +16,7 @@ association only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.constants import (
@@ -49,11 +49,7 @@ def sector_fuel_panel(
     first_year: int = ANALYSIS_FIRST_YEAR,
     last_year: int = ANALYSIS_LAST_YEAR,
 ) -> DataFrame:
-    """Each sector's yearly margin change beside each fuel's yearly price change.
-
-    Price changes are one row per fuel and year of the annual panel, so the
-    broadcast side is bounded by fuels times years.
-    """
+    """Each sector's yearly margin change beside each fuel's yearly price change."""
     prices = price_changes.filter(
         F.col("fuel").isin(*fuels)
         & F.col("year").between(first_year, last_year)
@@ -62,7 +58,7 @@ def sector_fuel_panel(
     margins = margin_changes.filter(F.col("d_margin").isNotNull()).select(
         "sector", F.col("fiscal_year").alias("year"), "d_margin"
     )
-    return margins.join(F.broadcast(prices), "year").select(
+    return margins.join(prices, "year").select(
         "sector", "fuel", F.col("year").cast("int"), "d_margin", "d_price", "pct_price"
     )
 
@@ -74,6 +70,54 @@ def sector_fuel_correlation(panel: DataFrame) -> DataFrame:
     )
 
 
+def _incomplete_beta(x: Column, other: Column, a: Column, b: Column, beta: Column, terms: int = 300) -> Column:
+    """Regularised incomplete beta function at ``x`` (``other`` = 1 - x), by its series of positive terms."""
+
+    def add(total: Column, k: Column) -> Column:
+        term = total["term"] * x * (a + b + k) / (a + 1 + k)
+        return F.struct(term.alias("term"), (total["total"] + term).alias("total"))
+
+    one = F.lit(1.0)
+    series = F.aggregate(F.sequence(F.lit(0), F.lit(terms)), F.struct(one.alias("term"), one.alias("total")), add, lambda t: t["total"])
+    return F.pow(x, a) * F.pow(other, b) / (a * beta) * series
+
+
+def correlation_p_value(r: Column, n: Column) -> Column:
+    """Two-sided probability that ``n`` unrelated pairs correlate at least as strongly as ``r``.
+
+    This is Student's t test with n - 2 degrees of freedom.  NULL below three pairs or without ``r``.
+    """
+    half, freedom = F.lit(0.5), (n - 2).cast("double")
+    start = F.when(freedom % 2 == 1, 0.5).otherwise(1.0)
+    beta = F.aggregate(  # of freedom / 2 and 1/2, by recurrence from 1/2 or 1
+        F.sequence(F.lit(0), F.greatest(F.floor((freedom - 1) / 2), F.lit(0)).cast("int")),
+        F.when(freedom % 2 == 1, F.pi()).otherwise(2.0),
+        lambda value, k: F.when(k == 0, value).otherwise(value * (start + k - 1) / (start + k - 0.5)),
+    )
+    size = F.least(F.abs(r), F.lit(1.0))
+    explained, rest = size * size, (1 - size) * (1 + size)
+    near = 1 - _incomplete_beta(explained, rest, half, freedom / 2, beta)
+    return F.when(r.isNotNull() & (n >= 3), F.when(explained < 0.2, near).otherwise(_incomplete_beta(rest, explained, freedom / 2, half, beta)))
+
+
+def sensitivity_significance(correlations: DataFrame) -> DataFrame:
+    """Which sector-fuel correlations are stronger than chance gives among so many.
+
+    Adds each correlation's p-value and the one adjusted for testing all pairs at
+    once (false discovery rate after Benjamini and Hochberg).  The window over the
+    whole table holds one row per sector and fuel.
+    """
+    tested = correlations.withColumn("p_value", correlation_p_value(F.col(CORR), F.col("n_years")))
+    by_p = Window.partitionBy().orderBy(F.col("p_value").asc_nulls_last())
+    placed = tested.withColumns({"_m": F.count("p_value").over(Window.partitionBy()), "_i": F.row_number().over(by_p)})
+    onward = by_p.rowsBetween(0, Window.unboundedFollowing)
+    least = F.min(F.col("p_value") * F.col("_m") / F.col("_i")).over(onward)
+    return placed.select(
+        "sector", "fuel", "n_years", CORR, "p_value",
+        F.when(F.col("p_value").isNotNull(), F.least(least, F.lit(1.0))).alias("adjusted_p_value"),
+    )
+
+
 def level_sensitivity(panel: DataFrame, fuels=LEVEL_SENSITIVITY_FUELS) -> DataFrame:
     """Margin change per unit of price change for selected fuels, with the correlation."""
     return (

@@ -286,6 +286,11 @@ def pre_post_shock(spark: SparkSession, base_dir: str) -> DataFrame:
     return mk.pre_post_shock(mk.sector_median_margin(_history(spark, base_dir)))
 
 
+def composition_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sector's yearly margin change within the same companies, and the effect of who reports."""
+    return mk.composition_effect(_history(spark, base_dir))
+
+
 # -- prices --------------------------------------------------------------------------------
 
 
@@ -365,6 +370,11 @@ def sector_fuel_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     return sn.sector_fuel_correlation(_sensitivity_panel(spark, base_dir))
 
 
+def sensitivity_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which sector-fuel correlations are stronger than chance gives among so many."""
+    return sn.sensitivity_significance(sector_fuel_correlation(spark, base_dir))
+
+
 def level_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Margin change per unit of crude oil, natural gas and electricity price change."""
     return sn.level_sensitivity(_sensitivity_panel(spark, base_dir))

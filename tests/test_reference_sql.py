@@ -23,6 +23,7 @@ CASES = {
     "margin_vs_prices": H.MARGIN_VS_PRICES_SQL,
     "indexed_series": H.INDEXED_SERIES_SQL,
     "pre_post_shock": H.PRE_POST_SHOCK_SQL,
+    "composition_effect": H.COMPOSITION_EFFECT_SQL,
     "exposure_baskets": H.EXPOSURE_BASKETS_SQL,
     "history_quality_report": H.HISTORY_QUALITY_REPORT_SQL,
     "sector_margin_dispersion": H.SECTOR_MARGIN_DISPERSION_SQL,

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marginlens.operators import panel as pn
 from marginlens.operators import sensitivity as sn
@@ -187,3 +188,29 @@ def test_lagged_intensity_is_previous_calendar_year(spark):
         ("Retail", 2020): (1.0, None),
         ("Retail", 2021): (0.5, None),
     }
+
+
+def test_correlation_p_values_match_closed_forms_and_numeric_integration(spark):
+    """Three pairs follow an arc sine, four a straight line; others are integrated here."""
+    cases = [(r, n) for n in (3, 4, 5, 10, 16, 41) for r in (-1.0, -0.93, -0.45, 0.0, 0.1, 0.44, 0.7, 0.999, 1.0)]
+    df = spark.createDataFrame([*cases, (None, 9), (0.5, 2)], "r double, n long")
+    got = {(x.r, x.n): x.p for x in df.select("r", "n", sn.correlation_p_value(F.col("r"), F.col("n")).alias("p")).collect()}
+    assert got.pop((None, 9)) is None and got.pop((0.5, 2)) is None
+
+    def tail(r, n):
+        angles = np.linspace(np.arcsin(abs(r)), np.pi / 2, 200_001)
+        return np.trapezoid(np.cos(angles) ** (n - 3), angles)
+
+    for (r, n), p in got.items():
+        assert p == pytest.approx(tail(r, n) / tail(0.0, n), rel=1e-6, abs=1e-15)
+        if n == 4:
+            assert p == pytest.approx(1 - abs(r), abs=1e-12)
+
+
+def test_adjusted_p_values_follow_the_step_up_rule(spark):
+    """With four pairs each, p is 1 - |r|: 0.01, 0.04, 0.04 and 0.5, and one untested row."""
+    rows = [("a", "x", 4, 0.99), ("b", "x", 4, -0.96), ("c", "x", 4, 0.96), ("d", "x", 4, 0.5), ("e", "x", 2, None)]
+    df = spark.createDataFrame(rows, f"sector string, fuel string, n_years long, {sn.CORR} double")
+    got = {x.sector: x.adjusted_p_value for x in sn.sensitivity_significance(df).collect()}
+    assert got.pop("e") is None
+    assert got == pytest.approx({"a": 0.04, "b": 0.16 / 3, "c": 0.16 / 3, "d": 0.5})
