@@ -40,6 +40,10 @@ class Encoder:
         #: Words that hold it are encoded alone, and all of them are if there is no such character.
         alone = {x: self._plain.encode(f" {x}", add_special_tokens=False).ids for x in "|~^#"}
         self._mark, self._mark_id = next(((x, ids[0]) for x, ids in alone.items() if len(ids) == 1), ("", -1))
+        #: Whether an id stands for a token that begins with a space; some tokenizers drop spaces and have none.
+        self._opens = np.zeros(self._plain.get_vocab_size(), bool)
+        self._opens[[i for x, i in self._plain.get_vocab().items() if x.startswith("\u0120")]] = True
+        self._spaced = int(self._opens[self._plain.encode(" a b", add_special_tokens=False).ids].sum()) == 2
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -52,17 +56,19 @@ class Encoder:
         if len(self._known) + len(fresh) > REMEMBERED:
             self._known.clear()
             fresh = words
-        odd = [x for x in fresh if self._mark in x]
+        odd = [x for x in fresh if self._mark in x or x != x.strip() or not x]
         self._known.update(zip(odd, self._encode([" " + x for x in odd]), strict=True))
         rest = list(fresh.difference(odd))
         for start in range(0, len(rest), 1000):
             part = rest[start : start + 1000]
+            if self._spaced and not self._spans and self._learn_plain(part):
+                continue
             text = "".join([f" {x} {self._mark}" for x in part])
             if self._spans:
                 found = self._plain.encode(text, add_special_tokens=False)
                 values, ids = np.array(found.offsets, ID), np.array(found.ids)
             else:
-                values = ids = np.array(self._plain.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID)
+                values = ids = np.array(self._encode_fast(text), ID)
             ends = np.flatnonzero(ids == self._mark_id)
             begins = np.append(0, ends[:-1] + 1)
             if self._spans:
@@ -70,6 +76,19 @@ class Encoder:
             width, data = values.strides[0], values.tobytes()
             self._known.update(zip(part, [data[i:j] for i, j in zip((begins * width).tolist(), (ends * width).tolist(), strict=True)], strict=True))
 
+    def _learn_plain(self, words: list[str]) -> bool:
+        """Learn words from one text without marks, if each of them begins with a token that holds its space."""
+        ids = np.array(self._encode_fast(" " + " ".join(words)), ID)
+        begins = np.flatnonzero(self._opens[ids])
+        if len(begins) != len(words) or begins[0]:
+            return False
+        at, data = (begins * ID.itemsize).tolist(), ids.tobytes()
+        self._known.update(zip(words, [data[i:j] for i, j in zip(at, [*at[1:], len(data)], strict=True)], strict=True))
+        return True
+
+    def _encode_fast(self, text: str) -> list[int]:
+        return self._plain.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _cut(self, texts: list[str | None]) -> list[list[str] | None]:
         """The words of each text, known from here on; None for a text that is encoded whole."""
         cut = [None if not x or "  " in x else x.split(" ") for x in texts]
@@ -81,7 +100,7 @@ class Encoder:
         cut = self._cut(texts)
         firsts = iter(self._encode([x if c is None else c[0] for x, c in zip(texts, cut, strict=True) if x]))
         known = self._known
-        return [b"" if not x else next(firsts) + b"".join([known[w] for w in c[1:]] if c else []) for x, c in zip(texts, cut, strict=True)]
+        return [b"" if not x else next(firsts) + b"".join(map(known.__getitem__, c[1:]) if c else ()) for x, c in zip(texts, cut, strict=True)]
 
     def spans(self, texts: list[str | None]) -> list[np.ndarray]:
         """Start and end (in characters) of every token of each text, white space included."""
