@@ -18,26 +18,32 @@ SPACE = r"[\x20\x09-\x0D]+"
 LEAST_WORDS = 20
 #: Share of words in repeated eight-word windows, in percent, above which a document is rejected.
 MOST_REPEATED = 30
-#: A line is frequent when it stands in this many different documents of its host, and in this share of them.
+#: A line is frequent when it stands in this many different documents of its host, however many the host has.
 LINE_DOCUMENTS = 10
-LINE_SHARE = 0.01
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_ADDED = (*_MEASURES, "base_failed", "kept", "frequent_lines", "line_host", "measures", "remaining")
+_ADDED = (*_MEASURES, "base_failed", "kept", "frequent_lines", "line_host", "text_id", "measures", "remaining")
 
 
 def frequent_lines(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Lines above the limits: ``line_host``, ``line`` (hash of the trimmed lower-case line) and ``documents``.
+    """The frequent lines of each text that has any: ``line_host``, ``text_id`` and ``frequent_lines``.
 
-    Documents with equal texts count once, and a line counts only where it makes up at most a fifth of its
-    document: the lines of a text that was copied with small changes are its content, not a host's furniture.
-    A null host is a host of its own, the empty name.
+    Lines are given by the hash of the trimmed lower-case line, texts by their hash.  Documents with equal texts
+    count once, and a line counts only where it makes up at most a fifth of its document: the lines of a text
+    that was copied with small changes are its content, not a host's furniture.  A null host is a host of its
+    own, the empty name.
     """
-    texts = docs.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("line_host"), F.coalesce("text", F.lit("")).alias("text"))
-    minor = F.filter(F.split("text", "\n"), lambda x: (F.length(x) * 5 <= F.length("text")) & x.rlike(r"[^\x20\x09-\x0D]"))
-    lines = texts.select("line_host", F.xxhash64("text").alias("id"), F.explode(F.array_distinct(F.transform(minor, line_hash))).alias("line"))
-    counted = lines.distinct().groupBy("line_host", "line").agg(F.count("*").alias("documents")).filter(F.col("documents") >= LINE_DOCUMENTS)
-    hosts = texts.select("line_host", F.xxhash64("text").alias("id")).distinct().groupBy("line_host").agg(F.count("*").alias("all"))
-    return counted.join(hosts, "line_host").filter(F.col("documents") >= LINE_SHARE * F.col("all")).drop("all")
+    text = F.coalesce("text", F.lit(""))
+    minor = F.filter(F.split(text, "\n"), lambda x: (F.length(x) * 5 <= F.length(text)) & x.rlike(r"[^\x20\x09-\x0D]"))
+    whole = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    texts = docs.select(
+        _host(host).alias("line_host"), F.xxhash64(text).alias("text_id"),
+        F.array_distinct(F.transform(whole, line_hash)).alias("lines"), F.array_distinct(F.transform(minor, line_hash)).alias("minor"),
+    )
+    texts = stored(texts, "text-lines")
+    counted = texts.select("line_host", "text_id", F.explode("minor").alias("line")).distinct().groupBy("line_host", "line").count()
+    frequent = small_side(stored(counted.filter(F.col("count") >= LINE_DOCUMENTS).select("line_host", "line"), "frequent-lines"))
+    held = texts.select("line_host", "text_id", F.explode("lines").alias("line")).join(frequent, ["line_host", "line"])
+    return held.groupBy("line_host", "text_id").agg(F.collect_set("line").alias("frequent_lines"))
 
 
 def with_line_rules(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -45,19 +51,15 @@ def with_line_rules(docs: DataFrame, host: str = "source") -> DataFrame:
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (too
     short or too repetitive) and ``kept`` (also enough words left without frequent lines); input columns with
-    these names, or the working names frequent_lines, line_host, measures and remaining, are replaced.  The
+    these names, or the working names frequent_lines, line_host, text_id, measures and remaining, are replaced.  The
     measures refer to the whole text, before the removal.  A null text stays null and has no words.
     """
     docs = docs.drop(*_ADDED)
-    lines = stored(frequent_lines(docs, host), "frequent-lines")
-    by_host = lines.groupBy("line_host").agg(F.collect_list("line").alias("frequent_lines"))
-    if lines.count() <= 200_000:
-        by_host = small_side(stored(by_host, "host-lines"))
+    lines = small_side(stored(frequent_lines(docs, host), "lines-of-texts"))
     text = F.coalesce("text", F.lit(""))
-    joined = docs.withColumn("line_host", F.coalesce(F.col(host).cast("string"), F.lit(""))).join(by_host, "line_host", "left")
-    found = F.exists(F.split("text", "\n"), lambda x: F.array_contains("frequent_lines", line_hash(x)))
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("frequent_lines", line_hash(x))), "\n")
-    judged = joined.withColumns({"measures": _measures(text), "remaining": F.when(F.col("frequent_lines").isNotNull() & found, rest)})
+    joined = docs.withColumns({"line_host": _host(host), "text_id": F.xxhash64(text)}).join(lines, ["line_host", "text_id"], "left")
+    rest = F.array_join(F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("frequent_lines", line_hash(x))), "\n")
+    judged = joined.withColumns({"measures": _measures(text), "remaining": F.when(F.col("frequent_lines").isNotNull(), rest)})
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     left = F.when(F.col("remaining").isNull(), F.col("n_words")).otherwise(F.size(split_words(F.col("remaining"), SPACE)))
     columns = [F.coalesce("remaining", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
@@ -73,6 +75,10 @@ def documents_judged(spark: SparkSession, folder: str) -> DataFrame:
     return with_line_rules(documents(spark, folder).select("doc_id", "text", "source")).drop("text", "source")
 
 
+def _host(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
 def line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(line)))
 

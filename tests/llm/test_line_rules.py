@@ -46,6 +46,13 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     assert all(got[80 + k].kept and got[80 + k].text == own(999, 100) for k in range(40))
 
 
+def test_the_limit_does_not_rise_with_the_host(spark):
+    own = lambda k: " ".join(f"w{k}x{j}" for j in range(60))
+    rows = [(k, f"Home | News\n{own(k)}" if k < 12 else own(k), "a") for k in range(4000)]
+    got = {r.doc_id: r for r in with_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(got[k].text == own(k) and got[k].kept for k in range(4000))
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, None, 1), (1, "", "s", 2), (1, "", "s", 2)], "doc_id long, text string, source string, kept int")
     got = with_line_rules(docs)
