@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,13 +44,18 @@ def byte_balanced(docs: DataFrame, shards: int) -> DataFrame:
     )
     middle = 2 * (F.col("bytes_before") + F.col("part_bytes")) + F.col("shard_bytes")
     cut = summed.join(F.broadcast(before), "shard_part").withColumns({
-        "shard": F.floor(middle.cast("decimal(38,0)") * shards / max(1, 2 * total)).cast("int"),
+        "shard": _shard(middle, shards, total).cast("int"),
         "row": F.col("rows_before") + F.col("part_rows"),
     })
     firsts = small_side(stored(cut.groupBy("shard").agg(F.min("row").alias("first_row")), "shard-starts"))
     return cut.join(firsts, "shard").select(*docs.columns, "shard", (F.col("row") - F.col("first_row")).alias("slot"), "shard_bytes")
 
 
+def _shard(middle: Column, shards: int, total: int) -> Column:
+    """The shard of a document from twice its middle byte, by whole-number division: a quotient would be rounded."""
+    return F.call_function("div", middle.cast("decimal(20,0)") * F.lit(shards).cast("decimal(10,0)"), F.lit(max(1, 2 * total)).cast("decimal(20,0)"))
+
+
 def documents_sharded(spark: SparkSession, folder: str) -> DataFrame:
     """Put all documents into eight shards of equal bytes and list their places."""
     return byte_balanced(documents(spark, folder).select("doc_id", "text"), 8).select(

@@ -4,10 +4,11 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marginlens.llm.packing import packed, power_of_two_lengths
-from marginlens.llm.sharding import byte_balanced
+from marginlens.llm.sharding import _shard, byte_balanced
 from marginlens.llm.token_counts import attribute, section_tokens
 from marginlens.llm.tokens import tokenizer_path
 
@@ -61,6 +62,13 @@ def test_shards_are_contiguous_gapless_and_balanced(docs, shards):
     assert byte_balanced(docs.limit(0), shards).count() == 0
 
 
+def test_short_last_documents_of_large_tables_stay_in_the_last_shard(spark):
+    for total in (5 * 10**8, 3 * 10**10, 10**15):
+        middles = [0, 1, total // 4 - 1, total // 4, 2 * total - 11, 2 * total - 1]
+        rows = spark.createDataFrame([(x,) for x in middles], "middle long").select("middle", _shard(F.col("middle"), 8, total).alias("shard"))
+        assert {r.middle: r.shard for r in rows.collect()} == {x: x * 8 // (2 * total) for x in middles}
+
+
 def test_line_counts_add_up_to_the_tokens_of_whole_texts(docs):
     path = tokenizer_path("byte_bpe_50k.json")
     whole = Tokenizer.from_file(path)
