@@ -66,8 +66,10 @@ def differing_records(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """Audit two replicas given by their record digests (as from page_records).
 
     Returns a row for each record that differs: ``warc_file``, ``offset``, ``record_id``, ``status`` (``changed``,
-    ``missing`` in the second replica, or ``extra`` there), ``our_digest`` and ``their_digest``.  Empty replicas
-    are allowed.  Extra columns are ignored.
+    ``missing`` in the second replica, ``extra`` there, or ``moved``: sound, but at another offset, as behind a
+    lost or lengthened record), ``our_digest``, ``their_digest`` and ``their_offset``.  ``offset`` is ours, or theirs
+    for an extra record.  Changed records are known by their ``record_id``, those without one by their offset.
+    Empty replicas are allowed.  Extra columns are ignored.
     """
     columns = ["warc_file", "offset", "length", "record_id", "digest"]
     ours, theirs = (stored(x.select(columns), "record-digests") for x in (ours, theirs))
@@ -86,15 +88,38 @@ def differing_records(ours: DataFrame, theirs: DataFrame) -> DataFrame:
         both = a.join(b.withColumnRenamed("hash", "other"), ["warc_file", "node"], "full")
         branches = stored(both.filter(~F.col("hash").eqNullSafe(F.col("other"))).select("warc_file", "node"), "differing-nodes")
 
-    a, b = (
-        x.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(branches, ["warc_file", "node"], "left_semi")
-        .groupBy("warc_file", "offset").agg(F.min("record_id").alias("record_id"), F.concat_ws("+", F.sort_array(F.collect_list("digest"))).alias("digest"))
+    ours, theirs = (
+        x.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(branches, ["warc_file", "node"], "left_semi").drop("node")
         for x in (ours, theirs)
     )
-    both = a.withColumnRenamed("digest", "our_digest").join(
-        b.select("warc_file", "offset", F.col("record_id").alias("their_id"), F.col("digest").alias("their_digest")), ["warc_file", "offset"], "full"
-    )
-    status = F.when(F.col("their_digest").isNull(), "missing").when(F.col("our_digest").isNull(), "extra").otherwise("changed")
-    return both.filter(~F.col("our_digest").eqNullSafe(F.col("their_digest"))).select(
-        "warc_file", "offset", F.coalesce("record_id", "their_id").alias("record_id"), status.alias("status"), "our_digest", "their_digest"
+    both = _paired(ours, theirs, ["offset", "length", "digest"]).filter("our is null or their is null")
+    both = stored(_paired(*_sides(both), ["record_id", "digest"]), "moved-records")
+    moved = both.filter("our is not null and their is not null").withColumn("status", F.lit("moved"))
+    rest = _sides(both.filter("our is null or their is null"))
+    rest = _paired(*(x.withColumn("place", F.when(F.col("record_id").isNull(), F.col("offset"))) for x in rest), ["record_id", "place"])
+    status = F.when(F.col("their").isNull(), "missing").when(F.col("our").isNull(), "extra").otherwise("changed")
+    return moved.unionByName(rest.withColumn("status", status)).select(
+        "warc_file", F.coalesce("our.offset", "their.offset").alias("offset"), F.coalesce("our.record_id", "their.record_id").alias("record_id"),
+        "status", F.col("our.digest").alias("our_digest"), F.col("their.digest").alias("their_digest"), F.col("their.offset").alias("their_offset"),
     )
+
+
+def _paired(ours: DataFrame, theirs: DataFrame, keys: list[str]) -> DataFrame:
+    """Records of two replicas side by side (``warc_file``, ``our``, ``their``) where file and keys are equal.
+
+    Nulls are equal.  Among records with equal keys the first goes with the first, and so on; one without
+    a partner stands alone.
+    """
+    def numbered(records: DataFrame, name: str) -> DataFrame:
+        key = F.struct("warc_file", *keys)
+        turn = F.row_number().over(Window.partitionBy("warc_file", *keys).orderBy("offset", "digest"))
+        return records.select(F.struct(key.alias("key"), turn.alias("turn")).alias("pair"), F.struct("offset", "length", "record_id", "digest").alias(name))
+
+    a, b = numbered(ours, "our"), numbered(theirs, "their").withColumnRenamed("pair", "other")
+    both = a.join(b, a["pair"].eqNullSafe(b["other"]), "full")
+    return both.select(F.coalesce("pair", "other")["key"]["warc_file"].alias("warc_file"), "our", "their")
+
+
+def _sides(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of each replica that stand alone or in pairs."""
+    return tuple(both.filter(F.col(x).isNotNull()).select("warc_file", f"{x}.*") for x in ("our", "their"))

@@ -35,6 +35,16 @@ def test_exactly_the_differing_records_are_found(pages, monkeypatch, size):
     assert {r.status for r in fixity.differing_records(theirs, ours).collect()} == {"extra", "changed"}
 
 
+def test_records_behind_a_lost_or_longer_one_are_moved(pages):
+    ours = fixity.page_records(pages)
+    longer = F.when(F.col("page_id") == 700, F.concat("html", F.lit("more"))).otherwise(F.col("html"))
+    theirs = fixity.page_records(pages.filter("page_id is null or page_id <> 200").withColumn("html", longer))
+    got = {(r.record_id, r.status): r for r in fixity.differing_records(ours, theirs).collect()}
+    assert {x for x in got if x[1] != "moved"} == {(200, "missing"), (700, "changed")}
+    assert {k for k, status in got if status == "moved"} == {*range(201, 500), *range(701, 1000)}
+    assert all(r.their_offset == r.offset + 4 for (k, _), r in got.items() if k > 700)
+
+
 def test_equal_and_empty_replicas(pages):
     ours = fixity.page_records(pages)
     assert fixity.differing_records(ours, ours).count() == 0
