@@ -66,6 +66,17 @@ def iban(text: str) -> bool:
     return int("".join(str(int(x, 36)) for x in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _iban_end(text: str, start: int, longest: int) -> int | None:
+    """End of the account number that starts here: the last end of a word or group where its check sum holds.
+
+    Words in capitals may follow the number, and look like more groups of it.
+    """
+    for end in range(longest, start + 14, -1):
+        if not text[end : end + 1].isalnum() and text[end - 1] != " " and len(text[start:end].replace(" ", "")) >= 15 and iban(text[start:end]):
+            return end
+    return None
+
+
 def _digits(text: str) -> str:
     return "".join(x for x in text if x in "0123456789")
 
@@ -74,7 +85,7 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every item in a text, in code points, by start and then kind.
 
     Items of one kind never overlap: the leftmost is taken and the search goes on behind it, also where the
-    item fails its validation.
+    item fails its validation; only behind a wrong IBAN it goes on at once, as another may follow directly.
     """
     found: list[tuple[str, int, int]] = []
     done = dict.fromkeys(KINDS, 0)
@@ -109,8 +120,8 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
             if (at == 0 or not text[at - 1].isalnum()) and (m := _KEY.match(text, at)):
                 take("secret", *m.span())
         elif anchor == "iban":
-            if m := _IBAN.match(text, after):
-                take("account", *m.span(1), iban(m[1]))
+            if (m := _IBAN.match(text, after)) and (end := _iban_end(text, *m.span(1))):
+                take("account", m.start(1), end)
         elif anchor == "account":
             if m := _ACCOUNT.match(text, after):
                 take("account", *m.span(1))

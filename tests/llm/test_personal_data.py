@@ -49,6 +49,10 @@ def test_fixed_kinds_equal_a_plain_search_on_random_text():
         ("see ftp://me:pw@host.org/", ["me:pw"]),
         ("IBAN: GB82 WEST 1234 5698 7654 32.", ["GB82 WEST 1234 5698 7654 32"]),
         ("IBAN: GB83 WEST 1234 5698 7654 32.", []),
+        ("IBAN: DE89 3704 0044 0532 0130 00 BIC: COBADEFF", ["DE89 3704 0044 0532 0130 00"]),
+        ("IBAN: DE88 3704 0044 0532 IBAN GB82 WEST 1234 5698 7654 32", ["GB82 WEST 1234 5698 7654 32"]),
+        ("IBAN DE89370400440532013000 BIC COBADEFFXXX", ["DE89370400440532013000"]),
+        ("IBAN: GB82 WEST 1234 5698 7654 32 SWIFT CODE WESTGB2L", ["GB82 WEST 1234 5698 7654 32"]),
         ("Account no. 1234-5678 closed", ["1234-5678"]),
         ("the account of 1990 and a token gesture", []),
     ],
