@@ -20,6 +20,8 @@ LEAST_WORDS = 20
 MOST_REPEATED = 30
 #: A line is frequent when it stands in this many different documents of its host, however many the host has.
 LINE_DOCUMENTS = 10
+#: Five-word runs by which a text is compared with the others of its host: those with the smallest hashes.
+SKETCH = 64
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _ADDED = (*_MEASURES, "base_failed", "kept", "frequent_lines", "line_host", "text_id", "measures", "remaining")
 
@@ -28,22 +30,29 @@ def frequent_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     """The frequent lines of each text that has any: ``line_host``, ``text_id`` and ``frequent_lines``.
 
     Lines are given by the hash of the trimmed lower-case line, texts by their hash.  Documents with equal texts
-    count once, and a line counts only where it makes up at most a fifth of its document: the lines of a text
-    that was copied with small changes are its content, not a host's furniture.  A null host is a host of its
-    own, the empty name.
+    count once, and so do near copies, whose common lines are their content and not a host's furniture: a
+    text counts if at least a quarter of its five-word runs stand in no text of the host that comes before it,
+    in the order of the hashes.  The share is exact for up to SKETCH runs and estimated from as many for longer
+    texts.  A null host is a host of its own, the empty name.
     """
     text = F.coalesce("text", F.lit(""))
-    minor = F.filter(F.split(text, "\n"), lambda x: (F.length(x) * 5 <= F.length(text)) & x.rlike(r"[^\x20\x09-\x0D]"))
-    whole = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    texts = docs.select(
-        _host(host).alias("line_host"), F.xxhash64(text).alias("text_id"),
-        F.array_distinct(F.transform(whole, line_hash)).alias("lines"), F.array_distinct(F.transform(minor, line_hash)).alias("minor"),
-    )
-    texts = stored(texts, "text-lines")
-    counted = texts.select("line_host", "text_id", F.explode("minor").alias("line")).distinct().groupBy("line_host", "line").count()
-    frequent = small_side(stored(counted.filter(F.col("count") >= LINE_DOCUMENTS).select("line_host", "line"), "frequent-lines"))
-    held = texts.select("line_host", "text_id", F.explode("lines").alias("line")).join(frequent, ["line_host", "line"])
-    return held.groupBy("line_host", "text_id").agg(F.collect_set("line").alias("frequent_lines"))
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    texts = docs.select(_host(host).alias("line_host"), F.xxhash64(text).alias("text_id"), text.alias("text"))
+    every = texts.select("line_host", "text_id", F.explode(F.array_distinct(F.transform(lines, line_hash))).alias("line"))
+    every = stored(every.distinct(), "text-lines")
+    shared = small_side(stored(_often(every), "shared-lines"))
+    held = stored(every.join(shared, ["line_host", "line"]), "texts-of-lines")
+
+    holders = small_side(stored(held.select("line_host", "text_id").distinct(), "line-holders"))
+    runs = let(split_words(F.col("text"), SPACE), lambda words: F.slice(F.sort_array(F.array_distinct(window_hashes(words, 5))), 1, SKETCH))
+    # a text too short for a run is its own
+    runs = let(runs, lambda x: F.when(F.size(x) > 0, x).otherwise(F.array("text_id")))
+    found = stored(texts.join(holders, ["line_host", "text_id"], "left_semi").select("line_host", "text_id", runs.alias("runs")), "text-runs")
+    found = found.select("line_host", F.struct("text_id", F.size("runs").alias("n")).alias("first"), F.explode("runs").alias("run"))
+    firsts = found.groupBy("line_host", "run").agg(F.min("first").alias("first")).groupBy("line_host", "first").count()
+    own = firsts.filter(4 * F.col("count") >= F.col("first.n")).select("line_host", "first.text_id")
+    frequent = small_side(stored(_often(held.join(small_side(stored(own, "own-texts")), ["line_host", "text_id"], "left_semi")), "frequent-lines"))
+    return held.join(frequent, ["line_host", "line"]).groupBy("line_host", "text_id").agg(F.collect_list("line").alias("frequent_lines"))
 
 
 def with_line_rules(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -75,6 +84,11 @@ def documents_judged(spark: SparkSession, folder: str) -> DataFrame:
     return with_line_rules(documents(spark, folder).select("doc_id", "text", "source")).drop("text", "source")
 
 
+def _often(held: DataFrame) -> DataFrame:
+    """Lines that enough texts of their host hold, from distinct rows of host, text and line."""
+    return held.groupBy("line_host", "line").count().filter(F.col("count") >= LINE_DOCUMENTS).select("line_host", "line")
+
+
 def _host(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 

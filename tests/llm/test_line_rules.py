@@ -53,6 +53,19 @@ def test_the_limit_does_not_rise_with_the_host(spark):
     assert all(got[k].text == own(k) and got[k].kept for k in range(4000))
 
 
+def test_long_notices_go_and_the_lines_of_near_copies_stay(spark):
+    own = lambda k, n: " ".join(f"w{k}x{j}" for j in range(n))
+    notice, body = own("notice", 60), [own(f"body{j}", 30) for j in range(8)]
+    rows = [(k, f"{own(k, 70)}\n{notice}\n{own(-k - 1, 70)}", "a") for k in range(12)]
+    rows += [(20 + k, f"{notice}\n{own(20 + k, 40)}", "b") for k in range(12)]
+    for k in range(300):  # copies with one word changed in one of their lines
+        changed = [x.replace(f"x{k % 29} ", f"y{k} ") if j == k % 8 else x for j, x in enumerate(body)]
+        rows.append((100 + k, "\n".join(changed), "a"))
+    got = {r.doc_id: r for r in with_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(notice not in got[k].text and got[k].kept for k in [*range(12), *range(20, 32)])
+    assert all(got[k].text == text for k, text, _ in rows if k >= 100)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, None, 1), (1, "", "s", 2), (1, "", "s", 2)], "doc_id long, text string, source string, kept int")
     got = with_line_rules(docs)
