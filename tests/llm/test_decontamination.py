@@ -59,5 +59,12 @@ def test_changed_passages_and_odd_rows(spark):
     got = benchmark_passages(docs, bench).collect()
     assert len({(r.doc_id, r.item_id) for r in got}) == len(got)
     assert {(r.doc_id, r.item_id) for r in got} == similar_pairs(texts, items) | {(None, 4)}
-    assert {r.doc_id for r in without_benchmark(docs, bench).collect()} == set(texts) - {r.doc_id for r in got} | {None}
+    assert {r.doc_id for r in without_benchmark(docs, bench).collect()} == set(texts) - {r.doc_id for r in got}
     assert benchmark_passages(docs.limit(0), bench).count() == benchmark_passages(docs, bench.limit(0)).count() == 0
+
+
+def test_each_row_is_judged_by_its_own_text(spark):
+    passage = " ".join(f"word{k}" for k in range(30))
+    rows = [(None, passage), (None, "clean"), (1, passage), (1, "clean as well"), (2, None)]
+    left = without_benchmark(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(None, "clean"), (1, "clean as well"), (2, None)}
