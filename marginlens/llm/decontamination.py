@@ -95,24 +95,24 @@ def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
 def simhash(shingles: Column) -> Column:
     """64-bit fingerprint: each bit is the one that most shingles have there.
 
-    Four bits at a time are counted in the four 16-bit fields of a long, for up to 65,535 shingles; longer
-    arrays are thinned out evenly to that number.
+    Four bits at a time are counted in the four 16-bit fields of a long, for up to 65,535 shingles; for longer
+    arrays two at a time in 32-bit fields.
     """
-    step = F.ceil(F.size(shingles) / 65535).cast("int")
-    some = F.when(F.size(shingles) <= 65535, shingles).otherwise(F.filter(shingles, lambda _, k: k % step == 0))
-    ones = F.lit(0x0001000100010001)
 
-    def fields(values: Column) -> Column:
-        def four_bits(shift: Column) -> Column:
+    def counted(values: Column, width: int) -> Column:
+        fields = range(64 // width)
+        ones = F.lit(sum(1 << width * j for j in fields))
+
+        def some_bits(shift: Column) -> Column:
             counts = F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a + F.call_function("shiftrightunsigned", x, shift).bitwiseAND(ones))
             return let(counts, lambda c: _sum([
-                F.when(2 * F.shiftrightunsigned(c, 16 * j).bitwiseAND(F.lit(65535)) > F.size(values), F.call_function("shiftleft", F.lit(1).cast("long"), shift + 16 * j))
-                .otherwise(F.lit(0).cast("long")) for j in range(4)
+                F.when(2 * F.shiftrightunsigned(c, width * j).bitwiseAND(F.lit(2**width - 1)) > F.size(values), F.call_function("shiftleft", F.lit(1).cast("long"), shift + width * j))
+                .otherwise(F.lit(0).cast("long")) for j in fields
             ]))
 
-        return F.aggregate(F.transform(F.sequence(F.lit(0), F.lit(15)), four_bits), F.lit(0).cast("long"), lambda a, x: a.bitwiseOR(x))
+        return F.aggregate(F.transform(F.sequence(F.lit(0), F.lit(width - 1)), some_bits), F.lit(0).cast("long"), lambda a, x: a.bitwiseOR(x))
 
-    return let(some, fields)
+    return let(shingles, lambda x: F.when(F.size(x) <= 65535, counted(x, 16)).otherwise(counted(x, 32)))
 
 
 def _sum(parts: list[Column]) -> Column:

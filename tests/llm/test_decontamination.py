@@ -6,8 +6,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from marginlens.llm.decontamination import benchmark_passages, documents_with_benchmark_passages, without_benchmark
+from marginlens.llm.decontamination import benchmark_passages, documents_with_benchmark_passages, simhash, without_benchmark
 
 
 def shingles(text):
@@ -68,3 +69,11 @@ def test_each_row_is_judged_by_its_own_text(spark):
     rows = [(None, passage), (None, "clean"), (1, passage), (1, "clean as well"), (2, None)]
     left = without_benchmark(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, passage)], "item_id long, text string"))
     assert {(r.doc_id, r.text) for r in left.collect()} == {(None, "clean"), (1, "clean as well"), (2, None)}
+
+
+@pytest.mark.parametrize("n", [1000, 70_001])
+def test_fingerprints_count_every_shingle(spark, n):
+    hashes = F.transform(F.sequence(F.lit(1), F.lit(n)), lambda k: F.xxhash64(k))
+    row = spark.range(1).select(hashes.alias("hashes")).select("hashes", simhash(F.col("hashes")).alias("print")).first()
+    bits = [sum(x >> k & 1 for x in row.hashes) for k in range(64)]
+    assert row.print % 2**64 == sum(1 << k for k in range(64) if 2 * bits[k] > n)
