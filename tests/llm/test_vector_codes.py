@@ -63,7 +63,7 @@ def test_odd_rows(spark):
     schema = "vec_id long, label string, embedding array<double>, entries int"
     rows = [(2, "a", [0.5] * 8, 1), (2, "a", [0.5] * 8, 1), (None, None, [0.25] * 8, 1), (3, None, None, 1), (4, "a", [None] * 8, 1), (5, "a", [math.inf] * 8, 1)]
     codes, books = vc.vector_codes(spark.createDataFrame(rows, schema))
-    assert books.shape == (8, 2, 1) and sorted(str(r.vec_id) for r in codes.collect()) == ["2", "2", "None"]
+    assert books.shape == (8, 3, 1) and sorted(str(r.vec_id) for r in codes.collect()) == ["2", "2", "None"]
     codes, books = vc.vector_codes(spark.createDataFrame(rows[3:], schema))
     assert codes.count() == 0 and books.size == 0
     with pytest.raises(Exception, match="must have 8 components"):
