@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 # Unicode White_Space at either end of a string.
 _EDGE_SPACE = r"^(?U)\s+|(?U)\s+$"
-_MARKUP = r"(?s)<!--.*?-->|<[^>]*>"
+# What stands in a tag behind its name; a quoted attribute value may hold ">".
+TAG_REST = r"""(?:[^>=]++|=\s*(?:"[^"]*"|'[^']*')|=)*+>"""
+_MARKUP = rf"(?s)<!--.*?-->|<{TAG_REST}"
 
 # Numeric text a JSON value may carry: optional sign, digits, fraction, exponent.
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"

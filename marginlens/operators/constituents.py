@@ -113,7 +113,7 @@ def _smallest_ticker(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _valid_tables(pages: DataFrame) -> DataFrame:
+def valid_tables(pages: DataFrame) -> DataFrame:
     """Tables of valid pages, parsed once and kept in the shared folder, as several steps read them."""
     ensure_checkpoint_dir(pages.sparkSession)
     tables = _validated(pages).filter("is_valid")
@@ -177,7 +177,7 @@ def current_constituents(pages: DataFrame, check: bool = True) -> DataFrame:
 
 def constituent_changes(pages: DataFrame) -> DataFrame:
     """Companies that joined or left each url between consecutive valid snapshots."""
-    tables = _valid_tables(pages)
+    tables = valid_tables(pages)
     snaps = snapshots(tables)
     companies = snapshot_companies(tables).join(
         snaps.select("page_id", "snap_idx"), "page_id"
@@ -211,7 +211,7 @@ def constituent_changes(pages: DataFrame) -> DataFrame:
 
 def membership_spells(pages: DataFrame) -> DataFrame:
     """Maximal runs of consecutive valid snapshots of a url that all contain a company."""
-    tables = _valid_tables(pages)
+    tables = valid_tables(pages)
     companies = snapshot_companies(tables).join(
         snapshots(tables).select("page_id", "snap_idx", "is_last"), "page_id"
     )
@@ -227,7 +227,7 @@ def membership_spells(pages: DataFrame) -> DataFrame:
 
 def share_class_report(pages: DataFrame) -> DataFrame:
     """Companies listed under two or more tickers on the latest valid page of each url."""
-    tables = _valid_tables(pages)
+    tables = valid_tables(pages)
     latest = snapshots(tables).filter("is_last").select("page_id")
     listed = _page_rows(tables.join(latest, "page_id", "left_semi"))
     rows = listed.select("cik", "ticker").filter(F.col("ticker").isNotNull())

@@ -17,17 +17,17 @@ from marginlens.constants import (
     TAG_PRIORITY,
 )
 from marginlens.functions.text import cik_from_file_name, parse_int, parse_iso_date, parse_number
-from marginlens.schemas import FACT_COLUMNS
+from marginlens.schemas import FACT_COLUMNS, FACT_FIELDS
 from marginlens.sources.facts_json import explode_facts, latest_document_keys, wanted_fact_lists
 
 # Metric names in the margin history, and the fact-table metric each comes from.
 HISTORY_METRICS = (("revenue", "revenue"), ("gross_profit", "gross_profit"), ("cost_of_revenue", "cost"))
 
 
-def latest_fact_lists(docs: DataFrame, tags=TAG_PRIORITY) -> DataFrame:
+def latest_fact_lists(docs: DataFrame, tags=TAG_PRIORITY, fields=FACT_FIELDS) -> DataFrame:
     """Wanted fact lists of each company's latest document; superseded documents are never parsed."""
     keyed = docs.withColumn("cik", cik_from_file_name(F.col("file_name")))
-    return wanted_fact_lists(keyed.join(latest_document_keys(docs), ["cik", "doc_id"], "left_semi"), tags)
+    return wanted_fact_lists(keyed.join(latest_document_keys(docs), ["cik", "doc_id"], "left_semi"), tags, fields)
 
 
 def flatten_facts(docs: DataFrame, tags=TAG_PRIORITY) -> DataFrame:
@@ -110,7 +110,7 @@ def _only_clean_companies(grouped: DataFrame) -> DataFrame:
     return grouped.withColumn("_company_ok", company_ok).filter("_company_ok").drop("_ok", "_company_ok")
 
 
-def _fact_order():
+def fact_order():
     """Best first: lowest tag_rank, latest filed, latest end, smallest fact_pos."""
     return F.struct(
         F.col("tag_rank"),
@@ -120,36 +120,39 @@ def _fact_order():
     )
 
 
-def _fact_payload():
+def fact_payload(more=()):
+    """What a history keeps of a chosen fact."""
     return F.struct(
         F.col("value"),
         F.col("tag"),
         F.col("form"),
         F.col("filed_date").alias("filed"),
         F.col("end_date").alias("end"),
+        *more,
     )
 
 
-def choose_best(parsed: DataFrame, keys=("cik", "metric", "fiscal_year")) -> DataFrame:
+def choose_best(parsed: DataFrame, keys=("cik", "metric", "fiscal_year"), more=()) -> DataFrame:
     """One fact per key of clean companies, and the keys' parse flag.
 
-    Returns keys, value, tag, form, filed, end and ``_ok`` (all facts of the
-    key parse).  The choice is one aggregation that combines map-side.
+    Returns keys, value, tag, form, filed, end, the further fact columns named
+    by ``more`` and ``_ok`` (all facts of the key parse).  The choice is one
+    aggregation that combines map-side.
     """
     return (
         parsed.groupBy(*keys)
-        .agg(F.min_by(_fact_payload(), _fact_order()).alias("best"), F.bool_and("parse_ok").alias("_ok"))
-        .select(*keys, "best.value", "best.tag", "best.form", "best.filed", "best.end", "_ok")
+        .agg(F.min_by(fact_payload(more), fact_order()).alias("best"), F.bool_and("parse_ok").alias("_ok"))
+        .select(*keys, "best.*", "_ok")
     )
 
 
-def best_annual_fact(annual: DataFrame) -> DataFrame:
+def best_annual_fact(annual: DataFrame, more=()) -> DataFrame:
     """Chosen value per company, metric and fiscal year: tag priority beats recency.
 
     A company with any annual fact whose fy, val or filed does not parse is
-    left out entirely.
+    left out entirely.  ``more`` names further columns of the chosen fact.
     """
-    best = _only_clean_companies(choose_best(parsed_annual_facts(annual)))
+    best = _only_clean_companies(choose_best(parsed_annual_facts(annual), more=more))
     return best.filter(F.col("fiscal_year").isNotNull()).select(
         "cik",
         "metric",
@@ -159,19 +162,21 @@ def best_annual_fact(annual: DataFrame) -> DataFrame:
         "form",
         "filed",
         "end",
+        *more,
     )
 
 
-def align_metrics(best: DataFrame) -> DataFrame:
+def align_metrics(best: DataFrame, more=()) -> DataFrame:
     """Revenue, gross profit and cost of each company-year side by side.
 
     One aggregation over the long table replaces three joins onto a year spine;
-    years without any fact are not filled in.
+    years without any fact are not filled in.  Columns named by ``more`` are
+    carried along as ``<metric>_<column>``.
     """
     aggs = []
     for column, metric in HISTORY_METRICS:
         chosen = F.max(
-            F.when(F.col("metric") == metric, F.struct("value", "tag", "form", "filed"))
+            F.when(F.col("metric") == metric, F.struct("value", "tag", "form", "filed", *more))
         ).alias(column)
         aggs.append(chosen)
     wide = best.groupBy("cik", "fiscal_year").agg(*aggs)
@@ -182,6 +187,7 @@ def align_metrics(best: DataFrame) -> DataFrame:
             F.col(f"{column}.tag").alias(f"{column}_tag"),
             F.col(f"{column}.form").alias(f"{column}_form"),
             F.col(f"{column}.filed").alias(f"{column}_filed"),
+            *[F.col(f"{column}.{name}").alias(f"{column}_{name}") for name in more],
         ]
     return wide.select(*out)
 
@@ -216,8 +222,8 @@ def amendment_audit(annual: DataFrame) -> DataFrame:
     amended_form = F.coalesce(F.col("form").endswith("/A"), F.lit(False))
     keys = ["cik", "metric", "fiscal_year"]
     grouped = parsed.groupBy(*keys).agg(
-        F.min_by(_fact_payload(), _fact_order()).alias("best"),
-        F.min_by(F.col("value"), F.when(~amended_form, _fact_order())).alias("original_value"),
+        F.min_by(fact_payload(), fact_order()).alias("best"),
+        F.min_by(F.col("value"), F.when(~amended_form, fact_order())).alias("original_value"),
         F.bool_and("parse_ok").alias("_ok"),
     )
     clean = _only_clean_companies(grouped).filter(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marginlens.constants import DERIVED_GROSS_PROFIT
 from marginlens.functions.text import pad_cik
@@ -23,11 +24,13 @@ def typed_history(raw: DataFrame) -> DataFrame:
     return raw.select(*columns)
 
 
-def history_scan(spark: SparkSession, path: str) -> DataFrame:
-    """The stored history with declared types; a missing history gives zero rows.
+def history_scan(spark: SparkSession, path: str | None) -> DataFrame:
+    """The stored history with declared types; a missing history, or none, gives zero rows.
 
     A name ending in ``.csv`` is read as header CSV, any other as Parquet.
     """
+    if path is None:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
     if path.rstrip("/").endswith(".csv"):
         return history_csv_scan(spark, path)
     if not path_exists(spark, path):
@@ -50,29 +53,35 @@ def merge_history(current: DataFrame, prior: DataFrame, constituents: DataFrame)
     still occur twice, the rebuilt row wins.
     """
     departed = departed_history(prior, constituents)
-    stacked = current.withColumn("_origin", F.lit(0)).unionByName(
-        departed.withColumn("_origin", F.lit(1))
-    )
-    best = F.min_by(F.struct(*HISTORY_COLUMNS), F.col("_origin")).alias("row")
-    return (
-        stacked.groupBy("cik", "fiscal_year")
-        .agg(best)
-        .select(*[F.col(f"row.{c}").alias(c) for c in HISTORY_COLUMNS])
-    )
+    stacked = departed.withColumn("_batch", F.lit(0)).unionByName(current.withColumn("_batch", F.lit(1)))
+    return latest_per_company_year(stacked, "_batch")
+
+
+COVERAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("security", T.StringType()),
+        T.StructField("is_current_constituent", T.BooleanType()),
+        T.StructField("first_year", T.IntegerType()),
+        T.StructField("last_year", T.IntegerType()),
+        T.StructField("n_years", T.LongType()),
+    ]
+)
+
+
+def ordered_coverage(coverage: DataFrame) -> DataFrame:
+    """Coverage rows of current constituents first, then by ticker."""
+    return coverage.orderBy(F.col("is_current_constituent").desc_nulls_last(), F.col("ticker").asc_nulls_last())
 
 
 def coverage_summary(history: DataFrame) -> DataFrame:
     """Years covered per (ticker, security, current flag); NULL values form their own groups."""
-    return (
-        history.groupBy("ticker", "security", "is_current_constituent")
-        .agg(
+    return ordered_coverage(
+        history.groupBy("ticker", "security", "is_current_constituent").agg(
             F.min("fiscal_year").cast("int").alias("first_year"),
             F.max("fiscal_year").cast("int").alias("last_year"),
             F.count(F.lit(1)).alias("n_years"),
         )
-        .orderBy(
-            F.col("is_current_constituent").desc_nulls_last(), F.col("ticker").asc_nulls_last()
-        )
     )
 
 

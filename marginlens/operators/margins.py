@@ -22,7 +22,7 @@ from marginlens.operators.facts import (
     parsed_annual_facts,
 )
 from marginlens.functions.text import cik_from_file_name
-from marginlens.schemas import FACT_COLUMNS, HISTORY_COLUMNS
+from marginlens.schemas import FACT_COLUMNS, FACT_FIELDS, HISTORY_COLUMNS
 from marginlens.sources.facts_json import explode_facts
 
 
@@ -83,10 +83,10 @@ def history_from_facts(constituents: DataFrame, facts: DataFrame) -> DataFrame:
     return attach_company(margins_from_aligned(aligned), constituents)
 
 
-def constituent_fact_lists(constituents: DataFrame, docs: DataFrame) -> DataFrame:
+def constituent_fact_lists(constituents: DataFrame, docs: DataFrame, fields=FACT_FIELDS) -> DataFrame:
     """Latest-document fact lists of current constituents; no other document is parsed."""
     keyed = docs.withColumn("cik", cik_from_file_name(F.col("file_name")))
-    return latest_fact_lists(keyed.join(constituents.select("cik"), "cik", "left_semi"))
+    return latest_fact_lists(keyed.join(constituents.select("cik"), "cik", "left_semi"), fields=fields)
 
 
 def build_margin_history(constituents: DataFrame, docs: DataFrame) -> DataFrame:

@@ -9,19 +9,24 @@ what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginlens.operators import constituents as cons
+from marginlens.operators import exposure as ex
 from marginlens.operators import facts as fx
+from marginlens.operators import filings as fl
 from marginlens.operators import history as hist
 from marginlens.operators import margins as mg
 from marginlens.operators import market as mk
 from marginlens.operators import panel as pn
+from marginlens.operators import point_in_time as pit
 from marginlens.operators import prices as pr
 from marginlens.operators import sensitivity as sn
 from marginlens.plans import refresh as rf
 from marginlens.plans import reports as rp
-from marginlens.plans.workspace import ensure_checkpoint_dir, job_folder, run_folder
-from marginlens.schemas import HISTORY_SCHEMA
+from marginlens.plans.commits import publish_newest
+from marginlens.plans.workspace import ensure_checkpoint_dir, job_folder, run_folder, shared_root
+from marginlens.schemas import FILING_FIELDS, HISTORY_SCHEMA
 from marginlens.sources import html_tables
 from marginlens.constants import PANEL_FUELS, PRICE_STATISTICS
 from marginlens.sources.csv_tables import read_csv, read_price_panel, write_csv
@@ -95,15 +100,24 @@ def share_class_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return cons.share_class_report(_pages(spark, base_dir))
 
 
+def _written_constituents(spark, base_dir):
+    path = f"{run_folder(spark, 'constituents')}/constituents"
+    rf.write_constituents(_pages(spark, base_dir), path)
+    return path
+
+
+def _constituents(spark, base_dir):
+    """The constituents, from a small written table, as a plan would parse the pages again in every branch."""
+    return spark.read.parquet(_written_constituents(spark, base_dir))
+
+
 def current_constituents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the constituent table and return it, read back.
+    """Write the constituent table, put it in the place of the previous one and return it.
 
-    Jobs that need the constituents several times use this small written
-    table instead of re-parsing the pages in every branch of their plan.
+    ``refresh.published_table`` finds the newest table by its name in the folder ``marginlens`` of the shared root.
     """
-    path = f"{run_folder(spark, 'constituents')}/constituents"
-    rf.write_constituents(_pages(spark, base_dir), path)
-    return spark.read.parquet(path)
+    path = _written_constituents(spark, base_dir)
+    return spark.read.parquet(publish_newest(spark, f"{shared_root(spark)}/marginlens/published/constituents", path))
 
 
 # -- company facts ---------------------------------------------------------------
@@ -166,12 +180,51 @@ def restatement_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_margin_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Company-year gross-margin history of the current constituents, rebuilt from their documents."""
-    return mg.build_margin_history(current_constituents(spark, base_dir), _docs(spark, base_dir))
+    return mg.build_margin_history(_constituents(spark, base_dir), _docs(spark, base_dir))
+
+
+def _point_in_time(spark, base_dir):
+    """Valid pages, and the margins that were public on their days."""
+    tables = cons.valid_tables(_pages(spark, base_dir))
+    listed = cons.snapshot_companies(tables)
+    lists = mg.constituent_fact_lists(listed.select("cik").distinct(), _docs(spark, base_dir))
+    return tables, pit.point_in_time_margins(listed, fx.annual_fact_filter(explode_facts(lists)))
+
+
+def point_in_time_margins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listed company's newest margin that was public on the day of each index snapshot."""
+    return _point_in_time(spark, base_dir)[1]
+
+
+def survivorship_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far median margins are off when companies that have left the index are ignored."""
+    tables, margins = _point_in_time(spark, base_dir)
+    ensure_checkpoint_dir(spark)
+    return pit.survivorship_gap(margins.checkpoint(), tables)
+
+
+def company_energy_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each company's margin moves with each energy price over its own reporting periods."""
+    constituents = _constituents(spark, base_dir)
+    annual = fx.annual_fact_filter(explode_facts(mg.constituent_fact_lists(constituents, _docs(spark, base_dir))))
+    aligned = fx.align_metrics(fx.best_annual_fact(annual, ("start_date",)), ("start_date", "end"))
+    ensure_checkpoint_dir(spark)
+    years = mg.margins_from_aligned(aligned).join(constituents, "cik").select(
+        "cik", "ticker", "sector", "fiscal_year", "gross_profit_margin", F.col("revenue_start_date").alias("start"), F.col("revenue_end").alias("end")
+    ).checkpoint()
+    return ex.company_energy_exposure(years, ex.period_prices(_quotes(spark, base_dir), years))
+
+
+def changed_value_filings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The filing behind every figure that a rebuild changes in the stored history."""
+    lists = mg.constituent_fact_lists(_constituents(spark, base_dir), _docs(spark, base_dir), FILING_FIELDS)
+    chosen = fx.best_annual_fact(fx.annual_fact_filter(explode_facts(lists)), ("doc_id", "accn"))
+    return fl.changed_value_filings(_history(spark, base_dir), mg.margins_from_aligned(fx.align_metrics(chosen, ("doc_id", "accn"))))
 
 
 def company_load_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per current constituent: whether its document loaded and how many rows it produced."""
-    constituents = current_constituents(spark, base_dir)
+    constituents = _constituents(spark, base_dir)
     # The fact lists feed the status, the facts and the rebuilt rows; they
     # are checkpointed so the documents are parsed once.
     ensure_checkpoint_dir(spark)
@@ -192,6 +245,11 @@ def refresh_margin_history(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def yearly_refresh_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay the yearly refreshes from stored pages and documents, each starting from the one before."""
+    return rf.replay_yearly_refreshes(spark, _pages(spark, base_dir), _docs(spark, base_dir), run_folder(spark, "yearly_replay"))
+
+
 def history_restart_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run a restartable refresh to completion; called again after a stop, it resumes over the same inputs."""
     inputs = [table_path(base_dir, name) for name in ("index_pages", "facts_docs", "margin_history")]
@@ -206,7 +264,7 @@ def history_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def departed_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored history of companies no longer listed, flagged as departed."""
-    constituents = current_constituents(spark, base_dir)
+    constituents = _constituents(spark, base_dir)
     return hist.departed_history(_history(spark, base_dir), constituents)
 
 
@@ -233,9 +291,8 @@ def coverage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the coverage table of the stored history as header CSV and return it."""
     stored = read_table(spark, base_dir, "margin_history")
     path = f"{run_folder(spark, 'coverage')}/coverage"
-    summary = hist.coverage_summary(stored)
-    write_csv(summary, path)
-    return summary
+    write_csv(hist.coverage_summary(stored), path)
+    return hist.ordered_coverage(read_csv(spark, path, hist.COVERAGE_SCHEMA))
 
 
 def margin_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -493,7 +550,7 @@ def incremental_history_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     source = table_path(base_dir, "facts_docs")
     others = [table_path(base_dir, name) for name in ("index_pages", "margin_history")]
     folder = job_folder(spark, "history_upsert", source, *others)
-    constituents = current_constituents(spark, base_dir)
+    constituents = _constituents(spark, base_dir)
     return stream_history_upsert(
         spark, _files(base_dir, "facts_docs"), _history(spark, base_dir), constituents,
         f"{folder}/state", f"{folder}/checkpoint", FILES_PER_BATCH,

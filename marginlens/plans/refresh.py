@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.operators.constituents import current_constituents
+from marginlens.operators.constituents import current_constituents, page_validation
 from marginlens.operators.history import coverage_summary, history_scan, merge_history
 from marginlens.operators.margins import (
     company_load_status,
@@ -51,11 +51,11 @@ class RefreshOutputs:
     load_status: str
 
 
-def refresh_outputs(out_dir: str) -> RefreshOutputs:
+def refresh_outputs(out_dir: str, csv: bool = False) -> RefreshOutputs:
     return RefreshOutputs(
         constituents=f"{out_dir}/constituents",
         fact_lists=f"{out_dir}/fact_lists",
-        history=f"{out_dir}/history",
+        history=f"{out_dir}/history{'.csv' if csv else ''}",
         coverage=f"{out_dir}/coverage",
         load_status=f"{out_dir}/load_status",
     )
@@ -71,8 +71,11 @@ def ordered_history(history: DataFrame) -> DataFrame:
 
 
 def write_ordered_history(history: DataFrame, path: str) -> None:
-    """Write a history snapshot ordered by ticker, then fiscal year."""
-    ordered_history(history).write.mode("errorifexists").parquet(path)
+    """Write a history snapshot ordered by ticker, then fiscal year; a name ending in ``.csv`` gives header CSV."""
+    if path.endswith(".csv"):
+        write_csv(ordered_history(history), path)
+    else:
+        ordered_history(history).write.mode("errorifexists").parquet(path)
 
 
 def write_constituents(pages: DataFrame, path: str) -> None:
@@ -102,16 +105,17 @@ def rebuilt_history(
 
 
 def refresh_margin_history(
-    spark: SparkSession, pages: DataFrame, docs: DataFrame, prior_path: str, out_dir: str
+    spark: SparkSession, pages: DataFrame, docs: DataFrame, prior_path: str | None, out_dir: str, csv: bool = False
 ) -> DataFrame:
     """Refresh constituents, rebuild current companies, merge with the prior history, publish.
 
     Returns the new history in order, read back from the snapshot written under
-    the new folder ``out_dir``.  The prior history (Parquet, or header CSV when
-    its name ends in ``.csv``) is never overwritten.
+    the new folder ``out_dir`` (as header CSV if asked for).  The prior history
+    (Parquet, or header CSV when its name ends in ``.csv``) is never overwritten;
+    None stands for no prior history.
     """
-    out = refresh_outputs(out_dir)
-    if _same_path(out.history, prior_path):
+    out = refresh_outputs(out_dir, csv)
+    if prior_path and _same_path(out.history, prior_path):
         raise ValueError("the new history snapshot must not overwrite the history being read")
     write_constituents(pages, out.constituents)
     constituents = spark.read.parquet(out.constituents)
@@ -121,30 +125,51 @@ def refresh_margin_history(
     current = history_from_facts(constituents, facts)
     merged = merge_history(current, history_scan(spark, prior_path), constituents)
     write_ordered_history(merged, out.history)
-    history = spark.read.parquet(out.history)
+    history = history_scan(spark, out.history)
     write_csv(coverage_summary(history), out.coverage)
     company_load_status(constituents, fact_lists, facts, current).write.parquet(out.load_status)
     return ordered_history(history)
 
 
 def refresh_published(
-    spark: SparkSession, pages: DataFrame, docs: DataFrame, folder: str, first_prior: str
+    spark: SparkSession, pages: DataFrame, docs: DataFrame, folder: str, first_prior: str | None = None, csv: bool = False
 ) -> DataFrame:
     """Refresh the history published under ``folder`` and publish the result in its place.
 
-    The first run starts from ``first_prior``, every later one from the newest
-    published history.  ``published_table`` finds ``history``, ``constituents``
-    and ``coverage``; each is replaced at once, and only by a complete table.
+    The first run starts from ``first_prior`` (or from nothing), every later one
+    from the newest published history.  ``published_table`` finds ``history``,
+    ``constituents`` and ``coverage``; each is replaced at once, and only by a
+    complete table.  With ``csv`` the history is published as header CSV.
     """
     folder = folder.rstrip("/")
     out = new_attempt(f"{folder}/runs")
     prior = published_table(spark, folder, "history") or first_prior
-    history = refresh_margin_history(spark, pages, docs, prior, out)
+    history = refresh_margin_history(spark, pages, docs, prior, out, csv)
     for name in ("constituents", "coverage", "history"):
-        publish_newest(spark, f"{folder}/published/{name}", getattr(refresh_outputs(out), name))
+        publish_newest(spark, f"{folder}/published/{name}", getattr(refresh_outputs(out, csv), name))
     return history
 
 
+def replay_yearly_refreshes(spark: SparkSession, pages: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+    """Run one refresh per calendar year over what had been fetched by its end, and return the last history.
+
+    Each run starts from the history that the one before published under ``folder``,
+    which must be a new folder; the first has none.  Constituents come from the newest
+    valid page of each index, so a later page without a usable table changes nothing.
+    """
+    first, last = pages.agg(F.year(F.min("fetched_at")), F.year(F.max("fetched_at"))).first()
+    if first is None:
+        return history_scan(spark, None)
+    valid = page_validation(pages).filter("is_valid").select("page_id")
+    path = f"{folder.rstrip('/')}/valid_pages"
+    pages.join(valid, "page_id", "left_semi").write.parquet(path)
+    valid = spark.read.parquet(path)
+    for year in range(first, last + 1):
+        seen = F.year("fetched_at") <= year
+        refresh_published(spark, valid.filter(seen), docs.filter(seen), folder, csv=True)
+    return ordered_history(history_scan(spark, published_table(spark, folder, "history")))
+
+
 def published_table(spark: SparkSession, folder: str, name: str) -> str | None:
     """Where the newest published table of this name lies, or None before the first refresh."""
     return read_newest(spark, f"{folder.rstrip('/')}/published/{name}")

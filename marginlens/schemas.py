@@ -49,6 +49,8 @@ HISTORY_SCHEMA = T.StructType(
 CONSTITUENT_COLUMNS = ("ticker", "security", "sector", "sub_industry", "cik")
 
 FACT_FIELDS = ("start", "end", "val", "fy", "form", "filed")
+# With the number of the filing that reports the fact.
+FILING_FIELDS = (*FACT_FIELDS, "accn")
 
 FACT_COLUMNS = (
     "cik",

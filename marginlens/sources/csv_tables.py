@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARKER = "\\N"
+# A value may span lines, so a file is read by one task; this bounds its size.
+ROWS_PER_FILE = 1_000_000
 
 _WRITE = {
     "header": "true",
@@ -57,7 +59,7 @@ def _unescaped(text: Column) -> Column:
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as a folder of header CSV part files (by default only into a new folder)."""
-    _texts(df, _escaped).write.mode(mode).options(**_WRITE).csv(path)
+    _texts(df, _escaped).write.mode(mode).options(**_WRITE, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

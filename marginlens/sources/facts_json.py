@@ -22,18 +22,13 @@ from marginlens.schemas import FACT_FIELDS
 
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-FACT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in FACT_FIELDS])
-
 # A number as the value of a fact field; a quotation mark inside a text is escaped, so it never matches there.
-_FACT_NUMBER = (
-    r'"(' + "|".join(FACT_FIELDS) + r')"(\s*:\s*)'
-    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
-)
+_NUMBER = r"(\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
 
 
-def facts_schema(tags=TAG_PRIORITY, taxonomy: str = TAXONOMY, unit: str = UNIT) -> T.StructType:
+def facts_schema(tags=TAG_PRIORITY, taxonomy: str = TAXONOMY, unit: str = UNIT, fields=FACT_FIELDS) -> T.StructType:
     """Schema reading ``facts[taxonomy][tag].units[unit]`` for the wanted tags only."""
-    fact_list = T.ArrayType(FACT_SCHEMA)
+    fact_list = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in fields]))
     tag_type = T.StructType(
         [T.StructField("units", T.StructType([T.StructField(unit, fact_list)]))]
     )
@@ -89,15 +84,16 @@ def latest_document_keys(docs: DataFrame) -> DataFrame:
     )
 
 
-def wanted_fact_lists(docs: DataFrame, tags=TAG_PRIORITY) -> DataFrame:
-    """Per document: cik, doc_id, fetched_at, is_valid and one entry per wanted tag.
+def wanted_fact_lists(docs: DataFrame, tags=TAG_PRIORITY, fields=FACT_FIELDS) -> DataFrame:
+    """Per document: cik, doc_id, fetched_at, is_valid and one entry per wanted tag, with these fact fields.
 
     ``tag_facts`` is an array of (metric, tag, tag_rank, facts) where facts is
     the tag's fact list for the unit, NULL when absent.  Numbers of facts are
     quoted before parsing, so that they are kept as written.
     """
     body = F.col("body")
-    facts = F.from_json(F.regexp_replace(body, _FACT_NUMBER, '"$1"$2"$3"'), facts_schema(tags), _STRICT)
+    quoted = F.regexp_replace(body, f'"({"|".join(fields)})"{_NUMBER}', '"$1"$2"$3"')
+    facts = F.from_json(quoted, facts_schema(tags, fields=fields), _STRICT)
     parsed = F.transform(
         F.array(_is_one_object(body, _with_marker(body, []))),
         lambda valid: F.struct(valid.alias("is_valid"), F.when(valid, facts).alias("_p")),
@@ -118,6 +114,7 @@ def wanted_fact_lists(docs: DataFrame, tags=TAG_PRIORITY) -> DataFrame:
 
 def explode_facts(fact_lists: DataFrame) -> DataFrame:
     """One row per fact of valid documents, with its position in the tag's list."""
+    fields = fact_lists.schema["tag_facts"].dataType.elementType["facts"].dataType.elementType.names
     per_tag = fact_lists.filter("is_valid").select(
         "cik", "doc_id", F.inline("tag_facts")
     )
@@ -138,6 +135,6 @@ def explode_facts(fact_lists: DataFrame) -> DataFrame:
         "tag",
         "tag_rank",
         F.col("fact_pos").cast("int").alias("fact_pos"),
-        *[F.col(f"f.{name}").alias(name) for name in FACT_FIELDS],
+        *[F.col(f"f.{name}").alias(name) for name in fields],
         F.datediff(end, start).cast("int").alias("duration_days"),
     )

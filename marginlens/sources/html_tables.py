@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.functions.text import cell_text
+from marginlens.functions.text import TAG_REST, cell_text
 
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 _TABLE_TAG = r"(?i)(?=<table\b|</table\s*>)"
-_ROW = r"(?is)<tr\b[^>]*>(.*?)(?=<tr\b|$)"
-_CELL = r"(?is)<t[hd]\b[^>]*>(.*?)(?=<t[hd]\b|</tr\s*>|$)"
+_ROW = rf"(?is)<tr\b{TAG_REST}(.*?)(?=<tr\b|$)"
+_CELL = rf"(?is)<t[hd]\b{TAG_REST}(.*?)(?=<t[hd]\b|</tr\s*>|$)"
 
 
 def _first_table_html(html: Column) -> Column:
@@ -32,7 +32,7 @@ def _first_table_html(html: Column) -> Column:
             .when(depth == 1, F.lit(-1))
             .otherwise(depth - 1)
         )
-        text = F.when(now <= 0, F.lit("")).when(now == 1, piece).otherwise(F.regexp_replace(piece, "<[^>]*>", ""))
+        text = F.when(now <= 0, F.lit("")).when(now == 1, piece).otherwise(F.regexp_replace(piece, f"<{TAG_REST}", ""))
         return F.struct(now.alias("depth"), F.concat(state["text"], text).alias("text"))
 
     pieces = F.split(F.regexp_replace(html, _COMMENT, ""), _TABLE_TAG)
