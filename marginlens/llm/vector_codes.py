@@ -118,9 +118,12 @@ def vector_codes(vectors: DataFrame, parts: int = 8, size: int = 16, rounds: int
     first = rows.orderBy(F.col("vec_id").asc_nulls_last(), "embedding").limit(size).collect()
     if not first:
         return rows.select("vec_id", "label", F.lit(b"").alias("entries"), F.lit(0).cast("long").alias("error")).limit(0), np.zeros((parts, 0, 0), "i8")
-    width, odd = divmod(len(first[0].embedding), parts)
+    sizes = {len(x.embedding) for x in first}
+    if len(sizes) > 1:
+        raise ValueError(f"all vectors must have {max(sizes)} components")
+    width, odd = divmod(max(sizes), parts)
     if odd:
-        raise ValueError(f"vectors of {len(first[0].embedding)} components cannot be cut into {parts} equal parts")
+        raise ValueError(f"vectors of {max(sizes)} components cannot be cut into {parts} equal parts")
     start = np.floor(np.array([x.embedding for x in first], "f8") * scale).astype("i8").reshape(len(first), parts, width)
     books = start.transpose(1, 0, 2)[None]
     fields = [rows.schema["vec_id"], rows.schema["label"], *[T.StructField(c, T.BinaryType()) for c in ("whole", "entries", "bounds", "stamps")]]
