@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marginlens.constants import ENERGY_SOURCE, INSOLVENCY_SOURCE, OUTPUT_SOURCE
+from marginlens.operators.fixed_effects import fit_fixed_effects, no_fit
 from marginlens.operators.prices import price_yoy_change, prices_long
 
 
@@ -238,99 +239,59 @@ _COEF_SCHEMA = T.StructType(
 )
 
 
-def cross_products(data: DataFrame, outcome: str, terms) -> DataFrame:
-    """Sums of products of every pair of design entries: (k1, k2, value).
+def two_way_fixed_effects(
+    spark: SparkSession, exposure: DataFrame, outcome: str = "sector_insolvencies", terms=FE_TERMS, entity: str = "sector", time: str = "year"
+) -> DataFrame:
+    """OLS coefficients of the exposure terms with fixed effects for entity and time (see ``fit_fixed_effects``)."""
+    fit = fit_fixed_effects(exposure, outcome, terms, entity, time).get(0) or no_fit(terms)
+    return spark.createDataFrame([(t, fit.coefficients[t], fit.n_obs, fit.n_entities, fit.n_times) for t in terms], _COEF_SCHEMA)
 
-    Each row contributes its outcome, its terms, one sector indicator and one
-    year indicator, so it emits a fixed number of products; the sums are one
-    aggregation with map-side combining, and the result has one row per pair
-    of design columns (bounded by sectors plus years, not by rows).
-    """
-    entries = F.array(
-        F.struct(F.lit("y").alias("k"), F.col(outcome).cast("double").alias("v")),
-        *[F.struct(F.lit(f"x:{t}").alias("k"), F.col(t).cast("double").alias("v")) for t in terms],
-        F.struct(F.concat(F.lit("s:"), F.col("sector")).alias("k"), F.lit(1.0).alias("v")),
-        F.struct(F.concat(F.lit("t:"), F.col("year").cast("string")).alias("k"), F.lit(1.0).alias("v")),
-    )
-    pairs = F.flatten(
-        F.transform(
-            F.col("_e"),
-            lambda a: F.transform(
-                F.col("_e"), lambda b: F.struct(a.k.alias("k1"), b.k.alias("k2"), (a.v * b.v).alias("v"))
-            ),
-        )
-    )
-    return (
-        data.select(entries.alias("_e"))
-        .select(F.inline(pairs))
-        .groupBy("k1", "k2")
-        .agg(F.sum("v").alias("v"))
-    )
 
+RESPONSE_SCHEMA = "horizon int, coefficient double, std_error double, n_obs long"
 
-def solve_fixed_effects(products: dict[tuple[str, str], float], terms, tolerance: float = 1e-9):
-    """Coefficients of ``terms`` from the cross-product sums, effects partialled out.
 
-    With X the terms, D the sector and year indicators and y the outcome, the
-    terms are first scaled to unit length, so that their units do not matter.  The
-    effects are removed by the Schur complement
-    ``A = X'X - X'D (D'D)^+ D'X`` and ``b = X'y - X'D (D'D)^+ D'y`` (the
-    pseudo-inverse handles the redundant indicator).  A term is not identified
-    when A leaves it (almost) no variation; identified terms are solved
-    together, and collinear ones are all reported as None.
+def insolvency_response_path(
+    spark: SparkSession, exposure: DataFrame, panel: DataFrame, horizons=range(-2, 4), terms=FE_TERMS, of: str = FE_TERMS[1]
+) -> DataFrame:
+    """Response of insolvencies in the years around a price shock, by how energy-intensive a sector is.
+
+    For each horizon h the outcome is the sector's insolvencies h years later (earlier, for the placebo horizons
+    below zero).  Returns the coefficient of the interaction with its standard error clustered by sector; both
+    are NULL unless all terms are identified and there are more rows than parameters.
     """
-    import numpy as np
-
-    effects = sorted({k for pair in products for k in pair if k[:2] in ("s:", "t:")})
-    xs = [f"x:{t}" for t in terms]
-
-    def block(rows, cols):
-        return np.array([[products.get((r, c), 0.0) for c in cols] for r in rows], dtype=float)
-
-    xx = block(xs, xs)
-    xd = block(xs, effects)
-    dd = block(effects, effects)
-    xy = block(xs, ["y"])[:, 0]
-    dy = block(effects, ["y"])[:, 0]
-    dd_inv = np.linalg.pinv(dd, rcond=1e-12, hermitian=True)
-    length = np.sqrt(np.maximum(np.diag(xx), np.finfo(float).tiny))
-    xx, xd, xy = xx / np.outer(length, length), xd / length[:, None], xy / length
-    a = xx - xd @ dd_inv @ xd.T
-    b = xy - xd @ dd_inv @ dy
-    identified = [a[i, i] > tolerance for i in range(len(terms))]
-    coefficients: dict[str, float | None] = {t: None for t in terms}
-    used = [i for i, ok in enumerate(identified) if ok]
-    if used:
-        left = np.sqrt(np.diag(a)[used])
-        sub = a[np.ix_(used, used)] / np.outer(left, left)
-        if np.linalg.cond(sub) < 1.0 / tolerance:
-            solution = np.linalg.solve(sub, b[used] / left) / left
-            for i, value in zip(used, solution):
-                coefficients[terms[i]] = float(value / length[i])
-    return coefficients
+    later = panel.select("sector", F.col("year").alias("at"), "sector_insolvencies")
+    rows = exposure.select("sector", "year", *terms, F.explode(F.array(*map(F.lit, horizons))).alias("horizon"))
+    rows = rows.withColumn("at", F.col("year") + F.col("horizon")).join(later, ["sector", "at"])
+    fits, out = fit_fixed_effects(rows, "sector_insolvencies", terms, "sector", "year", by="horizon"), []
+    for h in horizons:
+        fit = fits.get(h) or no_fit(terms)
+        known = None not in fit.coefficients.values() and fit.n_obs > fit.n_parameters
+        out.append((h, fit.coefficients[of] if known else None, fit.std_errors[of] if known else None, fit.n_obs))
+    return spark.createDataFrame(out, RESPONSE_SCHEMA)
 
 
-def two_way_fixed_effects(
-    spark: SparkSession,
-    exposure: DataFrame,
-    outcome: str = "sector_insolvencies",
-    terms=FE_TERMS,
+MARGIN_TERMS = ("high_x_shock", "high_x_lagged_shock")
+MARGIN_SCHEMA = "term string, coefficient double, std_error double, n_obs long, n_companies long, n_years long"
+
+
+def company_margin_regression(
+    spark: SparkSession, history: DataFrame, baskets: DataFrame, price_panel: DataFrame, fuel: str = "NaturalGas", high: str = "High energy exposure"
 ) -> DataFrame:
-    """OLS coefficients of the exposure terms with sector and year fixed effects.
+    """How much more margins fall in energy-exposed companies when a fuel's price rises, and a year later.
 
-    Equal to least squares with one indicator per sector and per year on the
-    possibly unbalanced panel.  Spark computes the cross-product sums; only
-    that small matrix reaches the driver, where the bordered system is solved.
+    Company margins are fitted on the price change of the year and of the year before, both counted for
+    companies of the basket ``high`` only, with company and year effects; standard errors are clustered by
+    company.  Without both terms identified all results are NULL.
     """
-    condition = F.col(outcome).isNotNull() & F.col("sector").isNotNull() & F.col("year").isNotNull()
-    for t in terms:
-        condition = condition & F.col(t).isNotNull()
-    data = exposure.filter(condition).select("sector", "year", outcome, *terms)
-    products = {(r.k1, r.k2): r.v for r in cross_products(data, outcome, terms).collect()}
-    # Indicator products are counts: the diagonal of the sector block sums to n.
-    sectors = {k1 for k1, k2 in products if k1.startswith("s:") and k1 == k2}
-    years = {k1 for k1, k2 in products if k1.startswith("t:") and k1 == k2}
-    n_obs = int(round(sum(products[(k, k)] for k in sectors)))
-    coefficients = solve_fixed_effects(products, list(terms)) if n_obs else {t: None for t in terms}
-    rows = [(t, coefficients[t], n_obs, len(sectors), len(years)) for t in terms]
-    return spark.createDataFrame(rows, _COEF_SCHEMA)
+    shock = energy_price_shock(price_panel, fuel).filter("energy_price_shock is not null")
+    exposed = F.when(F.col("basket") == high, 1.0).otherwise(0.0)
+    rows = (
+        history.filter("gross_profit_margin is not null").join(baskets.select("sector", "basket"), "sector")
+        .join(shock.select(F.col("year").alias("fiscal_year"), F.col("energy_price_shock").alias("now")), "fiscal_year")
+        .join(shock.select((F.col("year") + 1).alias("fiscal_year"), F.col("energy_price_shock").alias("before")), "fiscal_year")
+        .select("cik", "fiscal_year", "gross_profit_margin", (exposed * F.col("now")).alias(MARGIN_TERMS[0]), (exposed * F.col("before")).alias(MARGIN_TERMS[1]))
+    )
+    fit = fit_fixed_effects(rows, "gross_profit_margin", MARGIN_TERMS, "cik", "fiscal_year").get(0) or no_fit(MARGIN_TERMS)
+    if None in fit.coefficients.values():
+        fit.coefficients = fit.std_errors = dict.fromkeys(MARGIN_TERMS)
+    return spark.createDataFrame([(t, fit.coefficients[t], fit.std_errors[t], fit.n_obs, fit.n_entities, fit.n_times) for t in MARGIN_TERMS], MARGIN_SCHEMA)

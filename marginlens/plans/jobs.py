@@ -15,6 +15,7 @@ from marginlens.operators import constituents as cons
 from marginlens.operators import exposure as ex
 from marginlens.operators import facts as fx
 from marginlens.operators import filings as fl
+from marginlens.operators import forecast as fc
 from marginlens.operators import history as hist
 from marginlens.operators import margins as mg
 from marginlens.operators import market as mk
@@ -250,6 +251,12 @@ def yearly_refresh_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return rf.replay_yearly_refreshes(spark, _pages(spark, base_dir), _docs(spark, base_dir), run_folder(spark, "yearly_replay"))
 
 
+def margin_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast each company's next margin, and what earlier forecasts would have been."""
+    ensure_checkpoint_dir(spark)
+    return fc.margin_forecast(spark, _history(spark, base_dir), _panel(spark, base_dir))
+
+
 def history_restart_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run a restartable refresh to completion; called again after a stop, it resumes over the same inputs."""
     inputs = [table_path(base_dir, name) for name in ("index_pages", "facts_docs", "margin_history")]
@@ -508,6 +515,21 @@ def two_way_fixed_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def insolvency_response_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    """In which years around an energy price shock the more energy-intensive sectors see more insolvencies."""
+    ensure_checkpoint_dir(spark)
+    panel = _sector_year_panel(spark, base_dir).checkpoint()
+    return pn.insolvency_response_path(spark, pn.lagged_exposure(panel), panel)
+
+
+def company_margin_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit how margins of energy-exposed companies respond to gas prices, write the coefficients and return them."""
+    baskets = read_table(spark, base_dir, "sector_baskets")
+    path = f"{run_folder(spark, 'margin_regression')}/coefficients"
+    pn.company_margin_regression(spark, _history(spark, base_dir), baskets, _panel(spark, base_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def procedure_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each insolvency procedure within each sector and year."""
     cases = read_table(spark, base_dir, "insolvency_cases")

@@ -12,6 +12,7 @@ import pytest
 
 from marginlens.constants import ANNUAL_FORMS, PANEL_FUELS, TAG_PRIORITY
 from marginlens.functions.text import cell_text
+from marginlens.operators import filings
 from marginlens.plans import jobs
 from marginlens.plans import refresh as rf
 from marginlens.plans.workspace import shared_root
@@ -229,3 +230,14 @@ def test_quoted_attribute_values_may_hold_angle_brackets(spark):
     from marginlens.sources.html_tables import html_table_scan
 
     assert [tuple(r) for r in html_table_scan(pages).collect()] == [(1, 1, 0, "H", "v")]
+
+
+def test_filing_folder_with_broken_files(spark, scratch, tmp_path):
+    good = json.loads(_document([("Revenues", 2020, 10, "2021-01-01"), ("GrossProfit", 2020, 4, "2021-01-01")]))
+    bad = json.loads(_document([("Revenues", 2020, "ten", "2021-01-01")]))
+    files = {"CIK0000000001.json": json.dumps(good, indent=1), "CIK0000000002.json": json.dumps(bad), "CIK0000000003.json": json.dumps(good)[:-9], "CIK0000000004.json": json.dumps(good | {"entityName": 7}), "notes.json": "{}"}
+    for name, body in files.items():
+        (tmp_path / name).write_text(body)
+    got = filings.filing_folder_history(spark, str(tmp_path), f"{scratch}/failed").select("cik", "entity_name", "fiscal_year", "gross_profit_margin")
+    assert sorted(map(tuple, got.collect())) == [("0000000001", "Made up", 2020, 0.4), ("0000000004", None, 2020, 0.4)]
+    assert {r.file_name for r in spark.read.parquet(f"{scratch}/failed").collect()} == {"CIK0000000002.json", "CIK0000000003.json"}
