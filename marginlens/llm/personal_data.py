@@ -25,6 +25,7 @@ BASE = KINDS[:4]
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_DIGITS = re.compile("[0-9]+")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _USER = re.compile(r"://([^\s/@:]+:[^\s/@]+)@[A-Za-z0-9-]")
@@ -88,7 +89,7 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
     item fails its validation; only behind a wrong IBAN it goes on at once, as another may follow directly.
     """
     found: list[tuple[str, int, int]] = []
-    done = dict.fromkeys(KINDS, 0)
+    done, no_ip = dict.fromkeys(KINDS, 0), 0
 
     def take(kind: str, start: int, end: int, valid: bool = True) -> None:
         if start >= done[kind]:
@@ -99,8 +100,11 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
     for last, (anchor, size) in _automaton().iter(text or ""):
         at, after = last - size + 1, last + 1
         if anchor == "digit":
-            if at >= done["ip"] and (m := _IP.match(text, at)):
-                take("ip", *m.span(), all(len(x.lstrip("0")) <= 3 and int(x[-4:]) <= 255 for x in m[0].split(".")))
+            if at >= max(done["ip"], no_ip):
+                if m := _IP.match(text, at):
+                    take("ip", *m.span(), all(len(x.lstrip("0")) <= 3 and int(x[-4:]) <= 255 for x in m[0].split(".")))
+                else:  # what follows these digits is no address, so none begins at a later one of them either
+                    no_ip = _DIGITS.match(text, at).end()
             if at >= done["card"] and (m := _CARD.match(text, at)):
                 number = _digits(m[0])
                 take("card", *m.span(), 12 <= len(number) <= 19 and luhn(number))
@@ -125,7 +129,7 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
         elif anchor == "account":
             if m := _ACCOUNT.match(text, after):
                 take("account", *m.span(1))
-        elif m := _SECRET.match(text, after):
+        elif after + 4 >= done["secret"] and (m := _SECRET.match(text, after)):  # it begins within 4 characters
             take("secret", *m.span(1), any(x.isdigit() for x in m[1]))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 

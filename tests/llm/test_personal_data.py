@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 
@@ -84,3 +85,11 @@ def test_report_equals_a_plain_search(spark, name):
         found = searched(texts[row.doc_id])
         assert [row[f"n_{k}"] for k in BASE] == [sum(x[0] == k for x in found) for k in BASE]
         assert row.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in found).encode()).hexdigest()
+
+
+@pytest.mark.parametrize("text", ["7" * 1_000_000, "1." * 500_000, "token=" * 150_000, "4 4-" * 200_000, "a@" * 300_000])
+def test_long_runs_take_time_in_proportion(text):
+    started = time.process_time()
+    found = personal_spans(text + " 10.0.0.1")
+    assert ("ip", len(text) + 1, len(text) + 9) in found
+    assert time.process_time() - started < 60
