@@ -30,10 +30,13 @@ def frequent_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     """The frequent lines of each text that has any: ``line_host``, ``text_id`` and ``frequent_lines``.
 
     Lines are given by the hash of the trimmed lower-case line, texts by their hash.  Documents with equal texts
-    count once, and so do near copies, whose common lines are their content and not a host's furniture: a
-    text counts if at least a quarter of its five-word runs stand in no text of the host that comes before it,
-    in the order of the hashes.  The share is exact for up to SKETCH runs and estimated from as many for longer
-    texts.  A null host is a host of its own, the empty name.
+    count once, and so do near copies, whose common lines are their content and not a host's furniture.  They are
+    told apart by what stands outside the lines that enough texts share, so a page counts however much of it is
+    menu: at least half of the five-word runs there must be new, that is, stand neither in such a line nor outside
+    them in a text of the host that comes before, in the order of the hashes.  In a near copy only changed lines
+    are left, most of whose runs stand in the line as it was.  The share is exact for up to SKETCH runs and estimated
+    from as many for longer texts; fewer than five words outside tell nothing, and such a text does not count.
+    A null host is a host of its own, the empty name.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
@@ -43,14 +46,22 @@ def frequent_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     shared = small_side(stored(_often(every), "shared-lines"))
     held = stored(every.join(shared, ["line_host", "line"]), "texts-of-lines")
 
-    holders = small_side(stored(held.select("line_host", "text_id").distinct(), "line-holders"))
-    runs = let(split_words(F.col("text"), SPACE), lambda words: F.slice(F.sort_array(F.array_distinct(window_hashes(words, 5))), 1, SKETCH))
-    # a text too short for a run is its own
-    runs = let(runs, lambda x: F.when(F.size(x) > 0, x).otherwise(F.array("text_id")))
-    found = stored(texts.join(holders, ["line_host", "text_id"], "left_semi").select("line_host", "text_id", runs.alias("runs")), "text-runs")
+    def runs(text: Column) -> Column:
+        return F.array_distinct(window_hashes(split_words(text, SPACE), 5))
+
+    def holding(rows: DataFrame, name: str) -> DataFrame:
+        """Texts with the lines that these rows give for them."""
+        lists = rows.groupBy("line_host", "text_id").agg(F.collect_list("line").alias("lines"))
+        return texts.join(small_side(stored(lists, name)), ["line_host", "text_id"])
+
+    outside = F.slice(F.sort_array(runs(_without(F.col("text"), F.col("lines")))), 1, SKETCH)
+    found = stored(holding(held, "line-holders").select("line_host", "text_id", outside.alias("runs")), "text-runs")
     found = found.select("line_host", F.struct("text_id", F.size("runs").alias("n")).alias("first"), F.explode("runs").alias("run"))
-    firsts = found.groupBy("line_host", "run").agg(F.min("first").alias("first")).groupBy("line_host", "first").count()
-    own = firsts.filter(4 * F.col("count") >= F.col("first.n")).select("line_host", "first.text_id")
+    shown = held.groupBy("line_host", "line").agg(F.min("text_id").alias("text_id"))  # one text for each line
+    inside = holding(shown, "lines-shown").select("line_host", F.explode(F.filter(F.split("text", "\n"), lambda x: F.array_contains("lines", line_hash(x)))).alias("line"))
+    inside = stored(inside.distinct().select("line_host", F.explode(runs(F.col("line"))).alias("run")).distinct(), "line-runs")
+    firsts = found.groupBy("line_host", "run").agg(F.min("first").alias("first")).join(small_side(inside), ["line_host", "run"], "left_anti")
+    own = firsts.groupBy("line_host", "first").count().filter(2 * F.col("count") >= F.col("first.n")).select("line_host", "first.text_id")
     frequent = small_side(stored(_often(held.join(small_side(stored(own, "own-texts")), ["line_host", "text_id"], "left_semi")), "frequent-lines"))
     return held.join(frequent, ["line_host", "line"]).groupBy("line_host", "text_id").agg(F.collect_list("line").alias("frequent_lines"))
 
@@ -67,7 +78,7 @@ def with_line_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     lines = small_side(stored(frequent_lines(docs, host), "lines-of-texts"))
     text = F.coalesce("text", F.lit(""))
     joined = docs.withColumns({"line_host": _host(host), "text_id": F.xxhash64(text)}).join(lines, ["line_host", "text_id"], "left")
-    rest = F.array_join(F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("frequent_lines", line_hash(x))), "\n")
+    rest = _without(text, F.col("frequent_lines"))
     judged = joined.withColumns({"measures": _measures(text), "remaining": F.when(F.col("frequent_lines").isNotNull(), rest)})
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     left = F.when(F.col("remaining").isNull(), F.col("n_words")).otherwise(F.size(split_words(F.col("remaining"), SPACE)))
@@ -93,6 +104,11 @@ def _host(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def _without(text: Column, lines: Column) -> Column:
+    """The text without the lines that have these hashes."""
+    return F.array_join(F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(lines, line_hash(x))), "\n")
+
+
 def line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(line)))
 

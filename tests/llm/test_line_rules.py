@@ -66,6 +66,25 @@ def test_long_notices_go_and_the_lines_of_near_copies_stay(spark):
     assert all(got[k].text == text for k, text, _ in rows if k >= 100)
 
 
+@pytest.mark.parametrize(("words", "kept"), [(100, True), (60, True), (30, True), (8, False)])
+def test_pages_that_are_mostly_menu(spark, words, kept):
+    menu = "\n".join(" ".join(f"menu{j}x{i}" for i in range(10)) for j in range(20))
+    own = [" ".join(f"w{k}x{j}" for j in range(words)) for k in range(60)]
+    rows = [(k, f"{menu}\n{x}", "a") for k, x in enumerate(own)]
+    got = {r.doc_id: r for r in with_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all((got[k].text, got[k].kept) == (x, kept) for k, x in enumerate(own))
+
+
+def test_copies_changed_in_many_different_lines_keep_their_text(spark):
+    body = [" ".join(f"body{j}x{i}" for i in range(12 + j % 20)) for j in range(40)]
+    rows = []
+    for k in range(60):  # each copy has one word changed in one or two of forty lines, or lacks a line
+        changed = [x.replace("x5 ", f"y{k} ") if j in (k % 40, k * 7 % 40) else x for j, x in enumerate(body)]
+        rows.append((k, "\n".join(changed[1:] if k % 5 == 0 else changed), "a"))
+    got = {r.doc_id: r for r in with_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(got[k].text == text and got[k].kept for k, text, _ in rows)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, None, 1), (1, "", "s", 2), (1, "", "s", 2)], "doc_id long, text string, source string, kept int")
     got = with_line_rules(docs)
