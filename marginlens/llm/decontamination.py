@@ -89,7 +89,7 @@ def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, all columns; each row is judged by its own text."""
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
     leaks = small_side(stored(benchmark_passages(texts, items).select(F.col("doc_id").alias("leak")).distinct(), "leaks"))
-    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leak"], "left_anti").select(docs.columns)
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leak"], "left_anti")
 
 
 def simhash(shingles: Column) -> Column:

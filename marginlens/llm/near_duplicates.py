@@ -88,10 +88,18 @@ def documents_joined(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document of each near-duplicate group (the one with the smallest ``doc_id``), all columns."""
-    found = shingle_joined(docs, words, percent)
-    dropped = stored(found.filter("component_id <> doc_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(small_side(dropped), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each near-duplicate group, all columns: the one with the smallest ``doc_id``.
+
+    Each row is judged by its own text, also where rows share a ``doc_id`` or have none; a row without one stays
+    only if its whole group has none.  Of equal rows one stays.  Rows without words are all kept.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-rows")
+    found = shingle_joined(rows.select(F.col("row").alias("doc_id"), "document.text"), words, percent).select(F.col("doc_id").alias("row"), "component_id")
+    found = stored(found.join(rows.select("row", F.col("document.doc_id").alias("id")), "row"), "row-groups")
+    first = F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", "row"))["row"].alias("stays")
+    groups = stored(found.groupBy("component_id").agg(first, F.count("*").alias("n")).filter("n > 1").drop("n"), "groups-of-rows")
+    dropped = stored(found.join(small_side(groups), "component_id").filter("row <> stays").select("row"), "near-duplicates")
+    return rows.join(small_side(dropped), "row", "left_anti").select("document.*")
 
 
 def _key(shingles: np.ndarray) -> int:

@@ -65,7 +65,11 @@ def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{k}" for k in range(50))
     rows = [(5, text), (3, text + " end"), (9, "something else"), (7, None), (8, None), (None, text)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert sorted((r.doc_id for r in one_of_each(docs).collect()), key=str) == [3, 7, 8, 9, None]
+    assert sorted(r.doc_id for r in one_of_each(docs).collect()) == [3, 7, 8, 9]
+    # rows that share an id, repeated rows, and rows without an id
+    rows = [(1, text), (1, "alone under this id"), (0, text), (2, "twice"), (2, "twice"), (None, "nameless"), (None, "nameless")]
+    got = [tuple(r) for r in one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(got, key=str) == sorted([(0, text), (1, "alone under this id"), (2, "twice"), (None, "nameless")], key=str)
     assert one_of_each(docs.limit(0)).count() == 0
 
 
