@@ -1,4 +1,9 @@
-"""Turn a table of documents into packed training sequences, stage by stage."""
+"""Turn a table of documents into packed training sequences, stage by stage.
+
+The table has ``doc_id``, ``text`` and ``source``; further columns of any name are carried along to the last
+stage.  Each row is judged by its own text, so rows may share a ``doc_id`` or have none; null and empty texts
+are too short and go in the first stage.  An empty table gives no sequences.
+"""
 
 from __future__ import annotations
 
@@ -10,15 +15,20 @@ from marginlens.llm.stored import documents, stored
 from marginlens.llm.tokens import tokenizer_path
 
 
-def _as_documents(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of documents, with ``n_chars`` renewed where the table has it."""
-    columns = [F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns]
-    return found.select(columns)
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``source``, and all columns but the text in one, so that a stage meets no other names."""
+    return docs.select("doc_id", "text", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"))
+
+
+def _unwrapped(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of the documents again, with the new text; ``n_chars`` is renewed where the table has it."""
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return found.select([new.get(f.name, F.col("document")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema])
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that many documents of a source share, and documents that fail the rules."""
-    return _as_documents(line_rules.with_line_rules(docs).filter("kept"), docs)
+    return _unwrapped(line_rules.with_line_rules(_wrapped(docs)).filter("kept"), docs)
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,7 +43,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str)
 
 def personal_data_removal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind."""
-    return _as_documents(personal_data.with_personal_data(docs, redact=True), docs)
+    return _unwrapped(personal_data.with_personal_data(_wrapped(docs), redact=True), docs)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
