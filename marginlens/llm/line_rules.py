@@ -47,7 +47,7 @@ def frequent_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     held = stored(every.join(shared, ["line_host", "line"]), "texts-of-lines")
 
     def runs(text: Column) -> Column:
-        return F.array_distinct(window_hashes(split_words(text, SPACE), 5))
+        return let(split_words(text, SPACE), lambda words: F.array_distinct(window_hashes(words, 5)))
 
     def holding(rows: DataFrame, name: str) -> DataFrame:
         """Texts with the lines that these rows give for them."""
