@@ -2,7 +2,7 @@
 
 A notice counts for the year of its notice date whenever it arrives, and a
 repeated case counts once.  Notices are mapped to coarse sectors through the
-(fixed, broadcast) crosswalk as they arrive; unmapped ones are left out.
+crosswalk as they arrive; unmapped ones are left out.
 """
 
 from __future__ import annotations
