@@ -113,6 +113,28 @@ def _percentiles_within(
     )
 
 
+def values_above(df: DataFrame, keys: list[str], value: str, slices: int = 256, accuracy: int = 10000) -> DataFrame:
+    """How many values of a group are greater than each of its distinct values: keys, ``value`` and ``n_above``.
+
+    Equal values collapse map-side.  Groups of more than ``accuracy`` values are cut into ``slices`` value ranges
+    by a quantile sketch; each range is counted on its own and begins with the total of the ranges above it, so no
+    task orders a whole large group.  The cuts only divide the work, the counts are exact.
+    """
+    values = df.select(*keys, value).filter(F.col(value).isNotNull())
+    cuts = F.percentile_approx(value, F.array(*[F.lit(k / slices) for k in range(1, slices)]), accuracy)
+    groups = values.groupBy(*keys).agg(F.when(F.count(F.lit(1)) > accuracy, cuts).alias("_cuts"))
+    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")).join(groups, keys)
+    below = F.size(F.filter(F.coalesce("_cuts", F.array().cast("array<double>")), lambda cut: cut < F.col(value)))
+    sliced = counted.select(*keys, value, "_c", below.alias("_slice"))
+    down = Window.partitionBy(*keys).orderBy(F.desc("_slice"))
+    totals = sliced.groupBy(*keys, "_slice").agg(F.sum("_c").alias("_total"))
+    above = totals.select(*keys, "_slice", (F.sum("_total").over(down) - F.col("_total")).alias("_above"))
+    within = Window.partitionBy(*keys, "_slice").orderBy(F.desc(value))
+    return sliced.join(above, [*keys, "_slice"]).select(
+        *keys, value, (F.col("_above") + F.sum("_c").over(within) - F.col("_c")).alias("n_above")
+    )
+
+
 def consecutive_difference_stddev(
     df: DataFrame,
     keys: list[str],

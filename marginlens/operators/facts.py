@@ -254,3 +254,43 @@ def restatement_audit(annual: DataFrame) -> DataFrame:
         F.bool_and("parse_ok").alias("_ok"),
     )
     return _only_clean_companies(grouped).filter(F.col("n_values") >= 2)
+
+
+def tag_switch_breaks(annual: DataFrame) -> DataFrame:
+    """Years in which a company's figure comes from another tag than the year before, and what the switch alone changes.
+
+    Both tags are compared within one year: the year of the switch if the company reports under both tags in it,
+    else the year before.  ``level_shift`` is the new tag's value over the old tag's, less one; it is NULL if no
+    such year exists or the old tag's value is 0.  As tags are preferred by rank alone, the best fact of every
+    tag also gives the chosen one, so the facts are aggregated once.
+    """
+    per_tag = choose_best(parsed_annual_facts(annual), keys=("cik", "metric", "fiscal_year", "tag_rank"))
+    years = (
+        _only_clean_companies(per_tag)
+        .filter(F.col("fiscal_year").isNotNull())
+        .groupBy("cik", "metric", "fiscal_year")
+        .agg(
+            F.min_by("tag", "tag_rank").alias("tag"),
+            # One entry for each wanted tag at most.
+            F.map_from_entries(F.collect_list(F.struct("tag", "value"))).alias("values"),
+        )
+    )
+    series = Window.partitionBy("cik", "metric").orderBy("fiscal_year")
+    before = F.lag(F.struct("fiscal_year", "tag", "values")).over(series)
+    switched = years.withColumn("before", before).filter(
+        (F.col("before.fiscal_year") == F.col("fiscal_year") - 1) & (F.col("before.tag") != F.col("tag"))
+    )
+    old, new = F.col("before.tag"), F.col("tag")
+    shared = F.when(F.map_contains_key("values", old), F.struct("fiscal_year", "values")).when(
+        F.map_contains_key("before.values", new), F.struct("before.fiscal_year", "before.values")
+    )
+    divisor = F.col("shared.values")[old]
+    return switched.withColumn("shared", shared).select(
+        "cik",
+        "metric",
+        F.col("fiscal_year").cast("int").alias("fiscal_year"),
+        old.alias("previous_tag"),
+        "tag",
+        F.col("shared.fiscal_year").cast("int").alias("overlap_year"),
+        (F.try_divide(F.col("shared.values")[new], F.when(divisor != 0, divisor)) - 1).alias("level_shift"),
+    )

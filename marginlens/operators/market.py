@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.constants import ANALYSIS_FIRST_YEAR, ANALYSIS_LAST_YEAR
-from marginlens.functions.stats import exact_percentiles
+from marginlens.functions.stats import exact_percentiles, values_above
 
 
 def _reported(history: DataFrame, first_year: int, last_year: int) -> DataFrame:
@@ -253,3 +253,28 @@ def composition_effect(
             (F.col("d_margin") - F.col("matched_change")).alias("composition_effect"),
         )
     )
+
+
+def peer_margin_position(history: DataFrame) -> DataFrame:
+    """Each company's margin beside those of its sub-industry in the same fiscal year, and how its lead changes.
+
+    Peers include the company itself.  Equal margins share a rank, the greatest has rank 1.  ``gap_change`` compares
+    the distance to the peers' median with the company's own of the year before, also if it has changed sub-industry.
+    """
+    rows = history.select("cik", "ticker", "sub_industry", "fiscal_year", "gross_profit_margin").dropna(subset=["sub_industry", "gross_profit_margin"])
+    peers, margin = ["sub_industry", "fiscal_year"], "gross_profit_margin"
+    medians = exact_percentiles(rows, peers, margin, {"peer_median": 0.5})
+    placed = rows.join(values_above(rows, peers, margin), [*peers, margin]).join(medians, peers)
+    gaps = placed.withColumn("gap", F.col(margin) - F.col("peer_median"))
+    return year_on_year(gaps, ["cik"], "fiscal_year", "gap").select(
+        "cik",
+        "ticker",
+        "sub_industry",
+        F.col("fiscal_year").cast("int").alias("fiscal_year"),
+        margin,
+        F.col("n").alias("n_peers"),
+        "peer_median",
+        "gap",
+        (F.col("n_above") + 1).alias("margin_rank"),
+        (F.col("gap") - F.col("_prev")).alias("gap_change"),
+    )

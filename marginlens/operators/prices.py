@@ -21,6 +21,8 @@ from marginlens.operators.market import year_on_year
 
 QUOTE_COLUMNS = ("obs_id", "fuel", "observed_at", "price", "unit", "source", "loaded_at")
 _MICROS_PER_DAY = 86_400_000_000
+# Relative changes closer than this are equal but for rounding.
+_ROUNDING = 1e-12
 
 
 def unique_quotes(quotes: DataFrame) -> DataFrame:
@@ -215,3 +217,34 @@ def panel_quote_gap(long: DataFrame, quotes: DataFrame) -> DataFrame:
         "quote_mean",
         (F.try_divide(F.col("quote_mean"), F.when(F.col("panel_mean") != 0, F.col("panel_mean"))) - 1).alias("gap"),
     )
+
+
+def fuel_price_comovement(quotes: DataFrame) -> DataFrame:
+    """Correlation of monthly relative price changes for every pair of fuels, over the months that have both.
+
+    A month's price is the mean of its quotes.  There is no change where the month before has no price or a price
+    of 0.  The correlation is NULL for fewer than two months or a constant series; a series counts as constant if
+    its changes differ by no more than rounding, so that the unit of a price never matters.  The quotes are reduced
+    to one row per fuel and month before fuels are paired by month.
+    """
+    monthly = (
+        priced_quotes(quotes)
+        .groupBy("fuel", (F.year("observed_at") * 12 + F.month("observed_at")).alias("month"))
+        .agg(F.avg("price").alias("price"))
+    )
+    before = F.col("_prev")
+    changes = year_on_year(monthly, ["fuel"], "month", "price").select(
+        "fuel", "month", (F.try_divide(F.col("price"), F.when(before != 0, before)) - 1).alias("change")
+    ).filter(F.col("change").isNotNull())
+    a = changes.select("month", F.col("fuel").alias("fuel_a"), F.col("change").alias("a"))
+    b = changes.select("month", F.col("fuel").alias("fuel_b"), F.col("change").alias("b"))
+
+    def varies(name: str):
+        return F.max(name) - F.min(name) > _ROUNDING * (1 + F.max(F.abs(name)))
+
+    return (
+        a.join(b, "month")
+        .filter(F.col("fuel_a") < F.col("fuel_b"))
+        .groupBy("fuel_a", "fuel_b")
+        .agg(F.count(F.lit(1)).alias("n_months"), F.when(varies("a") & varies("b"), F.corr("a", "b")).alias("correlation"))
+    )

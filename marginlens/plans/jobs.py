@@ -176,6 +176,18 @@ def restatement_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return fx.restatement_audit(_annual(spark, base_dir))
 
 
+def tag_switch_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where a company's figures switch to another accounting tag, and how far the switch alone moves them."""
+    return fx.tag_switch_breaks(_annual(spark, base_dir))
+
+
+def mixed_filing_margins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Company-years whose margin combines figures of different filings or periods, and the margin within one filing."""
+    ensure_checkpoint_dir(spark)
+    lists = fx.latest_fact_lists(_docs(spark, base_dir), fields=FILING_FIELDS)
+    return fl.mixed_filing_margins(fx.annual_fact_filter(explode_facts(lists)).checkpoint())
+
+
 # -- margin history ----------------------------------------------------------------
 
 
@@ -330,6 +342,11 @@ def approx_sector_median_margin(spark: SparkSession, base_dir: str) -> DataFrame
     return mk.approx_sector_median_margin(_history(spark, base_dir))
 
 
+def peer_margin_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each company's margin stands among its sub-industry peers, and whether it gains or loses ground."""
+    return mk.peer_margin_position(_history(spark, base_dir))
+
+
 def margin_yoy_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year-on-year change of each sector's median margin."""
     return mk.margin_yoy_change(mk.sector_median_margin(_history(spark, base_dir)))
@@ -395,6 +412,11 @@ def daily_fuel_price(spark: SparkSession, base_dir: str) -> DataFrame:
     return pr.daily_fuel_price(_quotes(spark, base_dir))
 
 
+def fuel_price_comovement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which energy prices move together from month to month."""
+    return pr.fuel_price_comovement(_quotes(spark, base_dir))
+
+
 def late_quote_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """How late quotes arrive, per fuel and observation year."""
     return pr.late_quote_report(_quotes(spark, base_dir))
