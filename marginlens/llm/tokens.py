@@ -6,6 +6,8 @@ import os
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Token ids are handed on as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
@@ -97,10 +99,24 @@ class Encoder:
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens; none for a null text."""
-        cut = self._cut(texts)
-        firsts = iter(self._encode([x if c is None else c[0] for x, c in zip(texts, cut, strict=True) if x]))
-        known = self._known
-        return [b"" if not x else next(firsts) + b"".join(map(known.__getitem__, c[1:]) if c else ()) for x, c in zip(texts, cut, strict=True)]
+        whole = [not x or "  " in x for x in texts]
+        cut = pc.split_pattern(pa.array([x for x, w in zip(texts, whole, strict=True) if not w], pa.large_string()), " ")
+        words, ends = cut.flatten().dictionary_encode(), cut.value_lengths().to_numpy(zero_copy_only=False).cumsum()
+        begins = np.append(0, ends)[:-1]
+        distinct, at = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
+        self._learn(set(distinct))
+        found = list(map(self._known.__getitem__, distinct))
+        sizes = np.fromiter(map(len, found), "i8", len(found)) // ID.itemsize
+        # The ids of all words in turn are taken from those of the distinct ones; a text's first word has no space before it.
+        counts = sizes[at]
+        counts[begins] = 0
+        after = counts.cumsum()
+        places = np.repeat((sizes.cumsum() - sizes)[at] - after + counts, counts) + np.arange(counts.sum())
+        ids = np.frombuffer(b"".join(found), ID)[places].tobytes()
+        firsts = iter(self._encode([x if w else x.split(" ", 1)[0] for x, w in zip(texts, whole, strict=True) if x]))
+        bounds = np.append(0, after)[np.append(0, ends)] * ID.itemsize
+        rests = iter([ids[i:j] for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)])
+        return [b"" if not x else next(firsts) if w else next(firsts) + next(rests) for x, w in zip(texts, whole, strict=True)]
 
     def spans(self, texts: list[str | None]) -> list[np.ndarray]:
         """Start and end (in characters) of every token of each text, white space included."""
