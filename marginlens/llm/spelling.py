@@ -189,7 +189,8 @@ def near_words(vocabulary: DataFrame, shortest: int = 6) -> DataFrame:
     rows = words.join(large, ["backward", "end"], "left").withColumn("own", F.pmod(F.xxhash64("word"), shares))
     rows = rows.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)))
     parts = max(1, -(-vocabulary.count() // INDEXED))
-    part = F.pmod(F.xxhash64("end", "share"), F.lit(parts)) * 2 + F.col("backward").cast("int")
+    # The shares of a group go to different parts: in one part, its words would stand, and be counted, twice.
+    part = F.pmod(F.pmod(F.xxhash64("end"), F.lit(parts)) + F.col("share"), F.lit(parts)) * 2 + F.col("backward").cast("int")
     rows = rows.select(part.alias("part"), "backward", "word", "n", (F.col("own") == F.col("share")).alias("indexed"))
     found = rows.repartition(2 * parts, "part").groupBy("part").applyInArrow(_search, "word string, n_near long, top string, top_n long")
     best = F.min(F.struct((-F.col("top_n")).alias("less"), "top")).alias("best")

@@ -63,5 +63,12 @@ def test_groups_equal_a_plain_comparison(spark, monkeypatch, indexed):
     assert got == plain_groups(texts)
 
 
+def test_large_groups_count_each_near_word_once(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "INDEXED", 5)
+    words = [f"common{a}{b}" for a in "abcdefg" for b in "abcdefg"]  # all begin alike, and each has 12 near words
+    vocabulary = spark.createDataFrame([(x, 5) for x in words], "word string, n long")
+    assert {r.word: r.n_near for r in spelling.near_words(vocabulary).collect()} == dict.fromkeys(words, 12)
+
+
 def test_no_words(spark):
     assert spelling.spelling_groups(spark.createDataFrame([(None,), ("short",)], "text string")).count() == 0
