@@ -145,11 +145,12 @@ def consecutive_difference_stddev(
     """Sample standard deviation of consecutive differences of ``value`` per ``keys``.
 
     Rows are ordered by ``order`` within each key; ``bucket`` must be monotone
-    in that order and constant within runs of it (for example the hour of a
+    in that order and constant within runs of it (for example the day of a
     timestamp).  Returns keys, ``n_diffs`` and ``stddev`` (NULL below two
     differences).
     """
-    rows = df.select(*keys, *order, value).withColumn("_bucket", bucket)
+    # Both parts below need whole buckets, and share this one exchange.
+    rows = df.select(*keys, *order, value).withColumn("_bucket", bucket).repartition(*keys, "_bucket")
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     inner_diffs = rows.select(
         *keys, (F.col(value) - F.lag(value).over(within)).alias("_d")

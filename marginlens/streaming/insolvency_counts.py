@@ -53,7 +53,7 @@ def stream_insolvency_counts(
 ) -> DataFrame:
     """Process all notice files in ``source_dir`` (oldest first) and return current counts."""
     log = KeyedRecomputeLog(
-        spark, state_dir, "case_id", ["sector", "year"], sector_year_counts, partition_by=["year"]
+        spark, state_dir, ["sector", "year"], sector_year_counts, partition_by=["year"]
     )
     stream = (
         spark.readStream.schema(CASE_SCHEMA)
@@ -61,9 +61,9 @@ def stream_insolvency_counts(
         .parquet(source_dir)
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        notices = mapped_notices(batch, crosswalk).select("case_id", "company_number", "sector", "year")
-        log.add_batch(notices, batch_id)
+    def notices(cases: DataFrame) -> DataFrame:
+        return mapped_notices(cases, crosswalk).select("case_id", "company_number", "sector", "year")
 
-    run_to_end(stream, handle, checkpoint_dir)
+    run_to_end(stream, lambda df, batch_id: log.append(notices(df), batch_id), checkpoint_dir)
+    log.refresh(notices(stream).schema)
     return log.current(COUNTS_SCHEMA).select(*COUNTS_SCHEMA.fieldNames())

@@ -8,8 +8,9 @@ from marginlens.operators import constituents as cons
 from marginlens.operators import facts as fx
 from marginlens.operators import history as hist
 from marginlens.operators import margins as mg
-from marginlens.operators import panel_sql, prices_sql
+from marginlens.operators import panel_sql, prices, prices_sql
 from marginlens.plans.commits import batch_folder, new_attempt_id
+from marginlens.streaming import quote_stats
 from marginlens.streaming.history_upsert import stream_history_upsert
 from marginlens.streaming.insolvency_counts import stream_insolvency_counts
 from marginlens.streaming.quote_stats import (
@@ -48,6 +49,15 @@ def test_quote_stream_resumes_and_equals_batch_stats(spark, smoke, scratch):
     assert_same_rows(result, duckdb_result(smoke, prices_sql.ANNUAL_PRICE_STATS_SQL))
 
 
+def test_waiting_quotes_are_recomputed_once(spark, smoke, scratch, monkeypatch):
+    computed = []
+    monkeypatch.setattr(quote_stats, "annual_stats_from_priced", lambda rows: computed.append(1) or prices.annual_stats_from_priced(rows))
+    append_files(deliveries(read_table(spark, smoke, "fuel_quotes"), "loaded_at", 3), f"{scratch}/in")
+    result = stream_annual_price_stats(spark, f"{scratch}/in", f"{scratch}/state", f"{scratch}/checkpoint")
+    assert len(computed) == 1
+    assert_same_rows(result, duckdb_result(smoke, prices_sql.ANNUAL_PRICE_STATS_SQL))
+
+
 def test_replayed_batch_counts_nothing_twice(spark, smoke, scratch):
     parts = deliveries(read_table(spark, smoke, "fuel_quotes"), "loaded_at", 2)
     log = quote_stats_log(spark, f"{scratch}/state")
