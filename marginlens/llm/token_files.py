@@ -29,7 +29,7 @@ CHECKPOINT_STEPS = 128
 SCALE = 20
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
-_STAGED = "part int, before long, doc_ids array<long>, lengths array<long>, ids binary"
+_STAGED = "part int, before long, doc_ids array<long>, lengths array<long>, ids binary, counts array<struct<id:long,hits:long>>"
 _CODED = (
     "start long, doc_ids array<long>, lengths array<long>, n_ids long, ids_crc32 long, "
     "states binary, words binary, checkpoints array<struct<id:long,word:long,states:binary>>"
@@ -101,12 +101,12 @@ def write_token_blocks(docs: DataFrame, tokenizer: str, end_id: int = 2) -> tupl
     rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     staged = rows.withColumn("part", F.spark_partition_id()).mapInArrow(lambda b: _staged(b, tokenizer, end_id), _STAGED)
     staged = stored(staged, "token-ids")
-    counts = stored(staged.select("ids").mapInArrow(_counts, "id long, hits long").groupBy("id").agg(F.sum("hits").alias("hits")), "id-counts")
+    counts = stored(staged.select(F.inline("counts")).groupBy("id").agg(F.sum("hits").alias("hits")), "id-counts")
     totals = staged.groupBy("part").agg(F.sum(F.octet_length("ids")).alias("size")).orderBy("part").collect()
     ends = np.cumsum([x["size"] // ID.itemsize for x in totals])
     starts = dict(zip([x["part"] for x in totals], [0, *ends.tolist()], strict=False))
     frequencies = _gathered(counts)
-    return stored(staged.mapInArrow(lambda b: _coded(b, frequencies, starts), _CODED), "token-blocks", compression="none"), counts
+    return stored(staged.drop("counts").mapInArrow(lambda b: _coded(b, frequencies, starts), _CODED), "token-blocks", compression="none"), counts
 
 
 def read_token_blocks(blocks: DataFrame, counts: DataFrame) -> DataFrame:
@@ -134,38 +134,36 @@ def _table(frequencies: bytes) -> Table:
 
 
 def _staged(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    """Gather the ids of whole documents into rows of BLOCK_IDS or more."""
+    """Gather the ids of whole documents into rows of BLOCK_IDS or more; the last row also counts the ids of all."""
     end = int(end_id).to_bytes(ID.itemsize, "little")
-    docs, held, size, before, part = [], [], 0, 0, None
+    docs, held, size, before, part, total = [], [], 0, 0, None, np.zeros(0, "i8")
+    count = pa.struct([("id", pa.int64()), ("hits", pa.int64())])
+    schema = pa.schema([
+        ("part", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("ids", pa.binary()),
+        ("counts", pa.list_(count)),
+    ])
 
-    def row() -> pa.RecordBatch:
+    def row(last: bool = False) -> pa.RecordBatch:
+        nonlocal total
+        ids = b"".join(held)
+        own = np.bincount(np.frombuffer(ids, ID), minlength=len(total))
+        own[: len(total)] += total
+        total = own
+        counts = [{"id": i, "hits": total[i]} for i in np.flatnonzero(total)] if last else []
         lengths = [len(x) // ID.itemsize for x in held]
-        return pa.RecordBatch.from_pylist(
-            [{"part": part, "before": before, "doc_ids": docs, "lengths": lengths, "ids": b"".join(held)}],
-            pa.schema([("part", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("ids", pa.binary())]),
-        )
+        return pa.RecordBatch.from_pylist([{"part": part, "before": before, "doc_ids": docs, "lengths": lengths, "ids": ids, "counts": counts}], schema)
 
     for batch in slices(batches, 500):
         part = batch.column("part")[0].as_py()
         for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder(tokenizer).ids(batch.column("text").to_pylist()), strict=True):
-            docs.append(doc)
-            held.append(ids + end)
-            size += len(ids) // ID.itemsize + 1
             if size >= BLOCK_IDS:
                 yield row()
                 docs, held, size, before = [], [], 0, before + size
+            docs.append(doc)
+            held.append(ids + end)
+            size += len(ids) // ID.itemsize + 1
     if held:
-        yield row()
-
-
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, "i8")
-    for batch in slices(batches, 1):
-        own = np.bincount(np.frombuffer(batch.column("ids")[0].as_buffer(), ID))
-        total = np.pad(total, (0, max(0, len(own) - len(total))))
-        total[: len(own)] += own
-    ids = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total[ids], pa.int64())], names=["id", "hits"])
+        yield row(last=True)
 
 
 def _coded(batches: Iterator[pa.RecordBatch], frequencies: bytes, starts: dict[int, int]) -> Iterator[pa.RecordBatch]:

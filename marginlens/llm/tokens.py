@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 #: Token ids are handed on as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 #: Words whose ids a task remembers at once.
 REMEMBERED = 1_000_000
+_BYTES = np.arange(256)
+_VISIBLE = (_BYTES > 32) & (_BYTES < 127)
+_LETTER = _VISIBLE & np.array([chr(x).isalpha() for x in _BYTES])
+_PUNCTUATION = _VISIBLE & ~np.array([chr(x).isalnum() for x in _BYTES])
+#: First bytes of characters in UTF-8 that are no white space for certain.
+_NO_SPACE = _VISIBLE | (_BYTES >= 0xC3) & ~np.isin(_BYTES, [0xE1, 0xE2, 0xE3])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -20,13 +28,57 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _at_spaces(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Spaces that follow a visible character or are the last white space before one.
+
+    White space is never cut elsewhere, as a token may hold several characters of it.
+    """
+    at = np.flatnonzero(data[1:-1] == 32) + 1
+    return at[_VISIBLE[data[at - 1]] | _NO_SPACE[data[at + 1]] & ~starts[at + 1]]
+
+
+def _at_punctuation(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Punctuation that follows a letter."""
+    return np.flatnonzero(_PUNCTUATION[data[1:]] & _LETTER[data[:-1]]) + 1
+
+
+def _nowhere(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.zeros(0, "i8")
+
+
+def _cut(texts: pa.LargeStringArray, where: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of all texts in turn, and the number of pieces before each text and after the last.
+
+    ``where`` finds the bytes at which further pieces begin, given all bytes and whether a text starts at each.
+    """
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, "i8")[: len(texts) + 1]
+    data = np.frombuffer(data or b"", "u1")[: bounds[-1]]
+    starts = np.zeros(len(data) + 1, bool)
+    starts[bounds] = True
+    starts[where(data, starts)] = True
+    at = np.flatnonzero(starts)
+    pieces = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(data))
+    return pieces.dictionary_encode(), np.searchsorted(at, bounds)
+
+
+def _in_turn(values: np.ndarray, begins: np.ndarray, entries: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of ``entries`` in turn, and where those of each group of entries begin.
+
+    Entry k has the values from ``begins[k]`` up to ``begins[k + 1]``.
+    """
+    counts = np.diff(begins)[entries]
+    after = np.append(0, counts.cumsum())
+    return values[np.repeat(begins[entries] - after[:-1], counts) + np.arange(after[-1])], after[groups]
+
+
 class Encoder:
     """Encodes texts with a tokenizer file, remembering what it has found for every word.
 
-    A text is cut before each single space; that gives the same ids as encoding it whole for tokenizers
-    in which no token runs from other characters into white space and words are encoded on their own, as
-    in byte-level BPE.  Texts with two spaces in a row are encoded whole.  Names of special tokens inside
-    a text are ordinary text.  With ``spans``, the start and end of each token take the place of its id.
+    A text is cut before spaces, and between letters and punctuation if no token holds both; that gives the
+    same ids as encoding it whole for tokenizers in which no token runs from other characters into white space
+    and words are encoded on their own, as in byte-level BPE.  Names of special tokens inside a text are
+    ordinary text.  With ``spans``, the start and end of each token take the place of its id.
     """
 
     def __init__(self, path: str, spans: bool = False) -> None:
@@ -38,14 +90,16 @@ class Encoder:
         self._spans = spans
         if spans:
             self._plain.post_processor = processors.ByteLevel(trim_offsets=False)
-        #: A character with one id of its own; it ends each word while many words are encoded as one text.
+        #: A character with one token of its own; it ends each word while the spans of many words are found in one text.
         #: Words that hold it are encoded alone, and all of them are if there is no such character.
         alone = {x: self._plain.encode(f" {x}", add_special_tokens=False).ids for x in "|~^#"}
         self._mark, self._mark_id = next(((x, ids[0]) for x, ids in alone.items() if len(ids) == 1), ("", -1))
-        #: Whether an id stands for a token that begins with a space; some tokenizers drop spaces and have none.
-        self._opens = np.zeros(self._plain.get_vocab_size(), bool)
-        self._opens[[i for x, i in self._plain.get_vocab().items() if x.startswith("\u0120")]] = True
-        self._spaced = int(self._opens[self._plain.encode(" a b", add_special_tokens=False).ids].sum()) == 2
+        vocabulary = self._plain.get_vocab(with_added_tokens=False)
+        #: Whether an id stands for a token that begins with a space, or for one that ends a word.
+        self._opens, self._closes = np.zeros((2, self._plain.get_vocab_size()), bool)
+        self._opens[[i for x, i in vocabulary.items() if x.startswith("\u0120")]] = True
+        self._closes[[i for x, i in vocabulary.items() if x.endswith("</w>")]] = True
+        self._apart = not any(re.search(r"[A-Za-z][!-/:-@\[-`{-~]", x.removesuffix("</w>")) for x in vocabulary)
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -53,7 +107,42 @@ class Encoder:
             return [np.array(x.offsets, ID).tobytes() for x in self._plain.encode_batch(texts, add_special_tokens=False)]
         return [np.array(x.ids, ID).tobytes() for x in self._plain.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, fresh: list[str]) -> None:
+        """Learn the ids of distinct pieces of texts; words of letters after a space are encoded many at once."""
+        if len(self._known) + len(fresh) > REMEMBERED:
+            self._known.clear()
+        words = [x for x in fresh if x[0] == " " and x[1:].isalpha()]
+        others = [x for x in fresh if x[0] != " " or not x[1:].isalpha()]
+        for start in range(0, len(words), 1000):
+            part = words[start : start + 1000]
+            ids = np.array(self._plain.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, ID)
+            begins, ends = np.flatnonzero(self._opens[ids]), np.flatnonzero(self._closes[ids]) + 1
+            at = np.append(begins, len(ids)) if len(begins) else np.append(0, ends)
+            if len(at) != len(part) + 1 or at[0] or at[-1] != len(ids):
+                others += part
+                continue
+            at, data = (at * ID.itemsize).tolist(), ids.tobytes()
+            self._known.update(zip(part, [data[i:j] for i, j in pairwise(at)], strict=True))
+        self._known.update(zip(others, self._encode(others), strict=True))
+
+    def ids(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text, without special tokens; none for a null text."""
+        words, of_text = _cut(pa.array([x or "" for x in texts], pa.large_string()), _at_spaces)
+        pieces, of_word = _cut(words.dictionary, _at_punctuation if self._apart else _nowhere)
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._known.get, distinct))
+        fresh = [k for k, x in enumerate(found) if x is None]
+        self._learn([distinct[k] for k in fresh])
+        for k in fresh:
+            found[k] = self._known[distinct[k]]
+        begins = np.append(0, np.fromiter(map(len, found), "i8", len(found)).cumsum()) // ID.itemsize
+        # The ids of distinct words are taken from those of their pieces, and the ids of texts from those of their words.
+        ids, begins = _in_turn(np.frombuffer(b"".join(found), ID), begins, pieces.indices.to_numpy(), of_word)
+        ids, begins = _in_turn(ids, begins, words.indices.to_numpy(), of_text)
+        data = ids.tobytes()
+        return [data[i:j] for i, j in pairwise((begins * ID.itemsize).tolist())]
+
+    def _learn_spans(self, words: set[str]) -> None:
         fresh = words.difference(self._known)
         if len(self._known) + len(fresh) > REMEMBERED:
             self._known.clear()
@@ -63,64 +152,17 @@ class Encoder:
         rest = list(fresh.difference(odd))
         for start in range(0, len(rest), 1000):
             part = rest[start : start + 1000]
-            if self._spaced and not self._spans and self._learn_plain(part):
-                continue
-            text = "".join([f" {x} {self._mark}" for x in part])
-            if self._spans:
-                found = self._plain.encode(text, add_special_tokens=False)
-                values, ids = np.array(found.offsets, ID), np.array(found.ids)
-            else:
-                values = ids = np.array(self._encode_fast(text), ID)
-            ends = np.flatnonzero(ids == self._mark_id)
+            found = self._plain.encode("".join([f" {x} {self._mark}" for x in part]), add_special_tokens=False)
+            values, ends = np.array(found.offsets, ID), np.flatnonzero(np.array(found.ids) == self._mark_id)
             begins = np.append(0, ends[:-1] + 1)
-            if self._spans:
-                values = values - np.repeat(np.append(0, values[ends[:-1], 1]), np.diff(np.append(begins, len(values)))).astype(ID)[:, None]
+            values = values - np.repeat(np.append(0, values[ends[:-1], 1]), np.diff(np.append(begins, len(values)))).astype(ID)[:, None]
             width, data = values.strides[0], values.tobytes()
             self._known.update(zip(part, [data[i:j] for i, j in zip((begins * width).tolist(), (ends * width).tolist(), strict=True)], strict=True))
 
-    def _learn_plain(self, words: list[str]) -> bool:
-        """Learn words from one text without marks, if each of them begins with a token that holds its space."""
-        ids = np.array(self._encode_fast(" " + " ".join(words)), ID)
-        begins = np.flatnonzero(self._opens[ids])
-        if len(begins) != len(words) or begins[0]:
-            return False
-        at, data = (begins * ID.itemsize).tolist(), ids.tobytes()
-        self._known.update(zip(words, [data[i:j] for i, j in zip(at, [*at[1:], len(data)], strict=True)], strict=True))
-        return True
-
-    def _encode_fast(self, text: str) -> list[int]:
-        return self._plain.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _cut(self, texts: list[str | None]) -> list[list[str] | None]:
-        """The words of each text, known from here on; None for a text that is encoded whole."""
-        cut = [None if not x or "  " in x else x.split(" ") for x in texts]
-        self._learn(set().union(*[x[1:] for x in cut if x]))
-        return cut
-
-    def ids(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text, without special tokens; none for a null text."""
-        whole = [not x or "  " in x for x in texts]
-        cut = pc.split_pattern(pa.array([x for x, w in zip(texts, whole, strict=True) if not w], pa.large_string()), " ")
-        words, ends = cut.flatten().dictionary_encode(), cut.value_lengths().to_numpy(zero_copy_only=False).cumsum()
-        begins = np.append(0, ends)[:-1]
-        distinct, at = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
-        self._learn(set(distinct))
-        found = list(map(self._known.__getitem__, distinct))
-        sizes = np.fromiter(map(len, found), "i8", len(found)) // ID.itemsize
-        # The ids of all words in turn are taken from those of the distinct ones; a text's first word has no space before it.
-        counts = sizes[at]
-        counts[begins] = 0
-        after = counts.cumsum()
-        places = np.repeat((sizes.cumsum() - sizes)[at] - after + counts, counts) + np.arange(counts.sum())
-        ids = np.frombuffer(b"".join(found), ID)[places].tobytes()
-        firsts = iter(self._encode([x if w else x.split(" ", 1)[0] for x, w in zip(texts, whole, strict=True) if x]))
-        bounds = np.append(0, after)[np.append(0, ends)] * ID.itemsize
-        rests = iter([ids[i:j] for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)])
-        return [b"" if not x else next(firsts) if w else next(firsts) + next(rests) for x, w in zip(texts, whole, strict=True)]
-
     def spans(self, texts: list[str | None]) -> list[np.ndarray]:
         """Start and end (in characters) of every token of each text, white space included."""
-        cut = self._cut(texts)
+        cut = [None if not x or "  " in x else x.split(" ") for x in texts]
+        self._learn_spans(set().union(*[x[1:] for x in cut if x]))
         firsts = iter(self._encode([x if c is None else c[0] for x, c in zip(texts, cut, strict=True) if x]))
         out = []
         for text, words in zip(texts, cut, strict=True):

@@ -32,6 +32,18 @@ def test_ids_equal_encoding_whole_texts(both, texts):
     assert got == [b"".join(i.to_bytes(4, "little") for i in whole.encode(x or "", add_special_tokens=False).ids) for x in texts]
 
 
+@pytest.mark.parametrize("text", ["x \u00a0 \u00a0 y", "\u00a0 \u00a0", "a  b   c", "x\n  \n y ", "it's,then.\nNow", "dió él, sí."])
+def test_white_space_and_punctuation_are_cut_without_changing_ids(both, text):
+    encoder, whole = both
+    assert encoder.ids([text, text]) == [b"".join(i.to_bytes(4, "little") for i in whole.encode(text, add_special_tokens=False).ids)] * 2
+
+
+def test_a_word_is_learned_once_whatever_punctuation_follows(both):
+    encoder, _ = both
+    encoder.ids(["a firstword. a firstword, a firstword; a firstword"])
+    assert [x for x in encoder._known if "firstword" in x] == [" firstword"]
+
+
 @settings(max_examples=200, deadline=None)
 @given(text=st.lists(st.sampled_from(PIECES)).map(" ".join))
 def test_spans_cover_the_text(spans_and_ids, text):
