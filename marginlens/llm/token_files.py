@@ -58,14 +58,17 @@ def encode(ids: np.ndarray, table: Table) -> tuple[np.ndarray, np.ndarray, list[
     states = np.full(LANES, _LOW)
     steps = -(-len(ids) // LANES)
     words, marks = [], []
+    frequency, before = table.frequency[ids], table.before[ids]
+    limit, rest = frequency << (np.uint64(63) - scale), np.uint64(1 << table.scale) - frequency
     for step in range(steps - 1, -1, -1):
-        own = ids[step * LANES : (step + 1) * LANES]
-        x, f = states[: len(own)], table.frequency[own]
-        full = x >= f << (np.uint64(63) - scale)
-        words.append(x[full].astype(ID))
-        x = np.where(full, x >> _WORD, x)
-        whole = x // f
-        states[: len(own)] = (whole << scale) + (x - whole * f) + table.before[own]
+        own = slice(step * LANES, min((step + 1) * LANES, len(ids)))
+        x = states[: own.stop - own.start]
+        full = np.flatnonzero(x >= limit[own])
+        high = x[full]
+        words.append(high.astype(ID))
+        x[full] = high >> _WORD
+        # The quotient moves up by the scale and the remainder stays: x + quotient * (total - frequency).
+        x += x // frequency[own] * rest[own] + before[own]
         if step and step % CHECKPOINT_STEPS == 0:
             marks.append((step * LANES, len(words), states.copy()))
     sizes = np.cumsum([0, *map(len, words)])
@@ -79,7 +82,7 @@ def decode(states: np.ndarray, words: np.ndarray, n: int, table: Table) -> np.nd
     for start in range(0, n, LANES):
         x = states[: min(LANES, n - start)]
         slot = x & mask
-        own = table.symbols[slot.astype("i8")]
+        own = table.symbols[slot.view("i8")].astype("i8")
         out[start : start + len(x)] = own
         x = table.frequency[own] * (x >> scale) + slot - table.before[own]
         low = np.flatnonzero(x < _LOW)
