@@ -21,15 +21,16 @@ from marginlens.llm.stored import documents, slices, stored
 from marginlens.llm.tokens import ID, encoder, tokenizer_path
 
 #: Ids of a block before it is closed; a longer document makes a longer block.
-BLOCK_IDS = 1 << 18
-LANES = 1024
+BLOCK_IDS = 1 << 20
+#: Ids coded at once.  More lanes take less time an id, but their states take more room in each block and checkpoint.
+LANES = 4096
 #: Steps (of one id for each lane) between two checkpoints.
-CHECKPOINT_STEPS = 128
+CHECKPOINT_STEPS = 64
 #: Binary digits of the total of all frequencies.
 SCALE = 20
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
-_STAGED = "part int, before long, doc_ids array<long>, lengths array<long>, ids binary, counts array<struct<id:long,hits:long>>"
+_STAGED = "part int, before long, doc_ids array<long>, lengths array<long>, width int, ids binary, counts array<struct<id:long,hits:long>>"
 _CODED = (
     "start long, doc_ids array<long>, lengths array<long>, n_ids long, ids_crc32 long, "
     "states binary, words binary, checkpoints array<struct<id:long,word:long,states:binary>>"
@@ -103,10 +104,10 @@ def write_token_blocks(docs: DataFrame, tokenizer: str, end_id: int = 2) -> tupl
     order = [F.col("doc_id"), F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     staged = rows.withColumn("part", F.spark_partition_id()).mapInArrow(lambda b: _staged(b, tokenizer, end_id), _STAGED)
-    staged = stored(staged, "token-ids")
+    staged = stored(staged, "token-ids", compression="snappy")
     counts = stored(staged.select(F.inline("counts")).groupBy("id").agg(F.sum("hits").alias("hits")), "id-counts")
-    totals = staged.groupBy("part").agg(F.sum(F.octet_length("ids")).alias("size")).orderBy("part").collect()
-    ends = np.cumsum([x["size"] // ID.itemsize for x in totals])
+    totals = staged.groupBy("part").agg(F.sum(F.octet_length("ids") / F.col("width")).cast("long").alias("size")).orderBy("part").collect()
+    ends = np.cumsum([x["size"] for x in totals])
     starts = dict(zip([x["part"] for x in totals], [0, *ends.tolist()], strict=False))
     frequencies = _gathered(counts)
     return stored(staged.drop("counts").mapInArrow(lambda b: _coded(b, frequencies, starts), _CODED), "token-blocks", compression="none"), counts
@@ -137,24 +138,28 @@ def _table(frequencies: bytes) -> Table:
 
 
 def _staged(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    """Gather the ids of whole documents into rows of BLOCK_IDS or more; the last row also counts the ids of all."""
+    """Gather the ids of whole documents into rows of BLOCK_IDS or more; the last row also counts the ids of all.
+
+    The ids of a row take ``width`` bytes each: two if that is enough for all of them.
+    """
     end = int(end_id).to_bytes(ID.itemsize, "little")
     docs, held, size, before, part, total = [], [], 0, 0, None, np.zeros(0, "i8")
-    count = pa.struct([("id", pa.int64()), ("hits", pa.int64())])
-    schema = pa.schema([
-        ("part", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("ids", pa.binary()),
-        ("counts", pa.list_(count)),
-    ])
 
     def row(last: bool = False) -> pa.RecordBatch:
         nonlocal total
-        ids = b"".join(held)
-        own = np.bincount(np.frombuffer(ids, ID), minlength=len(total))
+        ids = np.frombuffer(b"".join(held), ID)
+        own = np.bincount(ids, minlength=len(total))
         own[: len(total)] += total
         total = own
-        counts = [{"id": i, "hits": total[i]} for i in np.flatnonzero(total)] if last else []
-        lengths = [len(x) // ID.itemsize for x in held]
-        return pa.RecordBatch.from_pylist([{"part": part, "before": before, "doc_ids": docs, "lengths": lengths, "ids": ids, "counts": counts}], schema)
+        found = np.flatnonzero(total if last else [])
+        counts = pa.StructArray.from_arrays([pa.array(found, pa.int64()), pa.array(total[found], pa.int64())], names=["id", "hits"])
+        narrow = ids.astype("<u2") if len(total) <= 1 << 16 else ids
+        columns = {
+            "part": pa.array([part], pa.int32()), "before": pa.array([before], pa.int64()), "doc_ids": pa.array([docs], pa.list_(pa.int64())),
+            "lengths": pa.array([[len(x) // ID.itemsize for x in held]], pa.list_(pa.int64())), "width": pa.array([narrow.itemsize], pa.int32()),
+            "ids": pa.array([narrow.tobytes()], pa.binary()), "counts": pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), counts),
+        }
+        return pa.RecordBatch.from_pydict(columns)
 
     for batch in slices(batches, 500):
         part = batch.column("part")[0].as_py()
@@ -177,12 +182,11 @@ def _coded(batches: Iterator[pa.RecordBatch], frequencies: bytes, starts: dict[i
     ])
     for batch in slices(batches, 1):
         row = batch.select(["part", "before", "doc_ids", "lengths"]).to_pylist()[0]
-        data = batch.column("ids")[0].as_buffer()
-        ids = np.frombuffer(data, ID)
+        ids = np.frombuffer(batch.column("ids")[0].as_buffer(), f"<u{batch.column('width')[0]}").astype(ID)
         states, words, marks = encode(ids, _table(frequencies))
         yield pa.RecordBatch.from_pylist([{
             "start": starts[row["part"]] + row["before"], "doc_ids": row["doc_ids"], "lengths": row["lengths"], "n_ids": len(ids),
-            "ids_crc32": zlib.crc32(data), "states": states.tobytes(), "words": words.tobytes(),
+            "ids_crc32": zlib.crc32(ids), "states": states.tobytes(), "words": words.tobytes(),
             "checkpoints": [{"id": i, "word": w, "states": x.tobytes()} for i, w, x in marks],
         }], schema)
 

@@ -6,7 +6,7 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, count, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +87,6 @@ class Encoder:
 
         self._plain = Tokenizer.from_file(path)
         self._plain.encode_special_tokens = True
-        self._spans = spans
         if spans:
             self._plain.post_processor = processors.ByteLevel(trim_offsets=False)
         #: A character with one token of its own; it ends each word while the spans of many words are found in one text.
@@ -100,19 +99,16 @@ class Encoder:
         self._opens[[i for x, i in vocabulary.items() if x.startswith("\u0120")]] = True
         self._closes[[i for x, i in vocabulary.items() if x.endswith("</w>")]] = True
         self._apart = not any(re.search(r"[A-Za-z][!-/:-@\[-`{-~]", x.removesuffix("</w>")) for x in vocabulary)
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        if self._spans:
-            return [np.array(x.offsets, ID).tobytes() for x in self._plain.encode_batch(texts, add_special_tokens=False)]
-        return [np.array(x.ids, ID).tobytes() for x in self._plain.encode_batch_fast(texts, add_special_tokens=False)]
+        #: The number of each known piece, or the spans of its tokens.
+        self._known: dict[str, int | bytes] = {}
+        #: The ids of all known pieces in turn; those of piece k begin at ``_begins[k]``.
+        self._ids, self._begins = np.zeros(0, ID), np.zeros(1, "i8")
 
     def _learn(self, fresh: list[str]) -> None:
         """Learn the ids of distinct pieces of texts; words of letters after a space are encoded many at once."""
-        if len(self._known) + len(fresh) > REMEMBERED:
-            self._known.clear()
         words = [x for x in fresh if x[0] == " " and x[1:].isalpha()]
         others = [x for x in fresh if x[0] != " " or not x[1:].isalpha()]
+        learned, found, counts = [], [self._ids], []
         for start in range(0, len(words), 1000):
             part = words[start : start + 1000]
             ids = np.array(self._plain.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, ID)
@@ -121,34 +117,52 @@ class Encoder:
             if len(at) != len(part) + 1 or at[0] or at[-1] != len(ids):
                 others += part
                 continue
-            at, data = (at * ID.itemsize).tolist(), ids.tobytes()
-            self._known.update(zip(part, [data[i:j] for i, j in pairwise(at)], strict=True))
-        self._known.update(zip(others, self._encode(others), strict=True))
+            learned += part
+            found.append(ids)
+            counts.append(np.diff(at))
+        rest = [x.ids for x in self._plain.encode_batch_fast(others, add_special_tokens=False)]
+        found.append(np.fromiter(chain.from_iterable(rest), ID))
+        counts.append(np.fromiter(map(len, rest), "i8", len(rest)))
+        self._known.update(zip(learned + others, count(len(self._known))))
+        self._ids, self._begins = np.concatenate(found), np.append(self._begins, self._begins[-1] + np.concatenate(counts).cumsum())
+
+    def _numbers(self, pieces: list[str]) -> np.ndarray:
+        """The numbers of distinct pieces, after learning those that are not known."""
+        numbers = np.fromiter(map(self._known.get, pieces, repeat(-1)), "i8", len(pieces))
+        fresh = np.flatnonzero(numbers < 0)
+        if len(self._known) + len(fresh) > REMEMBERED:
+            # Only the known ones among these pieces are kept.
+            kept = np.flatnonzero(numbers >= 0)
+            self._ids, self._begins = _in_turn(self._ids, self._begins, numbers[kept], np.arange(len(kept) + 1))
+            self._known = {pieces[k]: i for i, k in enumerate(kept.tolist())}
+            numbers[kept] = np.arange(len(kept))
+        if len(fresh):
+            words = [pieces[k] for k in fresh.tolist()]
+            self._learn(words)
+            numbers[fresh] = np.fromiter(map(self._known.__getitem__, words), "i8", len(words))
+        return numbers
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens; none for a null text."""
         words, of_text = _cut(pa.array([x or "" for x in texts], pa.large_string()), _at_spaces)
         pieces, of_word = _cut(words.dictionary, _at_punctuation if self._apart else _nowhere)
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, distinct))
-        fresh = [k for k, x in enumerate(found) if x is None]
-        self._learn([distinct[k] for k in fresh])
-        for k in fresh:
-            found[k] = self._known[distinct[k]]
-        begins = np.append(0, np.fromiter(map(len, found), "i8", len(found)).cumsum()) // ID.itemsize
+        numbers = self._numbers(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         # The ids of distinct words are taken from those of their pieces, and the ids of texts from those of their words.
-        ids, begins = _in_turn(np.frombuffer(b"".join(found), ID), begins, pieces.indices.to_numpy(), of_word)
+        ids, begins = _in_turn(self._ids, self._begins, numbers[pieces.indices.to_numpy()], of_word)
         ids, begins = _in_turn(ids, begins, words.indices.to_numpy(), of_text)
         data = ids.tobytes()
         return [data[i:j] for i, j in pairwise((begins * ID.itemsize).tolist())]
 
+    def _encode_spans(self, texts: list[str]) -> list[bytes]:
+        return [np.array(x.offsets, ID).tobytes() for x in self._plain.encode_batch(texts, add_special_tokens=False)]
+
     def _learn_spans(self, words: set[str]) -> None:
         fresh = words.difference(self._known)
         if len(self._known) + len(fresh) > REMEMBERED:
             self._known.clear()
             fresh = words
         odd = [x for x in fresh if self._mark in x or x != x.strip() or not x]
-        self._known.update(zip(odd, self._encode([" " + x for x in odd]), strict=True))
+        self._known.update(zip(odd, self._encode_spans([" " + x for x in odd]), strict=True))
         rest = list(fresh.difference(odd))
         for start in range(0, len(rest), 1000):
             part = rest[start : start + 1000]
@@ -163,7 +177,7 @@ class Encoder:
         """Start and end (in characters) of every token of each text, white space included."""
         cut = [None if not x or "  " in x else x.split(" ") for x in texts]
         self._learn_spans(set().union(*[x[1:] for x in cut if x]))
-        firsts = iter(self._encode([x if c is None else c[0] for x, c in zip(texts, cut, strict=True) if x]))
+        firsts = iter(self._encode_spans([x if c is None else c[0] for x, c in zip(texts, cut, strict=True) if x]))
         out = []
         for text, words in zip(texts, cut, strict=True):
             parts = [next(firsts), *[self._known[x] for x in (words or [])[1:]]] if text else []

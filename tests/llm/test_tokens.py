@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from marginlens.llm import tokens
 from marginlens.llm.tokens import Encoder, tokenizer_path
 
 PIECES = ["the", "The", "it's", "don't", "naïve", "été", "12345", "...", "a|b", "|", "~", "<|endoftext|>", "<", "x\ny", "\n", "\t", "\n\n", "日本語", "🙂", "'s", "", "Ω-3"]
@@ -44,6 +45,16 @@ def test_a_word_is_learned_once_whatever_punctuation_follows(both):
     assert [x for x in encoder._known if "firstword" in x] == [" firstword"]
 
 
+def test_words_in_use_stay_known_when_the_memory_is_full(monkeypatch):
+    path = tokenizer_path("byte_bpe_50k.json")
+    encoder, whole = Encoder(path), Tokenizer.from_file(path)
+    monkeypatch.setattr(tokens, "REMEMBERED", 4)
+    for text in ["one two three four", "one three five", "five three six, one", "a b c d e f three"]:
+        assert encoder.ids([text]) == [b"".join(i.to_bytes(4, "little") for i in whole.encode(text, add_special_tokens=False).ids)]
+        if text == "one three five":
+            assert set(encoder._known) == {"one", " three", " five"}
+
+
 @settings(max_examples=200, deadline=None)
 @given(text=st.lists(st.sampled_from(PIECES)).map(" ".join))
 def test_spans_cover_the_text(spans_and_ids, text):
